@@ -28,8 +28,10 @@ STRICT_JSON = {
 }
 JSON_SPACE = " \t\r\n"
 
-# Variant types a well-formed argument value may have.
-_SCALAR_TYPES = ("STRING", "BIGINT", "DOUBLE")
+# The variant schema of an argument object whose values are all strings or
+# numbers: OBJECT<name: TYPE, ...> with names bare or in backquotes.
+_SCALAR_OBJECT = (r"^OBJECT<(?:(?:`(?:[^`]|``)*`|[A-Za-z0-9_]+): "
+                  r"(?:STRING|BIGINT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))(?:, (?=[`A-Za-z0-9_])|(?=>)))*>$")
 
 
 def decode_line(line: Column) -> tuple[Column, Column, Column]:
@@ -38,22 +40,20 @@ def decode_line(line: Column) -> tuple[Column, Column, Column]:
     The line is parsed once, wrapped in brackets: a trailing fragment after
     the object then breaks the array, so ``{..} junk`` is caught, and a
     second object shows up as a second element.  The first member's value
-    is parsed again as a map of variants to check that every argument is a
-    string or a number; numbers keep their JSON text.
+    is then read as a variant; its schema tells whether every argument is a
+    string or a number, and the variant casts straight to the argument map
+    (numbers keep their JSON text).  An argument object naming the same
+    argument twice is not well formed.
     """
     wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
     top = F.when(F.coalesce(F.size(wrapped), F.lit(0)) == 1, F.try_element_at(wrapped, F.lit(1)))
     command = F.try_element_at(F.map_keys(top), F.lit(1))
-    raw = F.try_element_at(top, command)
-    parsed = F.from_json(raw, "map<string,variant>", STRICT_JSON)
-    kind_ok = F.forall(F.map_values(parsed), lambda v: F.schema_of_variant(v).isin(*_SCALAR_TYPES)
-                       | F.schema_of_variant(v).startswith("DECIMAL"))
+    body = F.try_parse_json(F.try_element_at(top, command))
     trimmed = F.btrim(line, F.lit(JSON_SPACE))
     well_formed = F.coalesce(
-        trimmed.startswith("{") & trimmed.endswith("}") & F.ltrim(raw).startswith("{")
-        & parsed.isNotNull() & kind_ok, F.lit(False))
-    args = F.transform_values(parsed, lambda _k, v: F.when(
-        F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string")).otherwise(v.cast("string")))
+        trimmed.startswith("{") & trimmed.endswith("}")
+        & F.regexp_like(F.schema_of_variant(body), F.lit(_SCALAR_OBJECT)), F.lit(False))
+    args = F.variant_get(body, "$", "map<string,string>")
     return (F.when(well_formed, command), F.when(well_formed, args), ~well_formed)
 
 
@@ -106,30 +106,40 @@ def _signature_has(name: str) -> Column:
     return F.col("command").isin(*holders) if holders else F.lit(False)
 
 
+def parsed_arg_columns() -> dict[str, Column]:
+    """Each integer and timestamp argument parsed once, as ``_int_<name>`` / ``_ts_<name>``."""
+    out = {f"_int_{a}": parse_int(arg(a)) for a in INT_ARGS}
+    out.update({f"_ts_{a}": parse_ts(arg(a)) for a in TS_ARGS})
+    return out
+
+
 def typed_arg_columns() -> dict[str, Column]:
     """Typed columns start_ts, end_ts, room, grade, limit_n and the bad_argument flag.
 
-    Expects ``command`` and ``args``.  A typed column is filled only for
-    commands whose signature names its argument.
+    Expects ``command``, ``args`` and the columns of ``parsed_arg_columns``
+    (added in an earlier projection so each argument is parsed once).  A
+    typed column is filled only for commands whose signature names its
+    argument.
     """
-    start = F.when(F.col("command") == "day_plan", parse_ts(arg("timestamp"))).otherwise(
-        F.when(_signature_has("start_timestamp"), parse_ts(arg("start_timestamp"))))
-    end = F.when(_signature_has("end_timestamp"), parse_ts(arg("end_timestamp")))
-    room = F.when(_signature_has("room"), parse_int(arg("room")))
-    grade = (F.when(F.col("command") == "talk", parse_int(arg("initial_evaluation")))
-             .when(F.col("command") == "evaluation", parse_int(arg("rating"))))
-    limit_n = F.when(_signature_has("limit"), parse_int(arg("limit")))
+    cmd = F.col("command")
+    start = F.when(cmd == "day_plan", F.col("_ts_timestamp")).when(
+        _signature_has("start_timestamp"), F.col("_ts_start_timestamp"))
+    end = F.when(_signature_has("end_timestamp"), F.col("_ts_end_timestamp"))
+    room = F.when(_signature_has("room"), F.col("_int_room"))
+    grade = F.when(cmd == "talk", F.col("_int_initial_evaluation")).when(cmd == "evaluation", F.col("_int_rating"))
+    limit_n = F.when(_signature_has("limit"), F.col("_int_limit"))
 
     missing = None
     for name, args in COMMANDS.items():
         lacks = F.lit(False)
         for a in args:
-            lacks = lacks | ~has_arg(a)
             if a in INT_ARGS:
-                lacks = lacks | parse_int(arg(a)).isNull()
+                lacks = lacks | F.col(f"_int_{a}").isNull()
             elif a in TS_ARGS:
-                lacks = lacks | parse_ts(arg(a)).isNull()
-        cond = F.col("command") == name
+                lacks = lacks | F.col(f"_ts_{a}").isNull()
+            else:
+                lacks = lacks | ~has_arg(a)
+        cond = cmd == name
         missing = F.when(cond, lacks) if missing is None else missing.when(cond, lacks)
     missing = missing.otherwise(F.lit(False))
     return {"start_ts": start, "end_ts": end, "room": room, "grade": grade, "limit_n": limit_n,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.catalog import REQUIRED_ROLE
 from podium.functions.commands import (arg, caller_login, command_kind, decode_line,
-                                       typed_arg_columns)
+                                       parsed_arg_columns, typed_arg_columns)
 
 MALFORMED = "<malformed>"
 
@@ -38,12 +38,15 @@ def command_log_decode(log: DataFrame) -> DataFrame:
 def with_types(decoded: DataFrame) -> DataFrame:
     """Well-formed rows with kind, caller login and typed arguments."""
     wf = decoded.filter(~F.col("malformed"))
+    parsed = parsed_arg_columns()
     typed = typed_arg_columns()
     known = F.col("kind") != "unknown"
     return (wf.withColumn("kind", command_kind(F.col("command")))
             .withColumn("login", caller_login())
+            .withColumns(parsed)
             .withColumns({k: F.when(known, v) for k, v in typed.items() if k != "bad_argument"})
-            .withColumn("bad_argument", F.when(known, typed["bad_argument"]).otherwise(F.lit(False))))
+            .withColumn("bad_argument", F.when(known, typed["bad_argument"]).otherwise(F.lit(False)))
+            .drop(*parsed))
 
 
 TYPED_COLUMNS = ["seq", "command", "kind", "login", "start_ts", "end_ts", "room", "grade",
@@ -110,10 +113,11 @@ def late_rows(log: DataFrame, lateness_seconds: int = 3600, buckets: int | None
         rows = rows.withColumn("_b", F.lit(0.0))
     # One shuffle serves both the dedupe and the per-range window.
     rows = rows.repartition("_b").dropDuplicates(["_b", "seq"])
-    w_in = Window.partitionBy("_b").orderBy("seq").rowsBetween(1, Window.unboundedFollowing)
+    # Frames run backwards from the largest seq so each minimum is a running one (linear time).
+    w_in = Window.partitionBy("_b").orderBy(F.col("seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_later_in", F.min("ingest_ts").over(w_in))
     per_range = rows.groupBy("_b").agg(F.min("ingest_ts").alias("_bmin"))
-    w_after = Window.orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    w_after = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     after = per_range.withColumn("_later_out", F.min("_bmin").over(w_after)).select("_b", "_later_out")
     later = F.least(F.col("_later_in"), F.col("_later_out"))
     behind_us = F.timestamp_diff("MICROSECOND", later, F.col("ingest_ts"))

@@ -11,9 +11,11 @@ the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.operators import friends as fr
 from podium.operators import reports as rep
+from podium.session import shared_dir
 from podium.sources.tables import Tables
 
 # Standard dashboard parameters.
@@ -271,3 +273,18 @@ FRIEND_REQUEST_BACKLOG_SQL = """
 SELECT receiver, count(*) AS waiting, count(DISTINCT sender) AS senders, min(seq) AS oldest_seq
 FROM user_proposes_friends GROUP BY receiver
 """
+
+
+def report_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       as_of: str = PLAN_AS_OF, k: int = PLAN_LIMIT) -> DataFrame:
+    """Each attendee's plan as the one-line JSON answer the application serves.
+
+    One text line per login is written below ``out_dir`` (default: a fresh
+    folder in the shared checkpoint folder); the (login, answer) rows are
+    returned as read back from the written files.
+    """
+    answers = rep.plan_as_json(user_plan(spark, data_dir, as_of, k))
+    out = out_dir or shared_dir(spark, "plan-answers")
+    answers.select(F.to_json(F.struct("login", "answer")).alias("value")).write.mode("overwrite").text(out)
+    back = spark.read.text(out).select(F.from_json("value", "login string, answer string").alias("r"))
+    return back.select("r.login", "r.answer")

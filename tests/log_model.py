@@ -31,9 +31,9 @@ def decode(line):
         return None, None, True
     args = {}
     for k, v in body:
-        if isinstance(v, bool) or not isinstance(v, (str, int, float)):
+        if isinstance(v, bool) or not isinstance(v, (str, int, float)) or k in args:
             return None, None, True
-        args.setdefault(k, v if isinstance(v, str) else json.dumps(v))
+        args[k] = v if isinstance(v, str) else json.dumps(v)
     return command, args, False
 
 

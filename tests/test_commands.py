@@ -29,6 +29,9 @@ ODD_LINES = [
     '{"open": {"login": "ann", "password": "p"}}',
     '{"attendence": {"login": "ann"}}',
     '{"attendance": {"login": "ann", "flag": true}}',
+    '{"attendance": {"login": "ann", "login": "bob"}}',
+    '{"attendance": {"login": "ann"}, "attendance": {"login": "bob"}}',
+    '{"b\u00e9": {"x y": "1"}}',
     '{"attendance": {"login": null}}',
     '{"attendance": {"tags": ["a"]}}',
     '{"attendance": "t1"}',
