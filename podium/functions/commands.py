@@ -11,7 +11,7 @@ top-level members are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.catalog import COMMANDS, INT_ARGS, READ_COMMANDS, TS_ARGS, WRITE_COMMANDS
@@ -34,8 +34,8 @@ _SCALAR_OBJECT = (r"^OBJECT<(?:(?:`(?:[^`]|``)*`|[A-Za-z0-9_]+): "
                   r"(?:STRING|BIGINT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))(?:, (?=[`A-Za-z0-9_])|(?=>)))*>$")
 
 
-def decode_line(line: Column) -> tuple[Column, Column, Column]:
-    """(command, args, malformed) for a raw log line.
+def decode_lines(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``command``, ``args`` and ``malformed`` decoded from column ``line``.
 
     The line is parsed once, wrapped in brackets: a trailing fragment after
     the object then breaks the array, so ``{..} junk`` is caught, and a
@@ -44,17 +44,25 @@ def decode_line(line: Column) -> tuple[Column, Column, Column]:
     string or a number, and the variant casts straight to the argument map
     (numbers keep their JSON text).  An argument object naming the same
     argument twice is not well formed.
+
+    Each parse is its own named column, referenced by name afterwards, so
+    the optimizer keeps one evaluation per row instead of inlining a copy
+    of the parse into every later expression.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
-    top = F.when(F.coalesce(F.size(wrapped), F.lit(0)) == 1, F.try_element_at(wrapped, F.lit(1)))
-    command = F.try_element_at(F.map_keys(top), F.lit(1))
-    body = F.try_parse_json(F.try_element_at(top, command))
-    trimmed = F.btrim(line, F.lit(JSON_SPACE))
-    well_formed = F.coalesce(
-        trimmed.startswith("{") & trimmed.endswith("}")
-        & F.regexp_like(F.schema_of_variant(body), F.lit(_SCALAR_OBJECT)), F.lit(False))
-    args = F.variant_get(body, "$", "map<string,string>")
-    return (F.when(well_formed, command), F.when(well_formed, args), ~well_formed)
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(line), F.lit("]")), "array<map<string,string>>",
+                          STRICT_JSON)
+    trimmed = F.btrim(F.col(line), F.lit(JSON_SPACE))
+    out = (df.withColumn("_top", F.when(F.coalesce(F.size(wrapped), F.lit(0)) == 1,
+                                        F.try_element_at(wrapped, F.lit(1))))
+           .withColumn("_cmd", F.try_element_at(F.map_keys("_top"), F.lit(1)))
+           .withColumn("_body", F.try_parse_json(F.try_element_at(F.col("_top"), F.col("_cmd"))))
+           .withColumn("_ok", F.coalesce(trimmed.startswith("{") & trimmed.endswith("}")
+                                         & F.regexp_like(F.schema_of_variant("_body"), F.lit(_SCALAR_OBJECT)),
+                                         F.lit(False))))
+    return (out.withColumns({"command": F.when(F.col("_ok"), F.col("_cmd")),
+                             "args": F.when(F.col("_ok"), F.variant_get("_body", "$", "map<string,string>")),
+                             "malformed": ~F.col("_ok")})
+            .drop("_top", "_cmd", "_body", "_ok"))
 
 
 def arg(name: str) -> Column:

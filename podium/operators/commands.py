@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.catalog import REQUIRED_ROLE
-from podium.functions.commands import (arg, caller_login, command_kind, decode_line,
+from podium.functions.commands import (arg, caller_login, command_kind, decode_lines,
                                        parsed_arg_columns, typed_arg_columns)
 
 MALFORMED = "<malformed>"
@@ -26,8 +26,7 @@ def one_per_seq(df: DataFrame) -> DataFrame:
 
 def decode(log: DataFrame) -> DataFrame:
     """Add ``command``, ``args`` and ``malformed`` to every log row (no dedupe)."""
-    command, args, malformed = decode_line(F.col("line"))
-    return log.withColumns({"command": command, "args": args, "malformed": malformed})
+    return decode_lines(log, "line")
 
 
 def command_log_decode(log: DataFrame) -> DataFrame:
@@ -37,7 +36,12 @@ def command_log_decode(log: DataFrame) -> DataFrame:
 
 def with_types(decoded: DataFrame) -> DataFrame:
     """Well-formed rows with kind, caller login and typed arguments."""
-    wf = decoded.filter(~F.col("malformed"))
+    return with_types_all(decoded.filter(~F.col("malformed")))
+
+
+def with_types_all(decoded: DataFrame) -> DataFrame:
+    """Every row with kind, caller login and typed arguments (null for malformed rows)."""
+    wf = decoded
     parsed = parsed_arg_columns()
     typed = typed_arg_columns()
     known = F.col("kind") != "unknown"

@@ -19,7 +19,7 @@ entities they name, plus a comparison of seqs:
   two first requests; a second request to oneself makes a self-friendship.
 
 Stored tables are the state before every log line.  Entity tables are
-small next to the log, and are checkpointed to the shared checkpoint folder
+small next to the log, and are staged as Parquet in the shared checkpoint folder
 once built, so later joins do not recompute them and a lost executor never
 replays the whole lineage.
 """
@@ -32,8 +32,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.commands import arg
-from podium.operators.commands import decode, one_per_seq, with_types
-from podium.session import checkpoint_root
+from podium.operators.commands import decode, one_per_seq, with_types_all
+from podium.session import shared_dir
 
 # "Existed before every log line": stored rows get the smallest seq.
 BEFORE_LOG = -(2 ** 63)
@@ -46,9 +46,17 @@ _WRITE_ARGS = {
 }
 
 
-def _ckpt(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stage(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``folder`` and continue from the stored copy.
+
+    Staging computes an intermediate table exactly once, cuts its lineage
+    (a lost executor re-reads files instead of replaying the log), and gives
+    the optimizer the table's real size, so small entity tables are
+    broadcast to the large command side without a hint.
+    """
+    path = f"{folder}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 class Replay:
@@ -56,13 +64,14 @@ class Replay:
 
     ``log`` is the raw command log (seq, ingest_ts, line); ``upto_seq``
     keeps only lines at or before that seq.  Every property is a lazily
-    built DataFrame; entity tables are checkpointed when first built.
+    built DataFrame; entity tables are staged when first built.
     """
 
     def __init__(self, log: DataFrame, users: DataFrame, events: DataFrame, talks: DataFrame,
                  grades: DataFrame, registrations: DataFrame, attendance: DataFrame,
                  requests: DataFrame, friendships: DataFrame, secret: str,
-                 upto_seq: int | None = None):
+                 upto_seq: int | None = None, work_dir: str | None = None):
+        self.work_dir = work_dir or shared_dir(log.sparkSession, "replay")
         self.raw_log = log if upto_seq is None else log.filter(F.col("seq") <= upto_seq)
         self.prior_users = users
         self.prior_events = events
@@ -76,22 +85,25 @@ class Replay:
 
     # ------------------------------------------------------------------ commands
 
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        return stage(df, self.work_dir, name)
+
     @cached_property
     def decoded(self) -> DataFrame:
-        """Every distinct line with command, kind and typed arguments (malformed kept)."""
-        d = decode(self.raw_log)
-        wf = with_types(d)
-        extra = {k: arg(v) for k, v in _WRITE_ARGS.items()}
-        wf = wf.withColumns(extra).withColumn("malformed", F.lit(False))
-        bad = d.filter(F.col("malformed")).select("seq", "ingest_ts", "command", "malformed")
-        return one_per_seq(wf.select("seq", "ingest_ts", "command", "kind", "login", "start_ts", "end_ts",
-                                     "room", "grade", "limit_n", "bad_argument", "malformed", *extra)
-                           .unionByName(bad, allowMissingColumns=True))
+        """Every distinct line with command, kind and typed arguments (malformed kept).
+
+        The log is decoded once, projected to the replay's columns, deduped
+        by seq and staged; every later step reads the staged table.
+        """
+        t = with_types_all(decode(self.raw_log)).withColumns({k: arg(v) for k, v in _WRITE_ARGS.items()})
+        cols = ["seq", "ingest_ts", "command", "kind", "login", "start_ts", "end_ts", "room", "grade",
+                "limit_n", "bad_argument", "malformed", *_WRITE_ARGS]
+        return self._stage(one_per_seq(t.select(*cols)), "commands")
 
     @cached_property
     def writes(self) -> DataFrame:
-        """Well-formed write commands, one per seq, stored once in the checkpoint folder."""
-        return _ckpt(self.decoded.filter(F.col("kind") == "write").drop("malformed", "kind", "limit_n"))
+        """Well-formed write commands, one per seq."""
+        return self.decoded.filter(F.col("kind") == "write").drop("malformed", "kind", "limit_n")
 
     def _cmd(self, name: str) -> DataFrame:
         return self.writes.filter(F.col("command") == name)
@@ -137,12 +149,15 @@ class Replay:
         org_claims, user_cmds = self._login_claims
         prior = self.prior_users.select("login", "pssw", "role", F.lit(BEFORE_LOG).alias("since"))
         created = self._first_claims(org_claims)
+        rounds = 0
         while True:
             orgs = prior.unionByName(created.filter(F.col("role") == "org"))
             authed = self._with_auth(user_cmds, orgs, "org").filter("authorized")
             valid_users = authed.select("seq", F.col("newlogin").alias("login"),
                                         F.col("newpassword").alias("pssw"), F.lit("usr").alias("role"))
-            created_next = _ckpt(self._first_claims(org_claims.unionByName(valid_users)))
+            rounds += 1
+            created_next = self._stage(self._first_claims(org_claims.unionByName(valid_users)),
+                                       f"created_accounts_{rounds}")
             # Organizer accounts change only where a user claim came first (or no longer does);
             # each round settles at least one more level of that dependency chain.
             before = created.filter(F.col("role") == "org").select("login", "since")
@@ -152,7 +167,7 @@ class Replay:
             created = created_next
             if changed.isEmpty():
                 break
-        return _ckpt(prior.unionByName(created))
+        return prior.unionByName(created)
 
     def replay_users(self) -> DataFrame:
         created = self.accounts.filter(F.col("since") != BEFORE_LOG).select(
@@ -172,7 +187,7 @@ class Replay:
         valid = valid.join(prior.select("event_id"), "event_id", "left_anti")
         first = valid.groupBy("event_id").agg(F.min_by(F.struct("seq", "begin_ts", "end_ts"), "seq").alias("c"))
         created = first.select("event_id", "c.begin_ts", "c.end_ts", F.col("c.seq").alias("since"))
-        return _ckpt(prior.unionByName(created))
+        return self._stage(prior.unionByName(created), "events")
 
     def replay_events(self) -> DataFrame:
         created = self.event_table.filter(F.col("since") != BEFORE_LOG).select(
@@ -231,7 +246,7 @@ class Replay:
                                                       "seq").alias("c"))
         created = first.select("talk_id", "c.*").withColumnRenamed("seq", "since")
         prior = self.prior_talks.select("talk_id", F.lit(BEFORE_LOG).alias("since"))
-        return _ckpt(created.unionByName(prior, allowMissingColumns=True))
+        return self._stage(created.unionByName(prior, allowMissingColumns=True), "talks_created")
 
     def _with_talk(self, cmds: DataFrame) -> DataFrame:
         """Add ``exists``: the talk id was created before the command, and ``creator``."""
@@ -328,7 +343,7 @@ class Replay:
         rcv = self.accounts.select(F.col("login").alias("login2"), F.col("since").alias("_rs"))
         ok = cmds.filter("authorized").join(rcv, "login2").filter(F.col("_rs") < F.col("seq"))
         new = ok.select(F.col("login").alias("sender"), F.col("login2").alias("receiver"), "seq")
-        return _ckpt(self.prior_requests.select("sender", "receiver", "seq").unionByName(new))
+        return self._stage(self.prior_requests.select("sender", "receiver", "seq").unionByName(new), "requests")
 
     @cached_property
     def _pairs(self) -> DataFrame:
