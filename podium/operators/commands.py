@@ -198,3 +198,34 @@ def daily_active_users(log: DataFrame, rsd: float = 0.01) -> DataFrame:
                                                        caller_login().alias("login"))
     return (d.filter(F.col("login").isNotNull()).groupBy("day")
             .agg(F.approx_count_distinct("login", rsd).cast("double").alias("users_est")))
+
+
+def hourly_counts(log: DataFrame) -> DataFrame:
+    """Distinct lines per whole arrival hour and command (malformed under '<malformed>')."""
+    d = decode(log).select("seq", F.window("ingest_ts", "1 hour").start.alias("window_start"),
+                           F.coalesce("command", F.lit(MALFORMED)).alias("command"))
+    return one_per_seq(d).groupBy("window_start", "command").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def authorized_lines(log: DataFrame, users: DataFrame, command: str) -> DataFrame:
+    """Well-formed lines of ``command`` whose credentials match a stored account of its role."""
+    d = decode(log).filter((F.col("command") == command) & ~F.col("malformed"))
+    d = credentialed(d.withColumn("login", caller_login()))
+    return authorize(d, users).filter("authorized")
+
+
+def talk_attendance_counts(log: DataFrame, users: DataFrame, talks: DataFrame) -> DataFrame:
+    """Distinct logins per stored talk among authorized attendance lines."""
+    lines = one_per_seq(authorized_lines(log, users, "attendance").select("seq", arg("talk").alias("talk_id"), "login"))
+    ids = talks.select("talk_id").distinct()
+    return (lines.join(ids, "talk_id").groupBy("talk_id")
+            .agg(F.count_distinct("login").alias("attendees")))
+
+
+def event_registration_counts(log: DataFrame, users: DataFrame, events: DataFrame) -> DataFrame:
+    """Authorized registration lines and distinct registrants per stored event."""
+    lines = one_per_seq(authorized_lines(log, users, "register_user_for_event")
+                        .select("seq", arg("eventname").alias("event_id"), "login"))
+    ids = events.select("event_id").distinct()
+    return (lines.join(ids, "event_id").groupBy("event_id")
+            .agg(F.count(F.lit(1)).alias("registrations"), F.count_distinct("login").alias("registrants")))
