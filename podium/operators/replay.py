@@ -38,11 +38,11 @@ from podium.session import shared_dir
 # "Existed before every log line": stored rows get the smallest seq.
 BEFORE_LOG = -(2 ** 63)
 
-# Columns of the typed write commands kept for the replay.
+# Arguments kept as columns of the decoded commands.
 _WRITE_ARGS = {
     "password": "password", "secret": "secret", "newlogin": "newlogin", "newpassword": "newpassword",
     "eventname": "eventname", "talk": "talk", "title": "title", "speakerlogin": "speakerlogin",
-    "login2": "login2",
+    "login2": "login2", "event": "event",
 }
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import schemas
+from podium.operators.answers import answers
 from podium.operators.outcomes import outcomes
 from podium.operators.replay import Replay
 from podium.session import shared_dir
@@ -170,3 +171,8 @@ def command_outcomes(spark: SparkSession, data_dir: str, secret: str = DEFAULT_S
     """Status and first failure reason of every distinct log line."""
     return outcomes(_replay(spark, data_dir, secret))
 
+
+
+def answer_report_requests(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+    """Rows each per-user report request in the log gets from the state at its seq."""
+    return answers(_replay(spark, data_dir, secret))

@@ -17,7 +17,45 @@ def _auth(users, login, password, role):
     return u["role"] in ("usr", "org") if role is None else u["role"] == role
 
 
-def replay(log_rows, prior, secret):
+def _answer(c, a, login, start, end, limit_n, ts, talks, regs, att, friends):
+    """Rows a report request gets from the current state, as dicts in answer order."""
+    acc = {k: t for k, t in talks.items() if t["status"] == "accepted"}
+
+    def friends_of(u):
+        out = set()
+        for pair in friends:
+            if u in pair:
+                rest = set(pair) - {u}
+                out.add(rest.pop() if rest else u)
+        return out
+
+    def cut(rows):
+        return rows if limit_n is None or limit_n <= 0 else rows[:limit_n]
+
+    if c == "attended_talks":
+        return [{"talk": r["talk_id"], "start_timestamp": acc[r["talk_id"]]["start_ts"],
+                 "title": acc[r["talk_id"]]["title"], "room": acc[r["talk_id"]]["room"]}
+                for r in att if r["user_id"] == login and r["talk_id"] in acc]
+    if c == "user_plan":
+        rows = [t for r in regs if r["user_id"] == login for t in acc.values()
+                if t["event_id"] == r["event_id"] and t["start_ts"] >= ts]
+        rows.sort(key=lambda t: (t["start_ts"], t["talk_id"]))
+        return [{"login": login, "talk": t["talk_id"], "start_timestamp": t["start_ts"], "title": t["title"],
+                 "room": t["room"]} for t in cut(rows)]
+    if c == "friends_events":
+        fr = friends_of(login)
+        return [{"login": login, "event": r["event_id"], "friendlogin": r["user_id"]}
+                for r in regs if r["user_id"] in fr and r["event_id"] == a["event"]]
+    if c == "friends_talks":
+        fr = friends_of(login)
+        rows = sorted((t for t in acc.values() if t["speaker"] in fr and start <= t["start_ts"] <= end),
+                      key=lambda t: (t["start_ts"], t["talk_id"]))
+        return [{"talk": t["talk_id"], "speakerlogin": t["speaker"], "start_timestamp": t["start_ts"],
+                 "title": t["title"], "room": t["room"]} for t in cut(rows)]
+    return None
+
+
+def replay(log_rows, prior, secret, answers=None):
     """Apply log rows (seq, ingest_ts, line) over ``prior`` (table -> list of dicts).
 
     Returns (tables, outcomes): tables as lists of tuples in stored column
@@ -64,7 +102,10 @@ def replay(log_rows, prior, secret):
             continue
         res = ("OK", None)
         if kind == "read":
-            pass
+            if answers is not None:
+                rows = _answer(c, a, login, start, end, limit_n, ts, talks, regs, att, friends)
+                if rows is not None:
+                    answers[seq] = (c, rows)
         elif c in ("organizer", "user"):
             nl = a["newlogin"]
             if nl in users:
