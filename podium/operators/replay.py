@@ -26,6 +26,7 @@ replays the whole lineage.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -47,15 +48,15 @@ _WRITE_ARGS = {
 
 
 def stage(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``folder`` and continue from the stored copy.
+    """Write ``df`` as Parquet in a new folder under ``folder`` and continue from the stored copy.
 
     Staging computes an intermediate table exactly once, cuts its lineage
     (a lost executor re-reads files instead of replaying the log), and gives
     the optimizer the table's real size, so small entity tables are
     broadcast to the large command side without a hint.
     """
-    path = f"{folder}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    path = f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -27,7 +27,7 @@ def rename_keys(spark: SparkSession, data_dir: str, kind: str, mapping: DataFram
     after = cascade_key_rename(before, kind, mapping)
     out = out_dir or shared_dir(spark, f"renamed-{kind}")
     for name, df in after.items():
-        df.write.mode("overwrite").parquet(os.path.join(out, f"{name}.parquet"))
+        df.write.mode("errorifexists").parquet(os.path.join(out, f"{name}.parquet"))
     parts = [rename_summary(before, kind, mapping)]
     entity, key = KEY_COLUMNS[kind][0]
     dups = duplicate_keys(read_table(spark, out, entity), entity, key).agg(F.count(F.lit(1)).alias("n"))

@@ -19,6 +19,7 @@ from podium.operators.answers import answers
 from podium.operators.outcomes import outcomes
 from podium.operators.replay import Replay
 from podium.session import shared_dir
+from podium.sources.sinks import commit_once
 from podium.sources.tables import Tables, read_table
 
 # The organizer secret of the demo deployment the stored tables come from.
@@ -100,7 +101,7 @@ def write_snapshot(rp: Replay, out_dir: str) -> DataFrame:
     """Write the eight state tables below ``out_dir`` and summarize them as read back."""
     frames = snapshot_frames(rp)
     for table, df in frames.items():
-        df.write.mode("overwrite").parquet(os.path.join(out_dir, f"{table}.parquet"))
+        df.write.mode("errorifexists").parquet(os.path.join(out_dir, f"{table}.parquet"))
     spark = rp.raw_log.sparkSession
     parts = [read_table(spark, out_dir, table).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(table).alias("table_name"), "rows") for table in frames]
@@ -131,19 +132,12 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, out_root:
                 secret: str = DEFAULT_SECRET) -> str:
     """Merge one log batch into the snapshot in ``state_dir``; return the new snapshot folder.
 
-    The new snapshot goes to ``out_root/batch=<batch_id>`` and is committed
-    by a marker file written last.  A retried batch finds the marker and
-    returns the committed snapshot without writing anything.
+    The snapshot is written once under ``out_root/batch=<batch_id>``: a
+    retried batch finds the committed snapshot and returns it without
+    writing anything.
     """
-    target = os.path.join(out_root, f"batch={batch_id}")
-    marker = os.path.join(target, "_COMMITTED")
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(marker)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path):
-        return target
-    write_snapshot(replay_from(spark, state_dir, batch, secret), target)
-    fs.create(jvm_path, True).close()
-    return target
+    return commit_once(spark, os.path.join(out_root, f"batch={batch_id}"),
+                       lambda path: write_snapshot(replay_from(spark, state_dir, batch, secret), path))
 
 
 def apply_batch_to_snapshot(spark: SparkSession, data_dir: str, out_root: str | None = None,

@@ -285,6 +285,6 @@ def report_json_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     answers = rep.plan_as_json(user_plan(spark, data_dir, as_of, k))
     out = out_dir or shared_dir(spark, "plan-answers")
-    answers.select(F.to_json(F.struct("login", "answer")).alias("value")).write.mode("overwrite").text(out)
+    answers.select(F.to_json(F.struct("login", "answer")).alias("value")).write.mode("errorifexists").text(out)
     back = spark.read.text(out).select(F.from_json("value", "login string, answer string").alias("r"))
     return back.select("r.login", "r.answer")

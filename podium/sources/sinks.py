@@ -1,25 +1,95 @@
-"""Writing job results as Parquet tables."""
+"""Writing job results as Parquet tables, without ever deleting earlier output.
+
+Results go to folders the job creates.  Outputs that a retry may write a
+second time (a stream's per-batch output, a batch snapshot) use
+commit-once folders: each attempt writes to its own ``attempt=<id>``
+subfolder and then records itself in a ``_COMMITTED`` marker.  A retry that
+finds the marker reuses the committed attempt instead of writing again, and
+readers only ever read committed attempts.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
+MARKER = "_COMMITTED"
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back.
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet at a new ``path`` and return the table read back.
 
     Reading back means later steps depend on the stored files, not on the
     lineage that produced them, so a lost executor cannot force a rerun of
-    the upstream job.
+    the upstream job.  An existing ``path`` is an error, never overwritten.
     """
-    writer = df.write.mode(mode)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    out = df.sparkSession.read.parquet(path)
-    return out.select(*df.columns)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def committed_attempt(spark: SparkSession, root: str) -> str | None:
+    """The committed attempt folder under ``root``, if any."""
+    jpath, fs = _fs(spark, f"{root}/{MARKER}")
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        name = reader.readLine()
+    finally:
+        stream.close()
+    return f"{root}/{name}"
+
+
+def commit_once(spark: SparkSession, root: str, write: Callable[[str], object]) -> str:
+    """Run ``write(folder)`` for a new attempt under ``root`` unless one is committed.
+
+    Returns the committed attempt folder.  If two attempts race, the first
+    marker wins and the other attempt's files are simply never read.
+    """
+    done = committed_attempt(spark, root)
+    if done is not None:
+        return done
+    name = f"attempt={uuid.uuid4().hex}"
+    write(f"{root}/{name}")
+    jpath, fs = _fs(spark, f"{root}/{MARKER}")
+    try:
+        out = fs.create(jpath, False)
+    except Exception:
+        return committed_attempt(spark, root) or f"{root}/{name}"
+    try:
+        out.write(bytearray(name.encode("utf-8")))
+    finally:
+        out.close()
+    return f"{root}/{name}"
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """Committed attempt folders of every ``batch=<id>`` under ``root``."""
+    if not path_exists(spark, root):
+        return []
+    jpath, fs = _fs(spark, root)
+    out = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            done = committed_attempt(spark, f"{root}/{name}")
+            if done is not None:
+                out.append(done)
+    return out

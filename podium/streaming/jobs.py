@@ -20,8 +20,8 @@ from podium.operators import commands as cmd
 from podium.operators.replay import Replay
 from podium.plans.replay import replay_from, write_snapshot
 from podium.sources.tables import Tables, read_table
-from podium.streaming.log_stream import (BATCH_COL, landed, path_exists, read_batches, run_log_stream,
-                                         write_batch_output)
+from podium.sources.sinks import commit_once, committed_attempt, committed_batches
+from podium.streaming.log_stream import BATCH_COL, landed, read_batches, run_log_stream, write_batch_output
 
 
 def _out(work_dir: str, name: str) -> str:
@@ -47,7 +47,7 @@ def stream_malformed_lines(spark: SparkSession, source_dir: str, work_dir: str,
         write_batch_output(cmd.malformed_quarantine(new), root, batch_id)
 
     run_log_stream(spark, source_dir, work_dir, derive, files_per_batch)
-    return read_batches(spark, root, QUARANTINE_SCHEMA + ", batch bigint").drop(BATCH_COL)
+    return read_batches(spark, root, QUARANTINE_SCHEMA).drop(BATCH_COL)
 
 
 def stream_command_counts(spark: SparkSession, source_dir: str, work_dir: str,
@@ -63,7 +63,7 @@ def stream_command_counts(spark: SparkSession, source_dir: str, work_dir: str,
                            root, batch_id)
 
     run_log_stream(spark, source_dir, work_dir, derive, files_per_batch)
-    counts = read_batches(spark, root, "window_start timestamp_ntz, command string, lines bigint, batch bigint")
+    counts = read_batches(spark, root, "window_start timestamp_ntz, command string, lines bigint")
     return counts.groupBy("window_start", "command").agg(F.sum("lines").alias("lines"))
 
 
@@ -72,7 +72,7 @@ def stream_talk_attendance(spark: SparkSession, source_dir: str, state_dir: str,
     """Distinct attendees per stored talk from authorized attendance commands."""
     t = Tables(spark, state_dir)
     root = _out(work_dir, "attendees")
-    schema = "talk_id string, login string, batch bigint"
+    schema = "talk_id string, login string"
 
     def derive(new: DataFrame, batch_id: int) -> None:
         lines = cmd.authorized_lines(new, t.users, "attendance")
@@ -91,7 +91,7 @@ def stream_event_registrations(spark: SparkSession, source_dir: str, state_dir:
     """Registrations and distinct registrants per stored event from authorized commands."""
     t = Tables(spark, state_dir)
     counts_root, pairs_root = _out(work_dir, "registrations"), _out(work_dir, "registrants")
-    pair_schema = "event_id string, login string, batch bigint"
+    pair_schema = "event_id string, login string"
 
     def derive(new: DataFrame, batch_id: int) -> None:
         events = t.events.select("event_id").distinct()
@@ -103,7 +103,7 @@ def stream_event_registrations(spark: SparkSession, source_dir: str, state_dir:
         write_batch_output(lines.distinct().join(seen, ["event_id", "login"], "left_anti"), pairs_root, batch_id)
 
     run_log_stream(spark, source_dir, work_dir, derive, files_per_batch)
-    counts = (read_batches(spark, counts_root, "event_id string, registrations bigint, batch bigint")
+    counts = (read_batches(spark, counts_root, "event_id string, registrations bigint")
               .groupBy("event_id").agg(F.sum("registrations").alias("registrations")))
     people = (read_batches(spark, pairs_root, pair_schema)
               .groupBy("event_id").agg(F.count(F.lit(1)).alias("registrants")))
@@ -131,11 +131,11 @@ def stream_talk_status(spark: SparkSession, source_dir: str, state_dir: str, wor
     root = _out(work_dir, "status")
 
     def derive(new: DataFrame, batch_id: int) -> None:
-        status = _replay_so_far(spark, state_dir, work_dir, batch_id, secret).talk_status()
-        status.write.mode("overwrite").parquet(os.path.join(root, f"{BATCH_COL}={batch_id}"))
+        write_batch_output(_replay_so_far(spark, state_dir, work_dir, batch_id, secret).talk_status(),
+                           root, batch_id)
 
     run_log_stream(spark, source_dir, work_dir, derive, files_per_batch)
-    st = read_batches(spark, root, "talk_id string, status string, last_seq bigint, batch bigint")
+    st = read_batches(spark, root, "talk_id string, status string, last_seq bigint")
     latest = st.agg(F.max(BATCH_COL)).scalar()
     return st.filter(F.col(BATCH_COL) == latest).drop(BATCH_COL)
 
@@ -148,7 +148,7 @@ def stream_friendships(spark: SparkSession, source_dir: str, state_dir: str, wor
     emits the friendships of the log so far whose pair was not emitted yet.
     """
     root = _out(work_dir, "friendships")
-    schema = "user1 string, user2 string, created_seq bigint, batch bigint"
+    schema = "user1 string, user2 string, created_seq bigint"
 
     def derive(new: DataFrame, batch_id: int) -> None:
         made = _replay_so_far(spark, state_dir, work_dir, batch_id, secret).new_friendships
@@ -175,24 +175,20 @@ def stream_ingest_commands(spark: SparkSession, source_dir: str, state_dir: str,
     snaps = _out(work_dir, "snapshots")
 
     def derive(new: DataFrame, batch_id: int) -> None:
-        target = os.path.join(snaps, f"{BATCH_COL}={batch_id}")
-        prev = os.path.join(snaps, f"{BATCH_COL}={batch_id - 1}")
+        prev = committed_attempt(spark, os.path.join(snaps, f"{BATCH_COL}={batch_id - 1}")) if batch_id > 0 else None
         earlier = landed(spark, _out(work_dir, "landed")).filter(F.col(BATCH_COL) < batch_id)
         applied_max = earlier.agg(F.max("seq")).first()[0] if batch_id > 0 else None
         new_min = new.agg(F.min("seq")).first()[0]
         in_order = applied_max is None or new_min is None or new_min > applied_max
-        if in_order and batch_id > 0 and path_exists(spark, prev):
+        if in_order and prev is not None:
             rp = replay_from(spark, prev, new, secret)
         else:
             rp = _replay_so_far(spark, state_dir, work_dir, batch_id, secret)
-        write_snapshot(rp, target)
+        commit_once(spark, os.path.join(snaps, f"{BATCH_COL}={batch_id}"), lambda path: write_snapshot(rp, path))
 
     run_log_stream(spark, source_dir, work_dir, derive, files_per_batch)
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(snaps)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(jpath)
-           if s.getPath().getName().startswith(f"{BATCH_COL}=")]
-    latest = os.path.join(snaps, f"{BATCH_COL}={max(ids)}")
+    done = committed_batches(spark, snaps)
+    latest = max(done, key=lambda p: int(p.split(f"{BATCH_COL}=")[1].split("/")[0]))
     parts = [read_table(spark, latest, name).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("table_name"), "rows") for name in schemas.STATE_TABLES]
     out = parts[0]

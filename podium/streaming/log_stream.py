@@ -4,12 +4,16 @@ Every stream job reads new Parquet files of log rows as they arrive and
 processes each micro-batch in ``foreachBatch``:
 
 1. *Land*: the batch's rows, one per seq, minus the seqs already landed,
-   are written to the landed log under ``ingest_date=<d>/batch=<id>``.  The
-   anti-join only reads the landed partitions of the dates present in the
-   batch (copies of a seq are identical, so they share an ingest date).
-   A retried batch overwrites its own partitions with the same rows.
+   are written to the landed log under ``batch=<id>``, partitioned by
+   ingest date.  The anti-join only reads the landed partitions of the
+   dates present in the batch (copies of a seq are identical, so they
+   share an ingest date).
 2. *Derive*: each job turns the newly landed rows into its own output,
-   written under the batch id, so a retry replaces rather than adds.
+   written under the batch id.
+
+Both writes are commit-once (see ``podium.sources.sinks``): a retried batch
+finds its committed output and reuses it, so nothing is written twice and
+nothing is ever deleted.
 
 Progress is kept in the checkpoint folder; a stopped job restarts from the
 last committed batch and the landed log makes redelivered or replayed
@@ -27,16 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import schemas
+from podium.sources.sinks import commit_once, committed_batches
 
 BATCH_COL = "batch"
 DATE_COL = "ingest_date"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The log files of ``source_dir`` as an unbounded stream, under the log's fixed schema."""
     reader = spark.readStream.schema(schemas.COMMAND_LOG)
@@ -45,34 +45,40 @@ def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
     return reader.parquet(source_dir)
 
 
-def write_batch_output(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's output to ``root/batch=<id>``, replacing any earlier attempt."""
-    df.write.mode("overwrite").parquet(os.path.join(root, f"{BATCH_COL}={batch_id}"))
+def write_batch_output(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write one batch's output under ``root/batch=<id>`` once; a retry reuses the committed copy."""
+    return commit_once(df.sparkSession, f"{root}/{BATCH_COL}={batch_id}",
+                       lambda path: df.write.mode("errorifexists").parquet(path))
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Every committed batch output under ``root`` (empty when none yet)."""
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root)
+    """Every committed batch output under ``root``, with its ``batch`` id (empty when none yet).
+
+    ``schema`` lists the output's own columns; ``batch`` is added from the folder names.
+    """
+    full = f"{schema}, {BATCH_COL} bigint, attempt string"
+    paths = committed_batches(spark, root)
+    if not paths:
+        return spark.createDataFrame([], full).drop("attempt")
+    return spark.read.schema(full).option("basePath", root).parquet(*paths).drop("attempt")
+
+
+LANDED_SCHEMA = "seq bigint, ingest_ts timestamp_ntz, line string, ingest_date date"
 
 
 def landed(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """The landed log: seq, ingest_ts, line (plus its partition columns)."""
-    schema = "seq bigint, ingest_ts timestamp_ntz, line string, ingest_date date, batch bigint"
-    return read_batches(spark, landed_dir, schema)
+    """The landed log: seq, ingest_ts, line, ingest_date and the batch that landed each row."""
+    return read_batches(spark, landed_dir, LANDED_SCHEMA)
 
 
 def land(batch: DataFrame, batch_id: int, landed_dir: str) -> DataFrame:
-    """Append the batch's new seqs to the landed log; return exactly those rows."""
+    """Land the batch's seqs not landed by earlier batches; return exactly those rows."""
     spark = batch.sparkSession
     rows = batch.dropDuplicates(["seq"]).withColumn(DATE_COL, F.to_date("ingest_ts"))
-    if path_exists(spark, landed_dir):
-        seen = (landed(spark, landed_dir).filter(F.col(BATCH_COL) < batch_id)
-                .select(DATE_COL, "seq"))
-        rows = rows.join(seen, [DATE_COL, "seq"], "left_anti")
-    (rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(DATE_COL, BATCH_COL).parquet(landed_dir))
+    seen = landed(spark, landed_dir).filter(F.col(BATCH_COL) < batch_id).select(DATE_COL, "seq")
+    rows = rows.join(seen, [DATE_COL, "seq"], "left_anti")
+    commit_once(spark, f"{landed_dir}/{BATCH_COL}={batch_id}",
+                lambda path: rows.write.mode("errorifexists").partitionBy(DATE_COL).parquet(path))
     return (landed(spark, landed_dir).filter(F.col(BATCH_COL) == batch_id)
             .select("seq", "ingest_ts", "line"))
 
