@@ -10,13 +10,25 @@ from pyspark.sql import functions as F
 from podium.schemas import GRADE_MAX, GRADE_MIN
 
 
+def one_per_talk(talks: DataFrame) -> DataFrame:
+    """Talk rows with exported copies counted once.
+
+    Rows sharing a talk id are copies of one another, so deduplicating on
+    the key is enough.  Jobs filter first and deduplicate after, so their
+    filters still reach the Parquet scan and only the columns they use are
+    read.
+    """
+    return talks.dropDuplicates(["talk_id"])
+
+
 def accepted(talks: DataFrame) -> DataFrame:
-    """Talks whose status is exactly ``accepted``."""
-    return talks.filter(F.col("status") == "accepted")
+    """Talks whose status is exactly ``accepted``, one row per talk."""
+    return one_per_talk(talks.filter(F.col("status") == "accepted"))
 
 
 def with_status(talks: DataFrame, status: str) -> DataFrame:
-    return talks.filter(F.col("status") == status)
+    """Talks whose status is exactly ``status``, one row per talk."""
+    return one_per_talk(talks.filter(F.col("status") == status))
 
 
 def in_range(col: str, start, end) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.common import (accepted, counted_grades, distinct_pairs, in_range,
+from podium.operators.common import (accepted, counted_grades, distinct_pairs, in_range, one_per_talk,
                                      talk_columns, top_k, top_k_per_group, with_status)
 from podium.operators.friends import friends_of
 
@@ -32,7 +32,7 @@ def user_plan(talks: DataFrame, registrations: DataFrame, as_of, k: int = 5,
     if login is not None:
         regs = regs.filter(F.col("user_id") == login)
     regs = regs.groupBy("user_id", "event_id").agg(F.count(F.lit(1)).alias("mult"))
-    upcoming = accepted(talks).filter(F.col("event_id").isNotNull() & in_range("start_ts", as_of, None))
+    upcoming = accepted(talks.filter(F.col("event_id").isNotNull() & in_range("start_ts", as_of, None)))
     if k is not None and k > 0:
         upcoming = top_k_per_group(upcoming, "event_id", k, [F.col("start_ts"), F.col("talk_id")])
         regs = regs.withColumn("mult", F.least(F.col("mult"), F.lit(k)))
@@ -49,11 +49,12 @@ def day_plan(talks: DataFrame, day=None) -> DataFrame:
     With ``day`` given, only that day's talks; the filter is a half-open range
     on ``start_ts`` so it reaches the Parquet scan.
     """
-    df = accepted(talks)
+    df = talks
     if day is not None:
         d = F.to_date(F.lit(day).cast("timestamp_ntz"))
         lo = d.cast("timestamp_ntz")
         df = df.filter((F.col("start_ts") >= lo) & (F.col("start_ts") < F.date_add(d, 1).cast("timestamp_ntz")))
+    df = accepted(df)
     df = df.withColumn("day", F.to_date("start_ts"))
     return (df.select("day", F.col("talk_id").alias("talk"), F.col("start_ts").alias("start_timestamp"),
                       "title", "room")
@@ -68,7 +69,7 @@ def _ranked(cands: DataFrame, metric: str, k: int | None, out_metric: bool = Tru
 def best_talks_all(talks: DataFrame, grades: DataFrame, start, end, k: int = 20) -> DataFrame:
     """Accepted talks in range by the mean of all counted grades, highest first."""
     avg = counted_grades(grades).groupBy("talk_id").agg(F.avg("grade").alias("avg_grade"))
-    cands = accepted(talks).filter(in_range("start_ts", start, end)).join(avg, "talk_id")
+    cands = accepted(talks.filter(in_range("start_ts", start, end))).join(avg, "talk_id")
     return _ranked(cands, "avg_grade", k)
 
 
@@ -91,7 +92,7 @@ def best_talks_attendees(talks: DataFrame, grades: DataFrame, attendance: DataFr
     """As ``best_talks_all``, counting only attendees' and organizers' grades."""
     avg = (attendee_or_org_grades(grades, attendance, users)
            .groupBy("talk_id").agg(F.avg("grade").alias("avg_grade")))
-    cands = accepted(talks).filter(in_range("start_ts", start, end)).join(avg, "talk_id")
+    cands = accepted(talks.filter(in_range("start_ts", start, end))).join(avg, "talk_id")
     return _ranked(cands, "avg_grade", k)
 
 
@@ -103,7 +104,7 @@ def attendee_counts(attendance: DataFrame) -> DataFrame:
 
 def most_popular_talks(talks: DataFrame, attendance: DataFrame, start, end, k: int = 20) -> DataFrame:
     """Accepted talks in range by distinct attendees, most first."""
-    cands = accepted(talks).filter(in_range("start_ts", start, end)).join(attendee_counts(attendance), "talk_id")
+    cands = accepted(talks.filter(in_range("start_ts", start, end))).join(attendee_counts(attendance), "talk_id")
     return _ranked(cands, "attendees", k)
 
 
@@ -131,7 +132,7 @@ def absentees(talks: DataFrame, registrations: DataFrame, attendance: DataFrame)
     with all of its event's registrants.
     Returns event_id, talk_id, registered, absentees for every given talk row.
     """
-    t = talks.filter(F.col("event_id").isNotNull()).select("talk_id", "event_id")
+    t = one_per_talk(talks.filter(F.col("event_id").isNotNull()).select("talk_id", "event_id"))
     reg_pairs = distinct_pairs(registrations, "user_id", "event_id")
     att_pairs = distinct_pairs(attendance, "user_id", "talk_id")
     present = (att_pairs.join(t, "talk_id").join(reg_pairs, ["user_id", "event_id"], "left_semi")
@@ -154,7 +155,7 @@ def abandoned_talks(talks: DataFrame, registrations: DataFrame, attendance: Data
 
 def recently_added_talks(talks: DataFrame, k: int = 20) -> DataFrame:
     """Accepted and proposed talks, newest ``register_ts`` first."""
-    df = talks.filter(F.col("status").isin("accepted", "proposed"))
+    df = one_per_talk(talks.filter(F.col("status").isin("accepted", "proposed")))
     out = df.select(F.col("talk_id").alias("talk"), F.col("speaker").alias("speakerlogin"),
                     F.col("start_ts").alias("start_timestamp"), "title", "room", "register_ts", "created_seq")
     return top_k(out, k, [F.col("register_ts").desc(), F.col("created_seq").desc(), F.col("talk").asc()]
@@ -195,7 +196,7 @@ def friends_talks(talks: DataFrame, friendships: DataFrame, start, end, k: int =
     fr = friends_of(friendships)
     if login is not None:
         fr = fr.filter(F.col("login") == login)
-    t = accepted(talks).filter(in_range("start_ts", start, end))
+    t = accepted(talks.filter(in_range("start_ts", start, end)))
     t = top_k_per_group(t, "speaker", k, [F.col("start_ts"), F.col("talk_id")])
     df = fr.join(t, fr["friend"] == t["speaker"])
     df = top_k_per_group(df, "login", k, [F.col("start_ts"), F.col("talk_id")])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.common import accepted, counted_grades, distinct_pairs
+from podium.operators.common import accepted, counted_grades, distinct_pairs, one_per_talk
 from podium.operators.friends import friends_of
 from podium.operators.reports import attendee_or_org_grades
 
@@ -47,7 +47,7 @@ def event_summary(events: DataFrame, talks: DataFrame, registrations: DataFrame,
 
 def speaker_summary(talks: DataFrame, attendance: DataFrame, grades: DataFrame) -> DataFrame:
     """Per speaker: talks by status, distinct audience of accepted talks, mean grade."""
-    counts = talks.groupBy("speaker").agg(
+    counts = one_per_talk(talks.select("talk_id", "speaker", "status")).groupBy("speaker").agg(
         *[F.count_if(F.col("status") == s).alias(s) for s in ("accepted", "proposed", "rejected")])
     acc = accepted(talks).select("talk_id", "speaker")
     aud = (distinct_pairs(attendance, "user_id", "talk_id").join(acc, "talk_id")
@@ -94,7 +94,7 @@ def user_activity_summary(users: DataFrame, registrations: DataFrame, attendance
 def attendance_without_registration(talks: DataFrame, registrations: DataFrame,
                                     attendance: DataFrame) -> DataFrame:
     """Attendance at event talks by users never registered for that event."""
-    t = talks.filter(F.col("event_id").isNotNull()).select("talk_id", "event_id")
+    t = one_per_talk(talks.filter(F.col("event_id").isNotNull()).select("talk_id", "event_id"))
     reg = distinct_pairs(registrations, "user_id", "event_id")
     return (attendance.filter(F.col("user_id").isNotNull()).join(t, "talk_id")
             .join(reg, ["user_id", "event_id"], "left_anti")

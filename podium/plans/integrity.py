@@ -45,7 +45,7 @@ def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     u_key, u_col, u_allowed = ic.DOMAINS["conf_users"]
     t_key, t_col, t_allowed = ic.DOMAINS["conf_talk"]
     return ic.domain_failures(t.users, "conf_users", u_key, u_col, u_allowed).unionByName(
-        ic.domain_failures(t.talks, "conf_talk", t_key, t_col, t_allowed))
+        ic.domain_failures(t.talks_exact, "conf_talk", t_key, t_col, t_allowed))
 
 
 CHECK_DOMAINS_SQL = """
@@ -85,7 +85,7 @@ CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
 
 def talk_window_check(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return ic.talks_outside_event(t.talks, t.events)
+    return ic.talks_outside_event(t.talks_exact, t.events)
 
 
 TALK_WINDOW_CHECK_SQL = """
@@ -122,7 +122,7 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     for child, refs in by_child.items():
         parts.append(row("orphan_key", child, ic.orphan_rows(t.read(child), refs)))
     parts.append(row("talk_outside_event", "conf_talk",
-                     ic.talks_outside_event(t.talks, t.events).agg(F.count(F.lit(1)).alias("violations"))))
+                     ic.talks_outside_event(t.talks_exact, t.events).agg(F.count(F.lit(1)).alias("violations"))))
     return ic.union_all(parts)
 
 

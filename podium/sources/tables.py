@@ -63,7 +63,16 @@ class Tables:
 
     @cached_property
     def talks(self) -> DataFrame:
-        """Talk rows with exported copies counted once."""
+        """Talk rows as stored, exported copies included.
+
+        Report operators filter first and then keep one row per talk id
+        (``operators.common.one_per_talk``), so filters reach the scan.
+        """
+        return self.talks_raw
+
+    @cached_property
+    def talks_exact(self) -> DataFrame:
+        """Distinct talk rows, for audits that must not assume copies agree."""
         return self.talks_raw.distinct()
 
     @cached_property
