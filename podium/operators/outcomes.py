@@ -43,38 +43,53 @@ def outcomes(rp: Replay) -> DataFrame:
                   .when(F.col("_need").isNotNull(), cred_ok).otherwise(F.lit(True)))
     d = d.withColumn("_auth", authorized).drop("_al", "_ap", "_ar", "_as")
 
-    # Entity existence at the line's seq.
-    names = rp.accounts.select(F.col("login").alias("_nl"), F.col("since").alias("_ns"))
-    d = d.join(names, d["newlogin"] == names["_nl"], "left").withColumn(
-        "_login_taken", F.coalesce(F.col("_ns") < F.col("seq"), F.lit(False))).drop("_nl", "_ns")
-    rcv = rp.accounts.select(F.col("login").alias("_rl"), F.col("since").alias("_rs"))
-    d = d.join(rcv, d["login2"] == rcv["_rl"], "left").withColumn(
-        "_receiver_ok", F.coalesce(F.col("_rs") < F.col("seq"), F.lit(False))).drop("_rl", "_rs")
-    spk = rp.accounts.select(F.col("login").alias("_sl"), F.col("since").alias("_ss"))
-    d = d.join(spk, d["speakerlogin"] == spk["_sl"], "left").withColumn(
-        "_speaker_ok", F.coalesce(F.col("_ss") < F.col("seq"), F.lit(False))).drop("_sl", "_ss")
-    ev = rp.event_table.select(F.col("event_id").alias("_ev"), F.col("begin_ts").alias("_eb"),
-                               F.col("end_ts").alias("_ee"), F.col("since").alias("_es"))
-    d = d.join(ev, d["eventname"] == ev["_ev"], "left")
-    known = F.coalesce(F.col("_es") < F.col("seq"), F.lit(False))
-    d = (d.withColumn("_known", known)
-         .withColumn("_inside", known & F.coalesce(F.col("start_ts").between(F.col("_eb"), F.col("_ee")), F.lit(False)))
-         .drop("_ev", "_eb", "_ee", "_es"))
-    tc = rp.talk_creators.select(F.col("talk_id").alias("_tid"), F.col("since").alias("_ts"))
-    d = d.join(tc, d["talk"] == tc["_tid"], "left").withColumn(
-        "_exists", F.coalesce(F.col("_ts") < F.col("seq"), F.lit(False))).drop("_tid", "_ts")
-
-    # Friendships in force before the line: stored ones, or completed at a smaller seq.
-    fr = rp.new_friendships.select("user1", "user2", "created_seq").unionByName(
-        rp.prior_friendships.select("user1", "user2", F.lit(BEFORE_LOG).alias("created_seq")))
-    fr = fr.select(F.least("user1", "user2").alias("_fa"), F.greatest("user1", "user2").alias("_fb"),
-                   "created_seq").groupBy("_fa", "_fb").agg(F.min("created_seq").alias("_fs"))
-    d = d.join(fr, (F.least("login", "login2") == fr["_fa"]) & (F.greatest("login", "login2") == fr["_fb"])
-               & (d["command"] == "friends"), "left")
-    d = d.withColumn("_friends", F.coalesce(F.col("_fs") < F.col("seq"), F.lit(False))).drop("_fa", "_fb", "_fs")
+    # Entity existence at the line's seq.  Lines are split by command family
+    # so each line joins only the entities its command names; the families
+    # are put back together afterwards.
+    facts = ["_login_taken", "_receiver_ok", "_speaker_ok", "_known", "_inside", "_exists", "_friends"]
+    d = d.withColumns({c: F.lit(False) for c in facts})
+    cmd = F.col("command")
+
+    def since_check(df: DataFrame, col: str, table: DataFrame, key: str, flag: str) -> DataFrame:
+        t = table.select(F.col(key).alias("_k"), F.col("since").alias("_s"))
+        j = df.join(t, df[col] == t["_k"], "left")
+        return j.withColumn(flag, F.coalesce(F.col("_s") < F.col("seq"), F.lit(False))).drop("_k", "_s")
+
+    def with_event(df: DataFrame) -> DataFrame:
+        ev = rp.event_table.select(F.col("event_id").alias("_ev"), F.col("begin_ts").alias("_eb"),
+                                   F.col("end_ts").alias("_ee"), F.col("since").alias("_es"))
+        j = df.join(ev, df["eventname"] == ev["_ev"], "left")
+        known = F.coalesce(F.col("_es") < F.col("seq"), F.lit(False))
+        inside = known & F.coalesce(F.col("start_ts").between(F.col("_eb"), F.col("_ee")), F.lit(False))
+        return j.withColumns({"_known": known, "_inside": inside}).drop("_ev", "_eb", "_ee", "_es")
+
+    def with_friendship(df: DataFrame) -> DataFrame:
+        # Friendships in force before the line: stored ones, or completed at a smaller seq.
+        fr = rp.new_friendships.select("user1", "user2", "created_seq").unionByName(
+            rp.prior_friendships.select("user1", "user2", F.lit(BEFORE_LOG).alias("created_seq")))
+        fr = fr.select(F.least("user1", "user2").alias("_fa"), F.greatest("user1", "user2").alias("_fb"),
+                       "created_seq").groupBy("_fa", "_fb").agg(F.min("created_seq").alias("_fs"))
+        j = df.join(fr, (F.least("login", "login2") == fr["_fa"]) & (F.greatest("login", "login2") == fr["_fb"]),
+                    "left")
+        return j.withColumn("_friends", F.coalesce(F.col("_fs") < F.col("seq"), F.lit(False))).drop("_fa", "_fb", "_fs")
+
+    accounts, creators = rp.accounts, rp.talk_creators
+    logins = since_check(d.filter(cmd.isin("organizer", "user")), "newlogin", accounts, "login", "_login_taken")
+    events = with_event(d.filter(cmd.isin("event", "register_user_for_event")))
+    talks = since_check(since_check(with_event(d.filter(cmd == "talk")), "speakerlogin", accounts, "login",
+                                    "_speaker_ok"), "talk", creators, "talk_id", "_exists")
+    on_talks = since_check(d.filter(cmd.isin("proposal", "reject", "attendance", "evaluation")),
+                           "talk", creators, "talk_id", "_exists")
+    friends = with_friendship(since_check(d.filter(cmd == "friends"), "login2", accounts, "login", "_receiver_ok"))
+    joined = ["organizer", "user", "event", "register_user_for_event", "talk", "proposal", "reject",
+              "attendance", "evaluation", "friends"]
+    rest = d.filter(cmd.isNull() | ~cmd.isin(*joined))
+    cols = d.columns
+    d = rest.select(*cols)
+    for part in (logins, events, talks, on_talks, friends):
+        d = d.unionByName(part.select(*cols))
 
     grade_ok = F.coalesce(F.col("grade").between(0, 10), F.lit(False))
-    cmd = F.col("command")
     empty_event = F.col("eventname") == ""
     fail = (
         F.when(F.col("malformed"), F.lit("malformed"))
