@@ -24,6 +24,17 @@ def one_per_seq(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
+def may_name(command: str):
+    """Cheap exact prefilter: can this raw line decode to ``command``?
+
+    A line's command is its first key; unless the key is written with
+    ``\\u`` escapes, the name appears literally in the line.  Lines failing
+    this test are skipped before any JSON parsing.
+    """
+    line = F.col("line")
+    return line.contains(f'"{command}"') | line.contains("\\u")
+
+
 def decode(log: DataFrame) -> DataFrame:
     """Add ``command``, ``args`` and ``malformed`` to every log row (no dedupe)."""
     return decode_lines(log, "line")
@@ -175,7 +186,7 @@ def login_failures(log: DataFrame, users: DataFrame) -> DataFrame:
 
 def attendance_lines(log: DataFrame) -> DataFrame:
     """Well-formed attendance lines, one per seq: seq, ingest_ts, talk."""
-    d = decode(log).filter((F.col("command") == "attendance"))
+    d = decode(log.filter(may_name("attendance"))).filter(F.col("command") == "attendance")
     return one_per_seq(d.select("seq", "ingest_ts", arg("talk").alias("talk")))
 
 
@@ -209,7 +220,7 @@ def hourly_counts(log: DataFrame) -> DataFrame:
 
 def authorized_lines(log: DataFrame, users: DataFrame, command: str) -> DataFrame:
     """Well-formed lines of ``command`` whose credentials match a stored account of its role."""
-    d = decode(log).filter((F.col("command") == command) & ~F.col("malformed"))
+    d = decode(log.filter(may_name(command))).filter((F.col("command") == command) & ~F.col("malformed"))
     d = credentialed(d.withColumn("login", caller_login()))
     return authorize(d, users).filter("authorized")
 

@@ -32,6 +32,7 @@ ODD_LINES = [
     '{"attendance": {"login": "ann", "login": "bob"}}',
     '{"attendance": {"login": "ann"}, "attendance": {"login": "bob"}}',
     '{"b\u00e9": {"x y": "1"}}',
+    '{"\u0061ttendance": {"login": "ann", "password": "p", "talk": "t2"}}',
     '{"attendance": {"login": null}}',
     '{"attendance": {"tags": ["a"]}}',
     '{"attendance": "t1"}',
@@ -208,3 +209,9 @@ def test_heavy_hitters_and_active_users(spark, mid_dir):
     assert dau.keys() == per_day.keys()
     for day, users in per_day.items():
         assert abs(dau[day] - len(users)) <= 0.03 * len(users)
+
+
+def test_command_prefilter_keeps_escaped_names(spark, odd_log):
+    got = {r.seq for r in C.attendance_lines(odd_log).collect()}
+    want = {seq for seq, _ts, line in odd_log.collect() if log_model.decode(line)[0] == "attendance"}
+    assert got == want and len(want) >= 3
