@@ -46,6 +46,11 @@ def _answer(c, a, login, start, end, limit_n, ts, talks, regs, att, friends):
         fr = friends_of(login)
         return [{"login": login, "event": r["event_id"], "friendlogin": r["user_id"]}
                 for r in regs if r["user_id"] in fr and r["event_id"] == a["event"]]
+    if c == "day_plan":
+        rows = sorted((t for t in acc.values() if t["start_ts"].date() == start.date()),
+                      key=lambda t: (t["room"] is None, t["room"] or 0, t["start_ts"], t["talk_id"]))
+        return [{"talk": t["talk_id"], "start_timestamp": t["start_ts"], "title": t["title"], "room": t["room"]}
+                for t in rows]
     if c == "friends_talks":
         fr = friends_of(login)
         rows = sorted((t for t in acc.values() if t["speaker"] in fr and start <= t["start_ts"] <= end),
