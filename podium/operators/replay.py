@@ -93,13 +93,15 @@ class Replay:
     def decoded(self) -> DataFrame:
         """Every distinct line with command, kind and typed arguments (malformed kept).
 
-        The log is decoded once, projected to the replay's columns, deduped
-        by seq and staged; every later step reads the staged table.
+        Redelivered copies are dropped first (on the raw rows), then each
+        line is decoded once, projected to the replay's columns and staged;
+        every later step reads the staged table.
         """
-        t = with_types_all(decode(self.raw_log)).withColumns({k: arg(v) for k, v in _WRITE_ARGS.items()})
+        distinct_lines = one_per_seq(self.raw_log.select("seq", "ingest_ts", "line"))
+        t = with_types_all(decode(distinct_lines)).withColumns({k: arg(v) for k, v in _WRITE_ARGS.items()})
         cols = ["seq", "ingest_ts", "command", "kind", "login", "start_ts", "end_ts", "room", "grade",
                 "limit_n", "bad_argument", "malformed", *_WRITE_ARGS]
-        return self._stage(one_per_seq(t.select(*cols)), "commands")
+        return self._stage(t.select(*cols), "commands")
 
     @cached_property
     def writes(self) -> DataFrame:
