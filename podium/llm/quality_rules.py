@@ -22,7 +22,7 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 SHARES = {
     "symbol_share": ("n_symbols", "word_chars", 0.02),
     "dup_line_share": ("n_dup_lines", "n_words", 0.05),
-    "repeat_share": ("n_repeat_words", "n_words", 0.25),
+    "repeat_share": ("n_repeat_words", "n_words", 0.45),
     "word_length": ("word_chars", "n_words", 3.0),
 }
 

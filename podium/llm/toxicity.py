@@ -23,8 +23,13 @@ from podium.llm.common import sampled_ids
 KEPT = bytes(b | 32 if chr(b).isalpha() and b < 128 else b if b >= 128 else 32 for b in range(256))
 
 
+STEM = 4
+
+
 def word_set(text: bytes | None) -> set[bytes]:
-    return set((text or b"").translate(KEPT).split())
+    """The words of a text, and the beginnings of its longer words (``stem*``), so that endings don't hide them."""
+    words = set((text or b"").translate(KEPT).split())
+    return words | {w[:STEM] + b"*" for w in words if len(w) > STEM}
 
 
 @dataclass(frozen=True)
