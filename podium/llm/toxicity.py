@@ -43,7 +43,7 @@ class ToxicityModel:
 
 
 def fit_non_negative(features: list[np.ndarray], toxic: np.ndarray, prior: float, n_features: int,
-                     steps: int = 400, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+                     steps: int = 400, rate: float = 0.1, decay: float = 3e-5) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic model on sets of feature numbers.
 
     ``toxic`` marks the confirmed rows, all others are unlabelled.
@@ -79,7 +79,8 @@ def learn_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, doc_id:
 
     ``confirmed`` has the ids (``doc_id``) of toxic documents; all of ``docs`` may
     serve as unlabelled text.  The features are the up to ``vocabulary`` words,
-    each in ``least`` confirmed documents or more, that set them apart best.
+    each in ``least`` confirmed documents or more and clearly commoner there,
+    that set them apart best.
     Without confirmed documents every document gets the score 0.
     """
     # Bounded by twice `sample` ids.
@@ -93,9 +94,11 @@ def learn_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, doc_id:
         rows.unpersist()
         return ToxicityModel({}, -50.0)
     seen = rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
-        (F.count_if("toxic") / n_toxic).alias("p"), (F.count_if(~F.col("toxic")) / (n - n_toxic)).alias("u"))
-    apart = (F.col("p") - F.col("u")) / F.sqrt(F.greatest("p", "u") + 1e-6)
-    words = [bytes(r.word) for r in seen.filter((F.col("p") * n_toxic >= least - 0.5) & (F.col("p") > 2 * F.col("u")))
+        F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_other"))
+    p, u = F.col("n_toxic") / n_toxic, F.col("n_other") / (n - n_toxic)
+    both = (F.col("n_toxic") + F.col("n_other") + 1) / (n + 1)
+    apart = (p - u) / F.sqrt(both * (1 - both) * (1 / n_toxic + 1 / (n - n_toxic)))  # in standard errors
+    words = [bytes(r.word) for r in seen.filter((F.col("n_toxic") >= least) & (p > 4 * u) & (apart > 4))
              .orderBy(apart.desc(), "word").limit(vocabulary).collect()]
     place = {w: i for i, w in enumerate(words)}
 
