@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
           rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CACHED_PIECES, CACHED_BYTES = 250_000, 64
+# Most entries of the tables that remember results; a full one starts anew.
+CACHED_PIECES, CACHED_LENGTH, CACHED_PAIRS = 150_000, 64, 250_000
 
 
 def byte_letters() -> list[str]:
@@ -38,24 +39,33 @@ def byte_letters() -> list[str]:
     return [chr(b if b in own else next(others)) for b in range(256)]
 
 
-class Codec:
-    """Encodes and decodes texts with one vocabulary file (its JSON text)."""
+class Decoder:
+    """Turns ids back into text, with one vocabulary file (its JSON text)."""
+
+    def __init__(self, vocabulary: str):
+        spec = json.loads(vocabulary)
+        to_byte = {c: b for b, c in enumerate(byte_letters())}
+        self._bytes = {i: bytes(map(to_byte.__getitem__, t)) for t, i in spec["model"]["vocab"].items()
+                       if all(c in to_byte for c in t)}
+        self._bytes |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self._bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
+class Encoder:
+    """Turns texts into ids, with one vocabulary file (its JSON text)."""
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
         ids: dict[str, int] = spec["model"]["vocab"]
-        letters = byte_letters()
-        self._letters = dict(enumerate(letters))
-        to_byte = {c: b for b, c in enumerate(letters)}
+        self._letters = dict(enumerate(byte_letters()))
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self._bytes = {i: bytes(to_byte[c] for c in t) for t, i in ids.items() if t not in self._special}
-        self._bytes |= {i: t.encode() for t, i in self._special.items()}
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self._rank = {(ids[a], ids[b]): r for r, (a, b) in enumerate(merges)}
         self._parts = {ids[a + b]: (ids[a], ids[b], r) for r, (a, b) in reversed([*enumerate(merges)])}
         self._length = {i: len(t) for t, i in ids.items()}
-        self._edge = lru_cache(200_000)(self._edge)
-        self._follows = lru_cache(500_000)(self._follows)
+        self._pairs: dict[int, bool] = {}
         self._automaton = ahocorasick.Automaton()
         for token, i in ids.items():
             if token not in self._special and self._is_reached(i):
@@ -89,7 +99,13 @@ class Codec:
         return False
 
     def _follows(self, left: int, right: int) -> bool:
-        return not self._meets(left, right, float("inf"))
+        pair = left << 32 | right
+        known = self._pairs.get(pair)
+        if known is None:
+            if len(self._pairs) >= CACHED_PAIRS:
+                self._pairs.clear()
+            known = self._pairs[pair] = not self._meets(left, right, float("inf"))
+        return known
 
     def _is_reached(self, token: int) -> bool:
         """Whether encoding the token's own bytes gives the token."""
@@ -126,20 +142,22 @@ class Codec:
                 ids = known.get(piece)
                 if ids is None:
                     ids = self._encode_piece(piece)
-                    if len(piece) <= CACHED_BYTES:
+                    if len(piece) <= CACHED_LENGTH:
                         if len(known) >= CACHED_PIECES:
                             known.clear()
                         known[piece] = ids
                 out.append(ids)
         return np.frombuffer(b"".join(out), dtype="<i4")
 
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self._bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+@lru_cache(1)  # a Python worker serves many tasks; it builds these once
+def _encoder(vocabulary: str) -> Encoder:
+    return Encoder(vocabulary)
 
 
-@lru_cache(2)
-def _codec(vocabulary: str) -> Codec:
-    return Codec(vocabulary)
+@lru_cache(1)
+def _decoder(vocabulary: str) -> Decoder:
+    return Decoder(vocabulary)
 
 
 class Tokenizer:
@@ -159,7 +177,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _codec(vocabulary.value)
+            codec = _encoder(vocabulary.value)
             for texts in batches:
                 ids = [codec.encode(t.as_py() or "") for t in texts]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
@@ -173,7 +191,7 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _codec(vocabulary.value)
+            codec = _decoder(vocabulary.value)
             for lists in batches:
                 yield pa.array([codec.decode(x.values.to_numpy()) if x.is_valid else None for x in lists], pa.string())
 

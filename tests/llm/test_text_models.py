@@ -21,17 +21,19 @@ PIECES = ["a", "aa", "b", "é", " ", "  ", "\n", "\t", "'s", "'", "\x1c", "\x85"
 @pytest.fixture(scope="module")
 def codec():
     with open(VOCABULARY, encoding="utf-8") as file:
-        return bpe.Codec(file.read())
+        vocabulary = file.read()
+    return bpe.Encoder(vocabulary), bpe.Decoder(vocabulary)
 
 
 def test_encoding_equals_the_library(codec):
+    encoder, decoder = codec
     library = Library.from_file(VOCABULARY)
     random.seed(3)
     texts = ["", "a" * 5000, *("".join(random.choices(PIECES, k=random.randint(1, 14))) for _ in range(5000))]
     for text in texts:
         ids = library.encode(text, add_special_tokens=False).ids
-        assert codec.encode(text).tolist() == ids
-        assert codec.decode(codec.encode(text)) == library.decode(ids, skip_special_tokens=False) == text
+        assert encoder.encode(text).tolist() == ids
+        assert decoder.decode(encoder.encode(text)) == library.decode(ids, skip_special_tokens=False) == text
 
 
 def test_encoding_of_columns(spark):
