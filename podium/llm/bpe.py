@@ -10,6 +10,7 @@ stored tokens back from the end gives the ids.  The merges are never replayed.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +26,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
           rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Most entries of the tables that remember results; a full one starts anew.
-CACHED_PIECES, CACHED_LENGTH, CACHED_PAIRS = 150_000, 64, 250_000
+CACHED_PIECES, CACHED_LENGTH, CACHED_PAIRS = 300_000, 64, 250_000
 
 
 def byte_letters() -> list[str]:
@@ -59,7 +60,7 @@ class Encoder:
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
         ids: dict[str, int] = spec["model"]["vocab"]
-        self._letters = dict(enumerate(byte_letters()))
+        byte_of = {ord(c): b for b, c in enumerate(byte_letters())}
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         merges = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
         self._rank = {(ids[a], ids[b]): r for r, (a, b) in enumerate(merges)}
@@ -69,7 +70,7 @@ class Encoder:
         self._automaton = ahocorasick.Automaton()
         for token, i in ids.items():
             if token not in self._special and self._is_reached(i):
-                self._automaton.add_word(token, i)
+                self._automaton.add_word(token.translate(byte_of), i)
         self._automaton.make_automaton()
         self._split = regex.compile(PIECES)
         self._at_special = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")") if self._special else None
@@ -91,21 +92,21 @@ class Encoder:
         It would if its two sides lie at the border at the same time.  Equal
         merges run from left to right, hence the strict test on the left only.
         """
+        after = self._edge(right, False)
         for a, a_ends in self._edge(left, True):
-            for b, b_ends in self._edge(right, False):
+            for b, b_ends in after:
                 rank = self._rank.get((a, b))
                 if rank is not None and rank < before and rank < a_ends and rank <= b_ends:
                     return True
         return False
 
     def _follows(self, left: int, right: int) -> bool:
+        """Whether two tokens stay apart when encoded together; remembered in ``_pairs``."""
         pair = left << 32 | right
-        known = self._pairs.get(pair)
-        if known is None:
-            if len(self._pairs) >= CACHED_PAIRS:
-                self._pairs.clear()
-            known = self._pairs[pair] = not self._meets(left, right, float("inf"))
-        return known
+        if len(self._pairs) >= CACHED_PAIRS:
+            self._pairs.clear()
+        self._pairs[pair] = not self._meets(left, right, float("inf"))
+        return self._pairs[pair]
 
     def _is_reached(self, token: int) -> bool:
         """Whether encoding the token's own bytes gives the token."""
@@ -116,19 +117,22 @@ class Encoder:
 
     def _encode_piece(self, piece: str) -> bytes:
         """Ids (32-bit) of a piece of text between two splits."""
-        word = piece.encode().decode("latin-1").translate(self._letters)
-        length, follows = self._length, self._follows
+        word = piece.encode().decode("latin-1")  # a character per byte
+        length, pairs = self._length, self._pairs
         last: list[int | None] = [None] * (len(word) + 1)
         for end, token in self._automaton.iter(word):
             if last[end + 1] is None:
                 start = end + 1 - length[token]
-                if start == 0 or (last[start] is not None and follows(last[start], token)):
+                before = last[start]
+                if start == 0 or before is not None and (
+                        pairs[before << 32 | token] if before << 32 | token in pairs else self._follows(before, token)):
                     last[end + 1] = token
-        ids, at = [], len(word)
+        ids, at = array("i"), len(word)
         while at:
             ids.append(last[at])
             at -= length[last[at]]
-        return np.array(ids[::-1], dtype="<i4").tobytes()
+        ids.reverse()
+        return ids.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text; the names of special tokens count as those tokens."""
