@@ -28,41 +28,46 @@ STRICT_JSON = {
 }
 JSON_SPACE = " \t\r\n"
 
-# The variant schema of an argument object whose values are all strings or
-# numbers: OBJECT<name: TYPE, ...> with names bare or in backquotes.
-_SCALAR_OBJECT = (r"^OBJECT<(?:(?:`(?:[^`]|``)*`|[A-Za-z0-9_]+): "
-                  r"(?:STRING|BIGINT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))(?:, (?=[`A-Za-z0-9_])|(?=>)))*>$")
-
-
 def decode_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``command``, ``args`` and ``malformed`` decoded from column ``line``.
 
-    The line is parsed once, wrapped in brackets: a trailing fragment after
-    the object then breaks the array, so ``{..} junk`` is caught, and a
-    second object shows up as a second element.  The first member's value
-    is then read as a variant; its schema tells whether every argument is a
-    string or a number, and the variant casts straight to the argument map
-    (numbers keep their JSON text).  An argument object naming the same
-    argument twice is not well formed.
+    The line is parsed as the first element of an array whose second element
+    names a hash of the line.  Both must come back, so a line that holds
+    anything beside one object, or closes the array itself, is caught.  The
+    first member's value is then read twice: as variants, which tell whether
+    every argument is a string or a number, and as text.  If an argument is
+    named twice, the last value counts.
 
     Each parse is its own named column, referenced by name afterwards, so
     the optimizer keeps one evaluation per row instead of inlining a copy
     of the parse into every later expression.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), F.col(line), F.lit("]")), "array<map<string,string>>",
-                          STRICT_JSON)
+    seal = F.hex(F.xxhash64(line))
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(line), F.lit(',{"'), seal, F.lit('":""}]')),
+                          "array<map<string,string>>", STRICT_JSON)
+    sealed = (F.size("_parts") == 2) & F.map_contains_key(F.try_element_at("_parts", F.lit(2)), seal)
+
+    def plain(value: Column) -> Column:
+        kind = F.schema_of_variant(value)
+        return kind.isin("STRING", "BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+
+    names, values = F.map_keys("_args"), F.map_values("_args")
+    distinct = F.array_distinct(names)
+    last = F.map_from_arrays(distinct, F.transform(
+        distinct, lambda n: F.try_element_at(F.reverse(values), F.array_position(F.reverse(names), n).cast("int"))))
+    args = F.when(F.size(distinct) < F.size(names), last).otherwise(F.col("_args"))
     trimmed = F.btrim(F.col(line), F.lit(JSON_SPACE))
-    out = (df.withColumn("_top", F.when(F.coalesce(F.size(wrapped), F.lit(0)) == 1,
-                                        F.try_element_at(wrapped, F.lit(1))))
+    out = (df.withColumn("_parts", wrapped)
+           .withColumn("_top", F.when(F.coalesce(sealed, F.lit(False)), F.try_element_at("_parts", F.lit(1))))
            .withColumn("_cmd", F.try_element_at(F.map_keys("_top"), F.lit(1)))
-           .withColumn("_body", F.try_parse_json(F.try_element_at(F.col("_top"), F.col("_cmd"))))
-           .withColumn("_ok", F.coalesce(trimmed.startswith("{") & trimmed.endswith("}")
-                                         & F.regexp_like(F.schema_of_variant("_body"), F.lit(_SCALAR_OBJECT)),
-                                         F.lit(False))))
-    return (out.withColumns({"command": F.when(F.col("_ok"), F.col("_cmd")),
-                             "args": F.when(F.col("_ok"), F.variant_get("_body", "$", "map<string,string>")),
+           .withColumn("_body", F.try_element_at(F.map_values("_top"), F.lit(1)))
+           .withColumn("_kinds", F.from_json("_body", "map<string,variant>", STRICT_JSON))
+           .withColumn("_ok", F.coalesce(trimmed.startswith("{") & F.btrim("_body", F.lit(JSON_SPACE)).startswith("{")
+                                         & F.forall(F.map_values("_kinds"), plain), F.lit(False)))
+           .withColumn("_args", F.when(F.col("_ok"), F.from_json("_body", "map<string,string>", STRICT_JSON))))
+    return (out.withColumns({"command": F.when(F.col("_ok"), F.col("_cmd")), "args": args,
                              "malformed": ~F.col("_ok")})
-            .drop("_top", "_cmd", "_body", "_ok"))
+            .drop("_parts", "_top", "_cmd", "_body", "_kinds", "_ok", "_args"))
 
 
 def arg(name: str) -> Column:

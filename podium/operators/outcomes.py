@@ -58,7 +58,7 @@ def outcomes(rp: Replay) -> DataFrame:
     def with_event(df: DataFrame) -> DataFrame:
         ev = rp.event_table.select(F.col("event_id").alias("_ev"), F.col("begin_ts").alias("_eb"),
                                    F.col("end_ts").alias("_ee"), F.col("since").alias("_es"))
-        j = df.join(ev, df["eventname"] == ev["_ev"], "left")
+        j = df.join(ev, F.nullif(df["eventname"], F.lit("")) == ev["_ev"], "left")
         known = F.coalesce(F.col("_es") < F.col("seq"), F.lit(False))
         inside = known & F.coalesce(F.col("start_ts").between(F.col("_eb"), F.col("_ee")), F.lit(False))
         return j.withColumns({"_known": known, "_inside": inside}).drop("_ev", "_eb", "_ee", "_es")

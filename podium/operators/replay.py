@@ -201,7 +201,8 @@ class Replay:
         """Add the event named by ``eventname`` if it existed before the command (``known``)."""
         ev = self.event_table.select(F.col("event_id").alias("_ev"), F.col("begin_ts").alias("_eb"),
                                      F.col("end_ts").alias("_ee"), F.col("since").alias("_es"))
-        j = cmds.join(ev, (cmds["eventname"] == ev["_ev"]) & (ev["_es"] < cmds["seq"]), "left")
+        # An empty event name means no event, even where a stored event has that name.
+        j = cmds.join(ev, (F.nullif(cmds["eventname"], F.lit("")) == ev["_ev"]) & (ev["_es"] < cmds["seq"]), "left")
         inside = F.col("start_ts").between(F.col("_eb"), F.col("_ee"))
         return (j.withColumn("known", F.col("_ev").isNotNull())
                 .withColumn("inside", F.coalesce(inside, F.lit(False)))

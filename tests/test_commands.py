@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from podium.functions.commands import decode_lines
 from podium.operators import commands as C
 from podium.plans import commands as P
 from tests import log_model
@@ -215,3 +216,18 @@ def test_command_prefilter_keeps_escaped_names(spark, odd_log):
     got = {r.seq for r in C.attendance_lines(odd_log).collect()}
     want = {seq for seq, _ts, line in odd_log.collect() if log_model.decode(line)[0] == "attendance"}
     assert got == want and len(want) >= 3
+
+
+def test_lines_made_to_break_the_decoder(spark):
+    # Made-up lines: a very long name, many arguments, text after the object, a repeated name and a decimal number.
+    many = ", ".join(f'"k{i}": "v"' for i in range(20_000))
+    lines = ['{"a": {"' + "n" * 20_000 + '": "1"}}', '{"a": {' + many + "}}", '{"a": {"x": "1"}}] junk }',
+             '{"a": {"x": "1", "y": "3", "x": "2"}}', '{"a": {"rating": 8.0}}']
+    rows = decode_lines(spark.createDataFrame(list(enumerate(lines)), "i int, line string")).orderBy("i").collect()
+    assert [r.malformed for r in rows] == [False, False, True, False, False]
+    assert len(rows[1].args) == 20_000
+    assert rows[3].args == {"x": "2", "y": "3"} and rows[4].args == {"rating": "8.0"}
+
+
+def test_authorized_is_boolean(spark, small_dir):
+    assert dict(P.authorize_commands(spark, small_dir).dtypes)["authorized"] == "boolean"
