@@ -26,7 +26,13 @@ STRICT_JSON = {
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
 }
-JSON_SPACE = " \t\r\n"
+# The start of a line whose first member's value is an object.  Possessive
+# repeats keep no way back, so very long names cannot exhaust the stack.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_COMMAND_START = r'^[ \t\r\n]*+\{[ \t\r\n]*+' + _STRING + r'[ \t\r\n]*+:[ \t\r\n]*+\{'
+# The next number outside a string, with everything before it.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|' + _STRING + r')*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def decode_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``command``, ``args`` and ``malformed`` decoded from column ``line``.
@@ -35,8 +41,10 @@ def decode_lines(df: DataFrame, line: str = "line") -> DataFrame:
     names a hash of the line.  Both must come back, so a line that holds
     anything beside one object, or closes the array itself, is caught.  The
     first member's value is then read twice: as variants, which tell whether
-    every argument is a string or a number, and as text.  If an argument is
-    named twice, the last value counts.
+    every argument is a string or a number, and as text.  Parsing respells
+    some numbers (``1e1``, ``7.50``), so lines with number arguments are
+    parsed again with their numbers in quotes.  If an argument is named
+    twice, the last value counts.
 
     Each parse is its own named column, referenced by name afterwards, so
     the optimizer keeps one evaluation per row instead of inlining a copy
@@ -47,8 +55,7 @@ def decode_lines(df: DataFrame, line: str = "line") -> DataFrame:
                           "array<map<string,string>>", STRICT_JSON)
     sealed = (F.size("_parts") == 2) & F.map_contains_key(F.try_element_at("_parts", F.lit(2)), seal)
 
-    def plain(value: Column) -> Column:
-        kind = F.schema_of_variant(value)
+    def plain(kind: Column) -> Column:
         return kind.isin("STRING", "BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
 
     names, values = F.map_keys("_args"), F.map_values("_args")
@@ -56,18 +63,22 @@ def decode_lines(df: DataFrame, line: str = "line") -> DataFrame:
     last = F.map_from_arrays(distinct, F.transform(
         distinct, lambda n: F.try_element_at(F.reverse(values), F.array_position(F.reverse(names), n).cast("int"))))
     args = F.when(F.size(distinct) < F.size(names), last).otherwise(F.col("_args"))
-    trimmed = F.btrim(F.col(line), F.lit(JSON_SPACE))
+    quoted = F.regexp_replace(F.col(line), F.lit(_NEXT_NUMBER), F.lit('$1"$2"'))
+    has_number = F.exists("_kinds", lambda kind: kind != "STRING")
     out = (df.withColumn("_parts", wrapped)
            .withColumn("_top", F.when(F.coalesce(sealed, F.lit(False)), F.try_element_at("_parts", F.lit(1))))
            .withColumn("_cmd", F.try_element_at(F.map_keys("_top"), F.lit(1)))
            .withColumn("_body", F.try_element_at(F.map_values("_top"), F.lit(1)))
-           .withColumn("_kinds", F.from_json("_body", "map<string,variant>", STRICT_JSON))
-           .withColumn("_ok", F.coalesce(trimmed.startswith("{") & F.btrim("_body", F.lit(JSON_SPACE)).startswith("{")
-                                         & F.forall(F.map_values("_kinds"), plain), F.lit(False)))
-           .withColumn("_args", F.when(F.col("_ok"), F.from_json("_body", "map<string,string>", STRICT_JSON))))
+           .withColumn("_kinds", F.transform(F.map_values(F.from_json("_body", "map<string,variant>", STRICT_JSON)),
+                                             F.schema_of_variant))
+           .withColumn("_ok", F.coalesce(F.regexp_like(F.col(line), F.lit(_COMMAND_START))
+                                         & F.forall("_kinds", plain), F.lit(False)))
+           .withColumn("_exact", F.when(F.col("_ok") & has_number, F.from_json(quoted, "map<string,string>", STRICT_JSON)))
+           .withColumn("_text", F.coalesce(F.try_element_at(F.map_values("_exact"), F.lit(1)), "_body"))
+           .withColumn("_args", F.when(F.col("_ok"), F.from_json("_text", "map<string,string>", STRICT_JSON))))
     return (out.withColumns({"command": F.when(F.col("_ok"), F.col("_cmd")), "args": args,
                              "malformed": ~F.col("_ok")})
-            .drop("_parts", "_top", "_cmd", "_body", "_kinds", "_ok", "_args"))
+            .drop("_parts", "_top", "_cmd", "_body", "_kinds", "_ok", "_exact", "_text", "_args"))
 
 
 def arg(name: str) -> Column:

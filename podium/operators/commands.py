@@ -8,13 +8,14 @@ job's own grouping.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.catalog import REQUIRED_ROLE
 from podium.functions.commands import (arg, caller_login, command_kind, decode_lines,
                                        parsed_arg_columns, typed_arg_columns)
+from podium.session import shared_dir
+from podium.sources.sinks import write_table
 
 MALFORMED = "<malformed>"
 
@@ -102,45 +103,31 @@ def report_request_mix(log: DataFrame) -> DataFrame:
         F.count_if(F.col("limit_n") > 0).alias("limited"))
 
 
-def late_rows(log: DataFrame, lateness_seconds: int = 3600, buckets: int | None = None,
-              rows_per_bucket: int = 2_000_000) -> DataFrame:
+def late_rows(log: DataFrame, lateness_seconds: int = 3600) -> DataFrame:
     """Rows that some later-seq row precedes by more than the lateness bound.
 
     ``behind`` = this row's ingest_ts minus the smallest ingest_ts among rows
     with a larger seq, in whole seconds.  That suffix minimum is computed in
-    two levels so no task sees more than one slice of the log: rows are cut
-    into contiguous seq ranges of similar size (bounds from approximate
-    quantiles, assigned by binary search); inside a range a window gives the
-    minimum over later rows of the same range, and a small table of
-    per-range minima gives the minimum over all later ranges.  The number of
-    ranges grows with the log (``rows_per_bucket``) unless ``buckets`` fixes it.
+    two levels so no task sees more than one slice of the log: Spark's range
+    partitioning cuts (seq, ingest_ts) into consecutive slices, stored once
+    with their numbers; a window gives the minimum over later rows of the
+    same slice, and one row per slice gives that over all later slices.  The
+    raw lines are read only for the rows found late.
     """
-    if buckets is None:
-        buckets = max(1, min(100_000, -(-log.count() // rows_per_bucket)))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(log.approxQuantile("seq", probs, 1.0 / (4 * buckets)))) if probs else []
-    rows = log.select("seq", "ingest_ts", "line")
-    if bounds:
-        splits = [float("-inf"), *bounds, float("inf")]
-        rows = Bucketizer(splits=splits, inputCol="_seq_d", outputCol="_b").transform(
-            rows.withColumn("_seq_d", F.col("seq").cast("double"))).drop("_seq_d")
-    else:
-        rows = rows.withColumn("_b", F.lit(0.0))
-    # One shuffle serves both the dedupe and the per-range window.
-    rows = rows.repartition("_b").dropDuplicates(["_b", "seq"])
+    spark = log.sparkSession
+    ranged = log.select("seq", "ingest_ts").repartitionByRange("seq").withColumn("_slice", F.spark_partition_id())
+    times = write_table(ranged, shared_dir(spark, "log-times")).dropDuplicates(["_slice", "seq"])
     # Frames run backwards from the largest seq so each minimum is a running one (linear time).
-    w_in = Window.partitionBy("_b").orderBy(F.col("seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_later_in", F.min("ingest_ts").over(w_in))
-    per_range = rows.groupBy("_b").agg(F.min("ingest_ts").alias("_bmin"))
-    w_after = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    after = per_range.withColumn("_later_out", F.min("_bmin").over(w_after)).select("_b", "_later_out")
-    later = F.least(F.col("_later_in"), F.col("_later_out"))
+    inside = Window.partitionBy("_slice").orderBy(F.col("seq").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    beyond = Window.orderBy(F.col("_slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    after = (times.groupBy("_slice").agg(F.min("ingest_ts").alias("_least"))
+             .select("_slice", F.min("_least").over(beyond).alias("_later_out")))
+    later = F.least(F.min("ingest_ts").over(inside), F.col("_later_out"))
     behind_us = F.timestamp_diff("MICROSECOND", later, F.col("ingest_ts"))
-    # ``after`` has one row per seq range, a size fixed by the bucket count.
-    return (rows.join(F.broadcast(after), "_b")
-            .filter(behind_us > F.lit(lateness_seconds * 1_000_000))
-            .withColumn("behind", F.floor(behind_us / F.lit(1_000_000)).cast("long"))
-            .select("seq", "ingest_ts", "line", "behind"))
+    late = (times.join(after, "_slice").withColumn("_behind", behind_us)
+            .filter(F.col("_behind") > F.lit(lateness_seconds * 1_000_000))
+            .select("seq", F.floor(F.col("_behind") / F.lit(1_000_000)).cast("long").alias("behind")))
+    return one_per_seq(log.join(late, "seq")).select("seq", "ingest_ts", "line", "behind")
 
 
 def credentialed(typed_with_args: DataFrame) -> DataFrame:

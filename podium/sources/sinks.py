@@ -54,6 +54,8 @@ def committed_attempt(spark: SparkSession, root: str) -> str | None:
         name = reader.readLine()
     finally:
         stream.close()
+    if not name:
+        raise RuntimeError(f"empty commit marker {root}/{MARKER}: delete it to write the batch again")
     return f"{root}/{name}"
 
 
@@ -69,15 +71,19 @@ def commit_once(spark: SparkSession, root: str, write: Callable[[str], object])
     name = f"attempt={uuid.uuid4().hex}"
     write(f"{root}/{name}")
     jpath, fs = _fs(spark, f"{root}/{MARKER}")
-    try:
-        out = fs.create(jpath, False)
-    except Exception:
-        return committed_attempt(spark, root) or f"{root}/{name}"
+    # The marker appears whole or not at all: it is written beside its place, then renamed.
+    draft, _ = _fs(spark, f"{root}/_{name}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(name.encode("utf-8")))
     finally:
         out.close()
-    return f"{root}/{name}"
+    if not fs.exists(jpath):
+        fs.rename(draft, jpath)
+    done = committed_attempt(spark, root)
+    if done is None:
+        raise RuntimeError(f"could not commit {root}/{name}")
+    return done
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[str]:

@@ -18,24 +18,6 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when its files yield fewer splits than slots.
-
-    Decoding the command log is CPU work per row; a log stored as a few
-    large row groups would otherwise be decoded by a few tasks.  A large
-    log already arrives in many splits and is left as it is, so the extra
-    round-robin shuffle only ever moves small inputs.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the plain scan
-        return df
-    return df.repartition(slots) if splits < slots else df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load stored table ``name`` from ``data_dir`` under its fixed schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
@@ -99,5 +81,5 @@ class Tables:
 
     @cached_property
     def command_log(self) -> DataFrame:
-        """The raw command log, spread over all task slots for decoding."""
-        return spread_scan(self.read("command_log"))
+        """The raw command log, redelivered copies included."""
+        return self.read("command_log")

@@ -12,6 +12,10 @@ class _Obj(list):
     """A JSON object as its ordered (name, value) pairs."""
 
 
+class _Number(str):
+    """A JSON number as it is spelled."""
+
+
 def _no_constants(name):
     raise ValueError(name)
 
@@ -21,7 +25,8 @@ def decode(line):
     if line is None:
         return None, None, True
     try:
-        top = json.loads(line, object_pairs_hook=_Obj, parse_constant=_no_constants)
+        top = json.loads(line, object_pairs_hook=_Obj, parse_constant=_no_constants,
+                         parse_int=_Number, parse_float=_Number)
     except ValueError:
         return None, None, True
     if not isinstance(top, _Obj) or not top:
@@ -31,9 +36,9 @@ def decode(line):
         return None, None, True
     args = {}
     for k, v in body:
-        if isinstance(v, bool) or not isinstance(v, (str, int, float)):
+        if not isinstance(v, str):
             return None, None, True
-        args[k] = v if isinstance(v, str) else json.dumps(v)
+        args[k] = str(v)
     return command, args, False
 
 

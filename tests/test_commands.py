@@ -37,6 +37,10 @@ ODD_LINES = [
     '{"attendance": {"login": null}}',
     '{"attendance": {"tags": ["a"]}}',
     '{"attendance": "t1"}',
+    '{"attendance": "{\\"talk\\": \\"t1\\"}"}',
+    '{"evaluation": {"login": "a: 5, b", "talk": "-1.50", "rating": 1e1, "x": -7.50, "y": 8.0, "z\\"3": 1E-2 }, "n": 3}',
+    '{"evaluation": {5: "a"}}',
+    '{"evaluation": {"rating": 05}}',
     '{"attendance": {"login": "ann"}} trailing',
     '{"attendance": {"login": "ann"}}, {"x": {}}',
     "{'attendance': {'login': 'ann'}}",
@@ -149,10 +153,17 @@ def test_late_quarantine_matches_sql(spark, scale, tmp_path):
 
 def test_late_rows_same_for_any_slicing(spark):
     log = _log(spark, "sf0.01")
-    one = rows_of(C.late_rows(log, buckets=1))
-    assert one
-    for n in (3, 17):
-        assert_same_rows(rows_of(C.late_rows(log, buckets=n)), one)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        found = []
+        for n in (1, 3, 17):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            found.append(rows_of(C.late_rows(log)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0]
+    for other in found[1:]:
+        assert_same_rows(other, found[0])
 
 
 def test_authorization(spark, mid_dir):
