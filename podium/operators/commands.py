@@ -25,15 +25,18 @@ def one_per_seq(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
-def may_name(command: str):
-    """Cheap exact prefilter: can this raw line decode to ``command``?
+def may_name(*commands: str):
+    """Cheap exact prefilter: can this raw line decode to one of ``commands``?
 
     A line's command is its first key; unless the key is written with
     ``\\u`` escapes, the name appears literally in the line.  Lines failing
     this test are skipped before any JSON parsing.
     """
     line = F.col("line")
-    return line.contains(f'"{command}"') | line.contains("\\u")
+    found = line.contains("\\u")
+    for command in commands:
+        found = found | line.contains(f'"{command}"')
+    return found
 
 
 def decode(log: DataFrame) -> DataFrame:

@@ -27,13 +27,14 @@ replays the whole lineage.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.commands import arg
-from podium.operators.commands import decode, one_per_seq, with_types_all
+from podium.operators.commands import decode, may_name, one_per_seq, with_types_all
 from podium.session import shared_dir
 
 # "Existed before every log line": stored rows get the smallest seq.
@@ -64,16 +65,21 @@ class Replay:
     """The state after applying ``log`` on top of the stored tables.
 
     ``log`` is the raw command log (seq, ingest_ts, line); ``upto_seq``
-    keeps only lines at or before that seq.  Every property is a lazily
+    keeps only lines at or before that seq.  ``commands`` names the commands
+    that the wanted tables depend on: other lines are left out before they
+    are shuffled or parsed.  Every property is a lazily
     built DataFrame; entity tables are staged when first built.
     """
 
     def __init__(self, log: DataFrame, users: DataFrame, events: DataFrame, talks: DataFrame,
                  grades: DataFrame, registrations: DataFrame, attendance: DataFrame,
                  requests: DataFrame, friendships: DataFrame, secret: str,
-                 upto_seq: int | None = None, work_dir: str | None = None):
+                 upto_seq: int | None = None, work_dir: str | None = None,
+                 commands: Sequence[str] | None = None):
         self.work_dir = work_dir or shared_dir(log.sparkSession, "replay")
         self.raw_log = log if upto_seq is None else log.filter(F.col("seq") <= upto_seq)
+        if commands is not None:
+            self.raw_log = self.raw_log.filter(may_name(*commands))
         self.prior_users = users
         self.prior_events = events
         self.prior_talks = talks.distinct()
@@ -274,6 +280,21 @@ class Replay:
                 .unionByName(p.select(F.col("talk").alias("talk_id"), "seq", F.lit("accepted").alias("status")))
                 .unionByName(r.select(F.col("talk").alias("talk_id"), "seq", F.lit("rejected").alias("status"))))
 
+    def talk_status_history(self) -> DataFrame:
+        """Every talk's status over time: talk_id, status, from_seq, to_seq (null for the last period).
+
+        A stored talk's first period starts at its own created_seq, before
+        every log line.  Setting the status a talk already has starts no period.
+        """
+        stored = self.prior_talks.select("talk_id", F.lit(BEFORE_LOG).alias("_at"), "status",
+                                         F.col("created_seq").alias("from_seq")).dropDuplicates(["talk_id"])
+        changes = self.status_changes.select("talk_id", F.col("seq").alias("_at"), "status",
+                                             F.col("seq").alias("from_seq"))
+        in_order = Window.partitionBy("talk_id").orderBy("_at")
+        starts = (F.row_number().over(in_order) == 1) | ~F.lag("status").over(in_order).eqNullSafe(F.col("status"))
+        periods = stored.unionByName(changes).withColumn("_starts", starts).filter("_starts")
+        return periods.select("talk_id", "status", "from_seq", F.lead("from_seq").over(in_order).alias("to_seq"))
+
     def talk_status(self) -> DataFrame:
         """Current status and the seq that last set it, for every talk (stored or created)."""
         last = self.status_changes.groupBy("talk_id").agg(

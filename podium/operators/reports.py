@@ -9,7 +9,7 @@ before the shuffle.  Ties are broken by talk id so results are repeatable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.common import (accepted, counted_grades, distinct_pairs, in_range, one_per_talk,
@@ -153,13 +153,30 @@ def abandoned_talks(talks: DataFrame, registrations: DataFrame, attendance: Data
     return top_k(talk_columns(df, "number"), k, [F.col("number").desc(), F.col("talk").asc()])
 
 
-def recently_added_talks(talks: DataFrame, k: int = 20) -> DataFrame:
-    """Accepted and proposed talks, newest ``register_ts`` first."""
+def recently_added_talks(talks: DataFrame, k: int = 20, keep_order: bool = False) -> DataFrame:
+    """Accepted and proposed talks, newest ``register_ts`` first.
+
+    ``keep_order`` also returns the columns that order them.
+    """
     df = one_per_talk(talks.filter(F.col("status").isin("accepted", "proposed")))
     out = df.select(F.col("talk_id").alias("talk"), F.col("speaker").alias("speakerlogin"),
                     F.col("start_ts").alias("start_timestamp"), "title", "room", "register_ts", "created_seq")
-    return top_k(out, k, [F.col("register_ts").desc(), F.col("created_seq").desc(), F.col("talk").asc()]
-                 ).drop("register_ts", "created_seq")
+    out = top_k(out, k, [F.col("register_ts").desc(), F.col("created_seq").desc(), F.col("talk").asc()])
+    return out if keep_order else out.drop("register_ts", "created_seq")
+
+
+def rejected_talks_for_organizers(talks: DataFrame) -> DataFrame:
+    """All rejected talks, which every organizer may see."""
+    return with_status(talks, "rejected").select(
+        F.col("talk_id").alias("talk"), F.col("speaker").alias("speakerlogin"),
+        F.col("start_ts").alias("start_timestamp"), "title")
+
+
+def own_rejected_talks(talks: DataFrame, users: DataFrame) -> DataFrame:
+    """The rejected talks of each user account, which only their speaker may see."""
+    rej = rejected_talks_for_organizers(talks)
+    usrs = users.filter(F.col("role") == "usr").select("login")
+    return usrs.join(rej, usrs["login"] == rej["speakerlogin"]).select("login", *rej.columns)
 
 
 def rejected_talks(talks: DataFrame, users: DataFrame, login: str | None = None) -> DataFrame:
@@ -168,15 +185,9 @@ def rejected_talks(talks: DataFrame, users: DataFrame, login: str | None = None)
     The organizer rows are, by definition, every organizer paired with every
     rejected talk; the user rows are an equi-join on the speaker.
     """
-    rej = with_status(talks, "rejected").select(
-        F.col("talk_id").alias("talk"), F.col("speaker").alias("speakerlogin"),
-        F.col("start_ts").alias("start_timestamp"), "title")
     accounts = users if login is None else users.filter(F.col("login") == login)
     orgs = accounts.filter(F.col("role") == "org").select("login")
-    usrs = accounts.filter(F.col("role") == "usr").select("login")
-    org_rows = orgs.crossJoin(rej)
-    usr_rows = usrs.join(rej, usrs["login"] == rej["speakerlogin"]).select("login", *rej.columns)
-    return org_rows.unionByName(usr_rows)
+    return orgs.crossJoin(rejected_talks_for_organizers(talks)).unionByName(own_rejected_talks(talks, accounts))
 
 
 def proposals(talks: DataFrame) -> DataFrame:
@@ -253,3 +264,31 @@ def plan_as_json(plan: DataFrame) -> DataFrame:
                        {"ignoreNullFields": "false"})
     return grouped.select("login", answer.alias("answer"))
 
+
+# Members an answer's objects may have, in order.
+ANSWER_MEMBERS = ["talk", "speakerlogin", "start_timestamp", "title", "room", "number"]
+
+
+def as_answers(report: str, rows: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
+    """A report's rows as JSON answers: report, login, event, day, answer.
+
+    There is one answer for each value of ``keys`` (one in all when there are
+    none), with its rows sorted by ``order``.  Members are JSON strings, but
+    for counts, and a missing value is JSON null.
+    """
+    def member(name: str) -> Column:
+        if name == "start_timestamp":
+            return F.date_format(name, "yyyy-MM-dd HH:mm:ss").alias(name)
+        return F.col(name) if name == "number" else F.col(name).cast("string").alias(name)
+
+    names = (["login", "event", "friendlogin"] if report == "friends_events"
+             else [m for m in ANSWER_MEMBERS if m in rows.columns])
+    sort_key = F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(f"_{i}") for i, c in enumerate(order)])
+    row = F.struct(sort_key.alias("k"), F.struct(*map(member, names)).alias("r"))
+    grouped = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(row)).alias("rows")).filter(F.size("rows") > 0)
+    answer = F.to_json(F.struct(F.lit("OK").alias("status"), F.transform("rows", lambda x: x["r"]).alias("data")),
+                       {"ignoreNullFields": "false"})
+    blank = {"login": "string", "event": "string", "day": "date"}
+    return grouped.select(F.lit(report).alias("report"),
+                          *[F.col(c) if c in keys else F.lit(None).cast(kind).alias(c) for c, kind in blank.items()],
+                          answer.alias("answer"))

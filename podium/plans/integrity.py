@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from podium import schemas
 from podium.operators import integrity as ic
+from podium.operators.cleaning import REASON, clean
+from podium.session import shared_dir
+from podium.sources.sinks import write_table
 from podium.sources.tables import Tables, table_path
 
 
@@ -159,3 +162,27 @@ def table_scan_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
         counted = Tables(spark, data_dir).read(name).agg(F.count(F.lit(1)).alias("rows"))
         parts.append(counted.select(F.lit(name).alias("table_name"), "rows", F.lit(matches).alias("matches")))
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def clean_stored_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the stored tables without the rows that break a constraint; list those set aside.
+
+    ``clean/`` below ``out_dir`` gets the eight tables, ready to load, and
+    ``set_aside/`` the other rows, unchanged, each with the first rule it
+    breaks.  Returns one row per row set aside: table_name, key_value (the
+    key of an account, event or talk), seq and reason.
+    """
+    root = out_dir or shared_dir(spark, "cleaned")
+
+    def write(table: str, judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+        stored = write_table(judged, f"{root}/judged/{table}")
+        kept = write_table(stored.filter(F.col(REASON).isNull()).drop(REASON), table_path(f"{root}/clean", table))
+        return kept, write_table(stored.filter(F.col(REASON).isNotNull()), table_path(f"{root}/set_aside", table))
+
+    listed = []
+    for table, rows in clean(Tables(spark, data_dir).read, write).items():
+        key = F.col(ic.PRIMARY_KEYS[table]) if table in ic.PRIMARY_KEYS else F.lit(None).cast("string")
+        seq = "created_seq" if "created_seq" in rows.columns else "seq"
+        listed.append(rows.select(F.lit(table).alias("table_name"), key.alias("key_value"),
+                                  F.col(seq).alias("seq"), REASON))
+    return ic.union_all(listed)

@@ -1,6 +1,6 @@
 """Log replay jobs: rebuild the state tables from stored state plus the command log.
 
-``replay_*`` jobs return one rebuilt table each.  ``ingest_command_log``
+``replay_*`` jobs write and return one rebuilt table each.  ``ingest_command_log``
 writes all eight as a new snapshot; ``replay_to_seq`` gives the state a
 command at a given seq saw; ``apply_batch`` merges one log batch into a
 snapshot idempotently (a retried batch finds its snapshot committed and
@@ -10,17 +10,19 @@ changes nothing).
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import schemas
+from podium.functions.catalog import WRITE_COMMANDS
 from podium.operators.answers import answers
 from podium.operators.outcomes import outcomes
 from podium.operators.replay import Replay
 from podium.session import shared_dir
-from podium.sources.sinks import commit_once
-from podium.sources.tables import Tables, read_table
+from podium.sources.sinks import commit_once, write_table
+from podium.sources.tables import Tables, read_table, table_path
 
 # The organizer secret of the demo deployment the stored tables come from.
 DEFAULT_SECRET = "orgkey-7Qp2-demo"
@@ -37,18 +39,33 @@ SNAPSHOT_TABLES = {
     "replay_friendships": "user_likes_user",
 }
 
+# The commands that each table depends on, through the entities that they must find.
+_ACCOUNT_COMMANDS = ("organizer", "user")
+_EVENT_COMMANDS = (*_ACCOUNT_COMMANDS, "event")
+_TALK_COMMANDS = (*_EVENT_COMMANDS, "talk", "proposal", "reject")
+DEPENDS_ON = {
+    "replay_users": _ACCOUNT_COMMANDS,
+    "replay_events": _EVENT_COMMANDS,
+    "replay_talks": _TALK_COMMANDS,
+    "replay_evaluations": (*_TALK_COMMANDS, "evaluation"),
+    "replay_registrations": (*_EVENT_COMMANDS, "register_user_for_event"),
+    "replay_attendance": (*_TALK_COMMANDS, "attendance"),
+    "replay_pending_requests": (*_ACCOUNT_COMMANDS, "friends"),
+    "replay_friendships": (*_ACCOUNT_COMMANDS, "friends"),
+}
+
 
 def replay_from(spark: SparkSession, state_dir: str, log: DataFrame, secret: str = DEFAULT_SECRET,
-                upto_seq: int | None = None) -> Replay:
+                upto_seq: int | None = None, commands: Sequence[str] | None = None) -> Replay:
     """A replay of ``log`` over the stored tables of ``state_dir``."""
     t = Tables(spark, state_dir)
     return Replay(log, t.users, t.events, t.talks_raw, t.grades, t.registrations, t.attendance,
-                  t.requests, t.friendships, secret, upto_seq)
+                  t.requests, t.friendships, secret, upto_seq, commands=commands)
 
 
 def _replay(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,
-            upto_seq: int | None = None) -> Replay:
-    return replay_from(spark, data_dir, Tables(spark, data_dir).command_log, secret, upto_seq)
+            upto_seq: int | None = None, commands: Sequence[str] | None = None) -> Replay:
+    return replay_from(spark, data_dir, Tables(spark, data_dir).command_log, secret, upto_seq, commands)
 
 
 def _typed(df: DataFrame, table: str) -> DataFrame:
@@ -56,40 +73,69 @@ def _typed(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def replay_users(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
-    return _typed(_replay(spark, data_dir, secret).replay_users(), "conf_users")
+def _replay_table(spark: SparkSession, data_dir: str, name: str, secret: str, out_dir: str | None) -> DataFrame:
+    """Rebuild one table, write it below ``out_dir`` and return it as read back."""
+    table = SNAPSHOT_TABLES[name]
+    rebuilt = getattr(_replay(spark, data_dir, secret, commands=DEPENDS_ON[name]), name)()
+    return write_table(_typed(rebuilt, table), table_path(out_dir or shared_dir(spark, "replayed"), table))
+
+
+def replay_users(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,
+                 out_dir: str | None = None) -> DataFrame:
+    """The accounts table: stored accounts plus the first valid claim on each new login."""
+    return _replay_table(spark, data_dir, "replay_users", secret, out_dir)
 
 
-def replay_events(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
-    return _typed(_replay(spark, data_dir, secret).replay_events(), "conf_event")
+def replay_events(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,
+                  out_dir: str | None = None) -> DataFrame:
+    """The events table: stored events plus the first valid command for each new name."""
+    return _replay_table(spark, data_dir, "replay_events", secret, out_dir)
 
 
-def replay_talks(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
-    return _typed(_replay(spark, data_dir, secret).replay_talks(), "conf_talk")
+def replay_talks(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,
+                 out_dir: str | None = None) -> DataFrame:
+    """The talks table: stored and created talks under their latest status."""
+    return _replay_table(spark, data_dir, "replay_talks", secret, out_dir)
 
 
-def replay_registrations(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
-    return _typed(_replay(spark, data_dir, secret).replay_registrations(), "user_registered_for_event")
+def replay_registrations(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,
+                         out_dir: str | None = None) -> DataFrame:
+    """Stored registrations with those of the log appended."""
+    return _replay_table(spark, data_dir, "replay_registrations", secret, out_dir)
 
 
-def replay_attendance(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
-    return _typed(_replay(spark, data_dir, secret).replay_attendance(), "user_attends_talk")
+def replay_attendance(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,
+                      out_dir: str | None = None) -> DataFrame:
+    """Stored attendance with that of the log appended."""
+    return _replay_table(spark, data_dir, "replay_attendance", secret, out_dir)
 
 
-def replay_evaluations(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
-    return _typed(_replay(spark, data_dir, secret).replay_evaluations(), "user_evals_talk")
+def replay_evaluations(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,
+                       out_dir: str | None = None) -> DataFrame:
+    """Stored grades with those of the log appended."""
+    return _replay_table(spark, data_dir, "replay_evaluations", secret, out_dir)
 
 
-def replay_friendships(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
-    return _typed(_replay(spark, data_dir, secret).replay_friendships(), "user_likes_user")
+def replay_friendships(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,
+                       out_dir: str | None = None) -> DataFrame:
+    """Stored friendships with those completed by the log appended."""
+    return _replay_table(spark, data_dir, "replay_friendships", secret, out_dir)
 
 
-def replay_pending_requests(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
-    return _typed(_replay(spark, data_dir, secret).replay_pending_requests(), "user_proposes_friends")
+def replay_pending_requests(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,
+                            out_dir: str | None = None) -> DataFrame:
+    """The friend requests still waiting after the log."""
+    return _replay_table(spark, data_dir, "replay_pending_requests", secret, out_dir)
+
+
+def talk_status_history(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
+    """The periods in which each talk had one status, for reports as of an earlier seq."""
+    return _replay(spark, data_dir, secret, commands=DEPENDS_ON["replay_talks"]).talk_status_history()
 
 
 def reproposal_accepted_talks(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
-    return _replay(spark, data_dir, secret).reproposals()
+    """Talks accepted because someone proposed them again."""
+    return _replay(spark, data_dir, secret, commands=DEPENDS_ON["replay_talks"]).reproposals()
 
 
 def snapshot_frames(rp: Replay) -> dict[str, DataFrame]:
@@ -115,7 +161,7 @@ def ingest_command_log(spark: SparkSession, data_dir: str, out_dir: str | None =
                        secret: str = DEFAULT_SECRET) -> DataFrame:
     """Replay the whole log over the stored tables and write the eight updated tables."""
     out = out_dir or shared_dir(spark, "snapshot")
-    return write_snapshot(_replay(spark, data_dir, secret), out)
+    return write_snapshot(_replay(spark, data_dir, secret, commands=WRITE_COMMANDS), out)
 
 
 def replay_to_seq(spark: SparkSession, data_dir: str, upto_seq: int | None = None,
@@ -166,7 +212,6 @@ def command_outcomes(spark: SparkSession, data_dir: str, secret: str = DEFAULT_S
     return outcomes(_replay(spark, data_dir, secret))
 
 
-
 def answer_report_requests(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:
     """Rows each per-user report request in the log gets from the state at its seq."""
     return answers(_replay(spark, data_dir, secret))

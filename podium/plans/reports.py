@@ -10,6 +10,8 @@ the two.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,6 +181,23 @@ def friends_of(spark: SparkSession, data_dir: str) -> DataFrame:
 FRIENDS_OF_SQL = f"SELECT login, friend FROM {_FRIENDS}"
 
 
+def suggested_friends(spark: SparkSession, data_dir: str, k: int = FRIENDS_LIMIT) -> DataFrame:
+    """People each user may know, by the number of friends they share."""
+    return fr.suggested_friends(Tables(spark, data_dir).friendships, k)
+
+
+SUGGESTED_FRIENDS_SQL = f"""
+WITH f AS (SELECT * FROM {_FRIENDS} WHERE login <> friend)
+SELECT login, suggestion, common FROM (
+  SELECT a.login, b.friend AS suggestion, count(*) AS common,
+         row_number() OVER (PARTITION BY a.login ORDER BY count(*) DESC, b.friend) AS rn
+  FROM f a JOIN f b ON b.login = a.friend
+  WHERE b.friend <> a.login AND NOT EXISTS (SELECT 1 FROM f c WHERE c.login = a.login AND c.friend = b.friend)
+  GROUP BY a.login, b.friend)
+WHERE rn <= {FRIENDS_LIMIT}
+"""
+
+
 def friends_talks(spark: SparkSession, data_dir: str, start: str = RANGE_START, end: str = RANGE_END,
                   k: int = FRIENDS_LIMIT, login: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
@@ -288,3 +307,45 @@ def report_json_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     answers.select(F.to_json(F.struct("login", "answer")).alias("value")).write.mode("errorifexists").text(out)
     back = spark.read.text(out).select(F.from_json("value", "login string, answer string").alias("r"))
     return back.select("r.login", "r.answer")
+
+
+def export_report_answers(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          start: str = RANGE_START, end: str = RANGE_END, k: int = RANKING_LIMIT,
+                          friends_k: int = FRIENDS_LIMIT) -> DataFrame:
+    """Every report but the user plan as the one-line JSON answers the application serves.
+
+    One text line per answer is written below ``out_dir`` (default: a fresh
+    folder in the shared checkpoint folder).  The rows returned are read
+    back from it: report, the login, event and day the answer is for (null
+    where the report has none), and the answer.
+    """
+    t = Tables(spark, data_dir)
+    by_time = ["start_timestamp", "talk"]
+    answers = [
+        rep.as_answers("day_plan", rep.day_plan(t.talks), ["day"], [F.col("room").isNull(), "room", *by_time]),
+        rep.as_answers("attended_talks", rep.attended_talks(t.talks, t.attendance), ["login"], by_time),
+        rep.as_answers("friends_talks", rep.friends_talks(t.talks, t.friendships, start, end, friends_k),
+                       ["login"], by_time),
+        rep.as_answers("friends_events", rep.friends_events(t.registrations, t.friendships),
+                       ["login", "event"], ["friendlogin"]),
+        rep.as_answers("best_talks_all", rep.best_talks_all(t.talks, t.grades, start, end, k), [],
+                       [-F.col("avg_grade"), "talk"]),
+        rep.as_answers("best_talks_attendees",
+                       rep.best_talks_attendees(t.talks, t.grades, t.attendance, t.users, start, end, k), [],
+                       [-F.col("avg_grade"), "talk"]),
+        rep.as_answers("most_popular_talks", rep.most_popular_talks(t.talks, t.attendance, start, end, k), [],
+                       [-F.col("attendees"), "talk"]),
+        rep.as_answers("abandoned_talks", rep.abandoned_talks(t.talks, t.registrations, t.attendance, k), [],
+                       [-F.col("number"), "talk"]),
+        rep.as_answers("recently_added_talks", rep.recently_added_talks(t.talks, k, keep_order=True), [],
+                       [-F.unix_micros(F.col("register_ts").cast("timestamp")), -F.col("created_seq"), "talk"]),
+        rep.as_answers("proposals", rep.proposals(t.talks), [], ["talk"]),
+        rep.as_answers("rejected_talks", rep.rejected_talks_for_organizers(t.talks), [], ["talk"]),
+        rep.as_answers("rejected_talks", rep.own_rejected_talks(t.talks, t.users), ["login"], ["talk"]),
+    ]
+    out = out_dir or shared_dir(spark, "report-answers")
+    lines = reduce(DataFrame.unionByName, answers).select(
+        F.to_json(F.struct("report", "login", "event", "day", "answer")).alias("value"))
+    lines.write.mode("errorifexists").text(out)
+    schema = "report string, login string, event string, day date, answer string"
+    return spark.read.text(out).select(F.from_json("value", schema).alias("r")).select("r.*")

@@ -11,14 +11,16 @@ with the same ``work_dir`` resumes it.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium import schemas
+from podium.functions.catalog import WRITE_COMMANDS
 from podium.operators import commands as cmd
 from podium.operators.replay import Replay
-from podium.plans.replay import replay_from, write_snapshot
+from podium.plans.replay import DEPENDS_ON, replay_from, write_snapshot
 from podium.sources.tables import Tables, read_table
 from podium.sources.sinks import commit_once, committed_attempt, committed_batches
 from podium.streaming.log_stream import BATCH_COL, landed, read_batches, run_log_stream, write_batch_output
@@ -111,12 +113,14 @@ def stream_event_registrations(spark: SparkSession, source_dir: str, state_dir:
         "event_id", "registrations", F.coalesce("registrants", F.lit(0)).alias("registrants"))
 
 
-def _replay_so_far(spark: SparkSession, state_dir: str, work_dir: str, batch_id: int, secret: str) -> Replay:
+def _replay_so_far(spark: SparkSession, state_dir: str, work_dir: str, batch_id: int, secret: str,
+                   commands: Sequence[str]) -> Replay:
     t = Tables(spark, state_dir)
     log = landed(spark, _out(work_dir, "landed")).filter(F.col(BATCH_COL) <= batch_id).select(
         "seq", "ingest_ts", "line")
     return Replay(log, t.users, t.events, t.talks_raw, t.grades, t.registrations, t.attendance,
-                  t.requests, t.friendships, secret, work_dir=_out(work_dir, f"replay/batch={batch_id}"))
+                  t.requests, t.friendships, secret, work_dir=_out(work_dir, f"replay/batch={batch_id}"),
+                  commands=commands)
 
 
 def stream_talk_status(spark: SparkSession, source_dir: str, state_dir: str, work_dir: str, secret: str,
@@ -131,8 +135,8 @@ def stream_talk_status(spark: SparkSession, source_dir: str, state_dir: str, wor
     root = _out(work_dir, "status")
 
     def derive(new: DataFrame, batch_id: int) -> None:
-        write_batch_output(_replay_so_far(spark, state_dir, work_dir, batch_id, secret).talk_status(),
-                           root, batch_id)
+        so_far = _replay_so_far(spark, state_dir, work_dir, batch_id, secret, DEPENDS_ON["replay_talks"])
+        write_batch_output(so_far.talk_status(), root, batch_id)
 
     run_log_stream(spark, source_dir, work_dir, derive, files_per_batch)
     st = read_batches(spark, root, "talk_id string, status string, last_seq bigint")
@@ -142,24 +146,34 @@ def stream_talk_status(spark: SparkSession, source_dir: str, state_dir: str, wor
 
 def stream_friendships(spark: SparkSession, source_dir: str, state_dir: str, work_dir: str, secret: str,
                        files_per_batch: int | None = 1) -> DataFrame:
-    """Emit each friendship once, in the batch where its handshake completes.
+    """Friendships completed by the log, each emitted in the batch where its handshake completes.
 
-    Emitted pairs are the stream's state (kept without expiry); a batch
-    emits the friendships of the log so far whose pair was not emitted yet.
+    The emitted pairs are the stream's state, kept without expiry.  A late
+    line can move a handshake, or undo it by changing who held a login; the
+    batch then emits the pair again, with nulls if it is undone.  The latest
+    emission of a pair counts.
     """
     root = _out(work_dir, "friendships")
-    schema = "user1 string, user2 string, created_seq bigint"
+    schema = "a string, b string, user1 string, user2 string, created_seq bigint"
+    friendship = F.struct("user1", "user2", "created_seq")
+
+    def current(before: int | None = None) -> DataFrame:
+        emitted = read_batches(spark, root, schema)
+        if before is not None:
+            emitted = emitted.filter(F.col(BATCH_COL) < before)
+        return emitted.groupBy("a", "b").agg(F.max_by(friendship, BATCH_COL).alias("was"))
 
     def derive(new: DataFrame, batch_id: int) -> None:
-        made = _replay_so_far(spark, state_dir, work_dir, batch_id, secret).new_friendships
-        seen = (read_batches(spark, root, schema).filter(F.col(BATCH_COL) < batch_id)
-                .select(F.least("user1", "user2").alias("_a"), F.greatest("user1", "user2").alias("_b")))
-        fresh = made.join(seen, (F.least("user1", "user2") == seen["_a"])
-                          & (F.greatest("user1", "user2") == seen["_b"]), "left_anti")
-        write_batch_output(fresh, root, batch_id)
+        made = _replay_so_far(spark, state_dir, work_dir, batch_id, secret, DEPENDS_ON["replay_friendships"]).new_friendships
+        made = made.select(F.least("user1", "user2").alias("a"), F.greatest("user1", "user2").alias("b"),
+                           friendship.alias("now"))
+        changed = made.join(current(batch_id), ["a", "b"], "full").filter(
+            ~F.col("now.created_seq").eqNullSafe(F.col("was.created_seq"))
+            | ~F.col("now.user1").eqNullSafe(F.col("was.user1")))
+        write_batch_output(changed.select("a", "b", "now.user1", "now.user2", "now.created_seq"), root, batch_id)
 
     run_log_stream(spark, source_dir, work_dir, derive, files_per_batch)
-    return read_batches(spark, root, schema).drop(BATCH_COL)
+    return current().select("was.*").filter(F.col("created_seq").isNotNull())
 
 
 def stream_ingest_commands(spark: SparkSession, source_dir: str, state_dir: str, work_dir: str, secret: str,
@@ -183,7 +197,7 @@ def stream_ingest_commands(spark: SparkSession, source_dir: str, state_dir: str,
         if in_order and prev is not None:
             rp = replay_from(spark, prev, new, secret)
         else:
-            rp = _replay_so_far(spark, state_dir, work_dir, batch_id, secret)
+            rp = _replay_so_far(spark, state_dir, work_dir, batch_id, secret, WRITE_COMMANDS)
         commit_once(spark, os.path.join(snaps, f"{BATCH_COL}={batch_id}"), lambda path: write_snapshot(rp, path))
 
     run_log_stream(spark, source_dir, work_dir, derive, files_per_batch)

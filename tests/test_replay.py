@@ -47,3 +47,19 @@ def test_outcomes_match_model(spark, case):
     assert got.keys() == outcomes.keys()
     wrong = [(s, got[s], outcomes[s]) for s in outcomes if got[s] != outcomes[s]]
     assert not wrong, wrong[:10]
+
+
+def test_status_history_gives_the_status_at_any_seq(spark, case):
+    d, _, _ = case
+    periods = {}
+    for r in RP.talk_status_history(spark, d).collect():
+        periods.setdefault(r.talk_id, []).append(r)
+    log = [tuple(r) for r in Tables(spark, d).command_log.collect()]
+    seqs = sorted({row[0] for row in log})
+    for cut in (seqs[len(seqs) // 4], seqs[len(seqs) // 2], seqs[-1]):
+        tables, _ = replay_model.replay([row for row in log if row[0] <= cut], _prior(spark, d), RP.DEFAULT_SECRET)
+        statuses = {row[0]: row[7] for row in tables["conf_talk"]}
+        found = {t: p.status for t, ps in periods.items() for p in ps
+                 if p.from_seq <= cut and (p.to_seq is None or cut < p.to_seq)}
+        assert found == statuses
+    assert all(sum(p.to_seq is None for p in ps) == 1 for ps in periods.values())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -25,6 +27,7 @@ CASES = [
     (R.registered_for_event, R.REGISTERED_FOR_EVENT_SQL),
     (R.absentee_count, R.ABSENTEE_COUNT_SQL),
     (R.talk_absentee_rate, R.TALK_ABSENTEE_RATE_SQL),
+    (R.suggested_friends, R.SUGGESTED_FRIENDS_SQL),
     (R.self_friendships, R.SELF_FRIENDSHIPS_SQL),
     (R.friend_request_backlog, R.FRIEND_REQUEST_BACKLOG_SQL),
 ]
@@ -55,3 +58,38 @@ def test_unlimited_ranking_keeps_every_candidate(spark, mid_dir):
     assert full[:len(limited)] == limited
     avgs = [r.avg_grade for r in full]
     assert avgs == sorted(avgs, reverse=True)
+
+
+def _text(value):
+    if value is None:
+        return None
+    return value.strftime("%Y-%m-%d %H:%M:%S") if hasattr(value, "strftime") else str(value)
+
+
+def test_json_answers_hold_the_reports(spark, mid_dir, tmp_path):
+    got = R.export_report_answers(spark, mid_dir, str(tmp_path / "answers")).collect()
+    answers = {(r.report, r.login, r.event, r.day): json.loads(r.answer) for r in got}
+    assert len(answers) == len(got)
+    assert all(a["status"] == "OK" and a["data"] for a in answers.values())
+
+    ranked = {"best_talks_all": {}, "best_talks_attendees": {}, "most_popular_talks": {}, "recently_added_talks": {},
+              "abandoned_talks": {"k": R.RANKING_LIMIT}}
+    for name, limits in ranked.items():
+        rows = getattr(R, name)(spark, mid_dir, **limits).collect()
+        data = answers[name, None, None, None]["data"]
+        assert [d["talk"] for d in data] == [r.talk for r in rows]
+        assert [d["start_timestamp"] for d in data] == [_text(r.start_timestamp) for r in rows]
+        assert [d["room"] for d in data] == [_text(r.room) for r in rows]
+        if name == "abandoned_talks":
+            assert [d["number"] for d in data] == [r.number for r in rows]
+
+    days = defaultdict(list)
+    for r in R.day_plan(spark, mid_dir).collect():
+        days[r.day].append(r.talk)
+    assert days == {k[3]: [d["talk"] for d in a["data"]] for k, a in answers.items() if k[0] == "day_plan"}
+
+    events = Counter(tuple(r) for r in R.friends_events(spark, mid_dir).collect())
+    assert events == Counter((k[1], k[2], d["friendlogin"]) for k, a in answers.items() if k[0] == "friends_events"
+                             for d in a["data"])
+    rejected = {r.talk for r in R.rejected_talks(spark, mid_dir).collect()}
+    assert rejected == {d["talk"] for d in answers["rejected_talks", None, None, None]["data"]}
