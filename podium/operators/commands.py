@@ -193,7 +193,7 @@ def heavy_hitter_talks(log: DataFrame, share: float = 0.01) -> DataFrame:
             .select("talk", "lines_est"))
 
 
-def daily_active_users(log: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_active_users(log: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct callers per arrival day (redelivered copies change nothing)."""
     d = decode(log).filter(~F.col("malformed")).select(F.to_date("ingest_ts").alias("day"),
                                                        caller_login().alias("login"))

@@ -164,13 +164,19 @@ def ingest_command_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_snapshot(_replay(spark, data_dir, secret, commands=WRITE_COMMANDS), out)
 
 
+def _middle_seq(log: DataFrame) -> int:
+    """The seq halfway between the first and the last of the log."""
+    first, last = log.agg(F.min("seq"), F.max("seq")).first()
+    return (first + last) // 2
+
+
 def replay_to_seq(spark: SparkSession, data_dir: str, upto_seq: int | None = None,
                   out_dir: str | None = None, secret: str = DEFAULT_SECRET) -> DataFrame:
-    """The eight state tables as they stood just after ``upto_seq`` (default: the median seq)."""
+    """The eight state tables as they stood just after ``upto_seq`` (default: halfway through the log's seqs)."""
     log = Tables(spark, data_dir).command_log
     if upto_seq is None:
-        upto_seq = int(log.approxQuantile("seq", [0.5], 0.001)[0])
-    rp = replay_from(spark, data_dir, log, secret, upto_seq)
+        upto_seq = _middle_seq(log)
+    rp = replay_from(spark, data_dir, log, secret, upto_seq, WRITE_COMMANDS)
     return write_snapshot(rp, out_dir or shared_dir(spark, f"snapshot-at-{upto_seq}"))
 
 
@@ -183,18 +189,18 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, out_root:
     writing anything.
     """
     return commit_once(spark, os.path.join(out_root, f"batch={batch_id}"),
-                       lambda path: write_snapshot(replay_from(spark, state_dir, batch, secret), path))
+                       lambda path: write_snapshot(replay_from(spark, state_dir, batch, secret, commands=WRITE_COMMANDS), path))
 
 
 def apply_batch_to_snapshot(spark: SparkSession, data_dir: str, out_root: str | None = None,
                             secret: str = DEFAULT_SECRET) -> DataFrame:
-    """Apply the log in two batches (split at the median seq), retrying the first.
+    """Apply the log in two batches (split halfway through its seqs), retrying the first.
 
     Returns the row counts of the final snapshot; they equal a one-pass
     ingest of the whole log.
     """
     log = Tables(spark, data_dir).command_log
-    cut = int(log.approxQuantile("seq", [0.5], 0.001)[0])
+    cut = _middle_seq(log)
     root = out_root or shared_dir(spark, "batches")
     first = apply_batch(spark, data_dir, log.filter(F.col("seq") <= cut), root, "1", secret)
     first = apply_batch(spark, data_dir, log.filter(F.col("seq") <= cut), root, "1", secret)
