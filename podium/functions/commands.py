@@ -48,7 +48,9 @@ def decode_lines(df: DataFrame, line: str = "line") -> DataFrame:
 
     Each parse is its own named column, referenced by name afterwards, so
     the optimizer keeps one evaluation per row instead of inlining a copy
-    of the parse into every later expression.
+    of the parse into every later expression.  The result leaves through a
+    generator of one row, which keeps callers' filters from being moved
+    below it with copies of the parses.
     """
     seal = F.hex(F.xxhash64(line))
     wrapped = F.from_json(F.concat(F.lit("["), F.col(line), F.lit(',{"'), seal, F.lit('":""}]')),
@@ -76,9 +78,9 @@ def decode_lines(df: DataFrame, line: str = "line") -> DataFrame:
            .withColumn("_exact", F.when(F.col("_ok") & has_number, F.from_json(quoted, "map<string,string>", STRICT_JSON)))
            .withColumn("_text", F.coalesce(F.try_element_at(F.map_values("_exact"), F.lit(1)), "_body"))
            .withColumn("_args", F.when(F.col("_ok"), F.from_json("_text", "map<string,string>", STRICT_JSON))))
-    return (out.withColumns({"command": F.when(F.col("_ok"), F.col("_cmd")), "args": args,
-                             "malformed": ~F.col("_ok")})
-            .drop("_parts", "_top", "_cmd", "_body", "_kinds", "_ok", "_exact", "_text", "_args"))
+    decoded = F.struct(F.when(F.col("_ok"), F.col("_cmd")).alias("command"), args.alias("args"),
+                       (~F.col("_ok")).alias("malformed"))
+    return out.select(*df.columns, F.inline(F.array(decoded)))
 
 
 def arg(name: str) -> Column:
