@@ -1,10 +1,10 @@
 """Quality rules whose limits follow each language and source.
 
 Texts are measured with Spark expressions.  For each language and source a
-mergeable quantile sketch (KLL) of every share gives its quartiles, and a
-document is dropped when a share lies far above the middle half of its group.
-What is normal differs between groups, so no limit is fixed by hand; a group
-with few documents uses the merged sketches of its language.
+mergeable quantile sketch (KLL) of every share gives its median and a high
+quantile, and a document is dropped when a share lies far above both.  What is
+normal differs between groups, so limits follow them; a group with few
+documents uses the merged sketches of its language.
 """
 
 from __future__ import annotations
@@ -17,13 +17,14 @@ from podium.llm.common import WORD, free_name
 SYMBOLS = r"[#*$%&|<>]"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# Per share: what it divides, and the excess over the upper quartile that always
-# passes, so that ordinary documents stay in a group that has no spread.
+# Per share: what it divides, how many any document may have before they count, and
+# the excess over the group's limit that always passes, for groups without spread.
+# The free counts are about one repeated passage: in a short text it is a large share.
 SHARES = {
-    "symbol_share": ("n_symbols", "word_chars", 0.02),
-    "dup_line_share": ("n_dup_lines", "n_words", 0.05),
-    "repeat_share": ("n_repeat_words", "n_words", 0.45),
-    "word_length": ("word_chars", "n_words", 3.0),
+    "symbol_share": ("n_symbols", "word_chars", 0, 0.02),
+    "dup_line_share": ("n_dup_lines", "n_lines", 2, 0.05),
+    "repeat_share": ("n_repeat_words", "n_words", 40, 0.05),
+    "word_length": ("word_chars", "n_words", 0, 0.5),
 }
 
 
@@ -40,15 +41,15 @@ def _repeats(windows: Column) -> Column:
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the ``MEASURES`` (all long) of every whole text; null counts as empty.
+    """Add the ``MEASURES`` and ``n_lines`` (all long) of every whole text; null counts as empty.
 
     ``n_words`` and ``word_chars``: words between ASCII white space and their
-    characters.  ``n_symbols``: characters of ``SYMBOLS``.  ``n_dup_lines``: lines
-    with a word that equal an earlier one.  ``n_repeat_words``: words inside
+    characters.  ``n_symbols``: characters of ``SYMBOLS``.  ``n_lines``: lines with
+    a word; ``n_dup_lines``: those that equal an earlier one.  ``n_repeat_words``: words inside
     three-word windows that occur twice or more, the first time included.
     Columns of ``docs`` with these names are replaced.
     """
-    docs = docs.drop(*[c for c in docs.columns if c in MEASURES and c != text])
+    docs = docs.drop(*[c for c in docs.columns if c in (*MEASURES, "n_lines") and c != text])
     words, lines, windows = (free_name(docs, n) for n in ("words", "lines", "windows"))
     whole = F.coalesce(F.col(text), F.lit(""))
     split = docs.withColumns({
@@ -58,6 +59,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     hashed = split.withColumns({
         "n_words": F.size(words).cast("long"),
         "word_chars": F.char_length(F.array_join(words, "")).cast("long"),
+        "n_lines": F.size(lines).cast("long"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
         words: F.transform(words, lambda w: F.xxhash64(w))})
     count = F.greatest(F.size(words) - 2, F.lit(0))
@@ -69,15 +71,17 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _share(name: str) -> Column:
-    over, under, _ = SHARES[name]
-    return F.try_divide(F.col(over), F.col(under))
+    over, under, free, _ = SHARES[name]
+    return F.try_divide(F.greatest(F.col(over) - free, F.lit(0)), F.col(under))
 
 
-def limits(docs: DataFrame, by: tuple[str, str], spread: float = 6.0, least: int = 200) -> DataFrame:
+def limits(docs: DataFrame, by: tuple[str, str], high: float = 0.85, spread: float = 6.0,
+           least: int = 200) -> DataFrame:
     """Upper limits per group of measured documents: the two columns ``by`` and ``SHARES``.
 
-    A limit is the upper quartile plus ``spread`` times the distance between the
-    quartiles plus the share's own margin.  Groups with under ``least`` documents
+    A limit is the ``high`` quantile plus ``spread`` times its distance from the
+    median plus the share's own margin.  The quantile leaves room for junk above
+    it, which so can't raise the limit.  Groups with under ``least`` documents
     take the limits of all groups with the same first column.
     """
     outer, inner = by
@@ -88,9 +92,9 @@ def limits(docs: DataFrame, by: tuple[str, str], spread: float = 6.0, least: int
 
     def limit(name: str) -> Column:
         sketch = F.when(F.col("n") >= least, F.col(name)).otherwise(F.col(f"{name}_all"))
-        low, high = (F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q)))
-                     for q in (0.25, 0.75))
-        return (high + F.lit(spread) * (high - low) + F.lit(SHARES[name][2])).alias(name)
+        middle, upper = (F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q)))
+                         for q in (0.5, high))
+        return (upper + F.lit(spread) * (upper - middle) + F.lit(SHARES[name][3])).alias(name)
 
     return own.join(merged, F.col(outer).eqNullSafe(F.col("outer"))).select(outer, inner, *map(limit, SHARES))
 

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from podium.llm import components, mixing, quality_rules, sharding, simhash, url_filter
+from podium.llm import components, jobs, mixing, quality_rules, sharding, simhash, url_filter
 from podium.llm.common import numbered, word_count
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -44,14 +44,33 @@ def test_measures(docs):
 
 
 def test_limits_follow_the_group(spark):
-    rows = [(i, "en" if i < 600 else "de", "s", 100, 500, (i % 5) * (1 if i < 600 else 20), 0, 0) for i in range(1200)]
-    rows += [(2000, "en", "s", 100, 500, 60, 0, 0), (2001, "de", "s", 100, 500, 60, 0, 0), (2002, None, None, 0, 0, 0, 0, 0)]
-    measured = spark.createDataFrame(rows, ["doc_id", "lang", "source", *quality_rules.MEASURES])
+    rows = [(i, "en" if i < 600 else "de", "s", 100, 500, (i % 5) * (1 if i < 600 else 20), 0, 0, 9) for i in range(1200)]
+    rows += [(2000, "en", "s", 100, 500, 60, 0, 0, 9), (2001, "de", "s", 100, 500, 60, 0, 0, 9),
+             (2002, None, None, 0, 0, 0, 0, 0, 0)]
+    measured = spark.createDataFrame(rows, ["doc_id", "lang", "source", *quality_rules.MEASURES, "n_lines"])
     out = {r.doc_id for r in quality_rules.within_limits(measured).filter("not within").collect()}
     assert out == {2000}
     assert quality_rules.within_limits(measured.limit(0)).count() == 0
 
 
+def test_repetitive_texts_go_and_good_ones_stay(spark, mid_dir, tmp_path):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "lang", "source", "text")
+    # Made-up texts: 600 different words in lines of 15, and a footer line after every second or every third one.
+    lines = [" ".join(f"word{15 * i + k}" for k in range(15)) for i in range(40)]
+    footers = {-1: ("read more here", 2), -2: ("share this page with all your friends today", 3)}
+    planted = [(i, "en", "src0", "\n".join(x + (f"\n{footer}" if n % every == 0 else "") for n, x in enumerate(lines)))
+               for i, (footer, every) in footers.items()]
+    planted.append((-3, "en", "src0", "\n".join(lines)))
+    docs = docs.unionByName(spark.createDataFrame(planted, docs.schema))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.apply_quality_rules(spark, str(tmp_path))
+    assert {r.doc_id: (r.base_failed, r.kept) for r in found.filter("doc_id < 0").collect()} == {
+        -1: (False, False), -2: (False, False), -3: (False, True)}
+    labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
+    good = found.join(labels.filter("quality = 1"), "doc_id").filter("not base_failed")
+    assert good.count() > 0 and good.filter("not kept").count() == 0
+
+
 def plain_simhash(text: str | None) -> int:
     words = WORD.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
