@@ -102,18 +102,24 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], good: np.ndarray, labelled: np.ndarray,
+def _log_odds(share: float) -> float:
+    return float(np.log(share / (1 - share)))
+
+
+def co_train(views: tuple[np.ndarray, np.ndarray], good: np.ndarray, labelled: np.ndarray, share: float,
              rounds: int = 4, grow: float = 0.1) -> QualityModel:
-    """Fit both views.  ``good`` counts only where ``labelled``; every fifth labelled row calibrates.
+    """Fit both views.  ``good`` counts only where ``labelled``; every fifth labelled row of a class calibrates.
 
-    In each round a view passes on the ``grow`` share of the unlabelled rows it
-    is surest about, good and bad in the proportion of the labelled ones.
+    ``share`` is the share of good documents among all, which the labelled rows
+    need not have.  In each round a view passes on the ``grow`` share of the
+    unlabelled rows it is surest about, good and bad in that proportion.
     """
-    held = np.zeros(len(good), bool)
-    held[np.flatnonzero(labelled)[::5]] = True
-    known = [labelled & ~held, labelled & ~held]
+    held, fitted = np.zeros(len(good), bool), labelled.copy()
+    for of_class in (np.flatnonzero(labelled & good), np.flatnonzero(labelled & ~good)):
+        held[of_class[::5]] = True
+        fitted[of_class[::5]] = len(of_class) == 1  # a class's only document serves both
+    known = [fitted.copy(), fitted.copy()]
     says = [good.copy(), good.copy()]
-    share = good[labelled].mean()
     weights: list[np.ndarray | None] = [None, None]
     for turn in range(rounds + 1):
         weights = [fit_logistic(x[k], y[k], w) for x, k, y, w in zip(views, known, says, weights, strict=True)]
@@ -126,9 +132,11 @@ def co_train(views: tuple[np.ndarray, np.ndarray], good: np.ndarray, labelled: n
             n_bad, n_good = min(round(n * (1 - share)), len(order) // 2), min(round(n * share), len(order) // 2)
             for rows, label in ((order[:n_bad], False), (order[len(order) - n_good:], True)):
                 says[other][rows], known[other][rows] = label, True
-    scales = tuple(_calibration(_logits(x[held], w), good[held]) for x, w in zip(views, weights, strict=True))
-    odds = np.clip(share, 0.01, 0.99)
-    return QualityModel(*weights, scales, float(np.log(odds / (1 - odds))))
+    # Calibrated on the held rows' mix of classes, then moved to that of all documents.
+    prior = _log_odds(share)
+    moved = prior - _log_odds(good[held].mean())
+    fits = [_calibration(_logits(x[held], w), good[held]) for x, w in zip(views, weights, strict=True)]
+    return QualityModel(*weights, tuple((a, b + moved) for a, b in fits), prior)
 
 
 def _stacked(rows: list[tuple[bytes | None, str | None, str | None]]) -> tuple[np.ndarray, np.ndarray]:
@@ -148,26 +156,30 @@ def _view_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   source: str = "source", lang: str = "lang", sample: int = 3000) -> QualityModel | None:
-    """Co-train on up to ``sample`` labelled and ``sample`` unlabelled documents.
+    """Co-train on up to ``sample`` documents each of the good, the bad and the unlabelled ones.
 
-    ``labels`` has ``doc_id, quality`` (1 good, 0 bad; null is no label).  None if
-    either class has under 10 documents in the sample.
+    ``labels`` has ``doc_id, quality`` (1 good, 0 bad; null is no label).  Classes
+    are drawn apart, so a rare one is learned too.  None if no document is
+    labelled good, or none bad.
     """
     rated = labels.filter("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    # Bounded by twice `sample` ids.
-    picked = sampled_ids(rated, "doc_id", sample).join(rated.withColumnRenamed("doc_id", "id"), "id")
+    rated = rated.join(docs.select(F.col(doc_id).alias("doc_id")), "doc_id", "left_semi")
+    sizes = {r["quality"]: r["count"] for r in rated.groupBy("quality").count().collect()}
+    if len(sizes) < 2:
+        return None
+    # Bounded by three times `sample` ids.
+    good, bad = (sampled_ids(rated.filter(F.col("quality") == q), "doc_id", sample)
+                 .withColumn("quality", F.lit(q).cast("int")) for q in (1, 0))
     others = sampled_ids(docs.join(rated, docs[doc_id] == rated["doc_id"], "left_anti"), doc_id, sample)
-    ids = picked.unionByName(others.withColumn("quality", F.lit(None).cast("int")))
+    ids = good.unionByName(bad).unionByName(others.withColumn("quality", F.lit(None).cast("int")))
     found = (docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"),
                          F.col(source).alias("source"), F.col(lang).alias("lang"))
              .join(F.broadcast(ids), "id").select("id", "text", "source", "lang", "quality")
              .repartition("id").sortWithinPartitions("id", "text").drop("id")
              .mapInArrow(_view_bytes, "content binary, metadata binary, quality int").collect())
     quality = np.array([-1 if r.quality is None else r.quality for r in found], np.int32)
-    if min((quality == 0).sum(), (quality == 1).sum()) < 10:
-        return None
     views = tuple(np.stack([np.frombuffer(r[k], np.float32) for r in found]) for k in range(2))
-    return co_train(views, quality == 1, quality >= 0)
+    return co_train(views, quality == 1, quality >= 0, sizes[1] / (sizes[0] + sizes[1]))
 
 
 def quality_scores(text: Column, source: Column, lang: Column, model: QualityModel | None) -> Column:

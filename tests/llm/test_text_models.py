@@ -137,6 +137,19 @@ def test_quality_of_held_out_documents(spark, mid_dir):
     assert sum(r.kept == bool(r.quality) for r in rows) >= 0.9 * len(rows) > 0
 
 
+def test_quality_learns_a_rare_class(spark):
+    # Made-up texts: one in 500 is junk.
+    draw = random.Random(5)
+    word = lambda letters: "".join(draw.choice(letters) for _ in range(draw.randint(2, 8)))
+    rows = [(i, " ".join(word("#$%&0189" if i % 500 == 7 else "abcdefghij") for _ in range(40)), "s", "en", int(i % 500 != 7))
+            for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, quality int")
+    model = quality_classifier.learn_quality(docs.drop("quality"), docs.select("doc_id", "quality"), sample=500)
+    scores = quality_classifier.quality_scores(F.col("text"), F.col("source"), F.col("lang"), model)
+    found = docs.select("quality", scores["score"].alias("score")).collect()
+    assert all((r.score >= 0.5) == bool(r.quality) for r in found)
+
+
 def test_quality_without_labels_keeps_all(spark):
     docs = spark.createDataFrame([(1, "a b", None, None), (2, None, "s", "en")],
                                  "doc_id long, text string, source string, lang string")
