@@ -1,7 +1,8 @@
 """Document fingerprints from Lempel-Ziv phrases.
 
 A text is parsed as a dictionary compressor would: each phrase is the longest
-one seen before plus the next word.  Texts that share passages share phrases,
+one seen before plus the next word, or the next character in scripts written
+without spaces.  Texts that share passages share phrases,
 so the overlap of two phrase sets says how well one text would help to
 compress the other.  The fingerprint holds the smallest hashes of the phrase
 set, from which that overlap is estimated without the texts.
@@ -10,6 +11,7 @@ set, from which that overlap is estimated without the texts.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,17 +24,37 @@ from xxhash import xxh64_intdigest
 
 HASHES = 128  # hashes kept per text: the estimated overlap has a standard error below 0.045
 DIGITS = 8
+LONG = 200  # bytes; longer runs without white space are no words
+
+# A character (UTF-8) of a script written without spaces between words: Thai, Lao, Tibetan,
+# Burmese, Khmer, kana and Chinese characters.
+UNSPACED = (rb"(?:\xE0[\xB8-\xBF][\x80-\xBF]|\xE1(?:[\x80-\x81]|\x82(?=[\x80-\x9F])|[\x9E-\x9F])[\x80-\xBF]"
+            rb"|\xE3(?:[\x81-\x83]|[\x90-\xBF])[\x80-\xBF]|[\xE4-\xE9][\x80-\xBF]{2}|\xEF[\xA4-\xAB][\x80-\xBF]"
+            rb"|\xF0[\xA0-\xBF][\x80-\xBF]{2})")
+HAS_UNSPACED = re.compile(UNSPACED)
+MAY_START = re.compile(rb"[\xE0\xE1\xE3-\xE9\xEF\xF0]")  # their first bytes, which are found faster
+PIECES = re.compile(UNSPACED + rb"|(?:(?!" + UNSPACED + rb").)+", re.DOTALL)
+CHARACTERS = re.compile(rb"[^\x80-\xBF][\x80-\xBF]*|[\x80-\xBF]+")
+
+
+def units(text: bytes) -> list[bytes]:
+    """What phrases are made of: words, and single characters of unspaced scripts and of very long runs."""
+    words = text.split()
+    if max(map(len, words), default=0) <= LONG and not (MAY_START.search(text) and HAS_UNSPACED.search(text)):
+        return words
+    pieces = (p for w in words for p in (PIECES.findall(w) if HAS_UNSPACED.search(w) else (w,)))
+    return [u for p in pieces for u in (CHARACTERS.findall(p) if len(p) > LONG else (p,))]
 
 
 def phrase_hashes(text: bytes) -> np.ndarray:
-    """Hashes of the phrases of a text (UTF-8), over words split at ASCII white space.
+    """Hashes of the phrases of a text (UTF-8), over its ``units``; words end at ASCII white space.
 
     An unfinished last phrase has been seen before and adds nothing.
     """
     seen: set[int] = set()
     phrase = 0
-    for word in text.split():
-        phrase = xxh64_intdigest(word, phrase)
+    for unit in units(text):
+        phrase = xxh64_intdigest(unit, phrase)
         if phrase not in seen:
             seen.add(phrase)
             phrase = 0

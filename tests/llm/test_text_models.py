@@ -85,6 +85,23 @@ def test_likeness_of_fingerprints():
     assert np.array_equal(fingerprints.from_text(fingerprints.to_text(a)), a)
 
 
+@pytest.mark.parametrize("first, last", [(0x4E00, 0x4F00), (0x3041, 0x3096), (0x0E01, 0x0E2E), (0x61, 0x7A)])
+def test_half_edited_texts_without_spaces(first, last):
+    # Made-up texts: characters drawn at random.
+    draw = random.Random(first)
+    half, old, new, apart = ("".join(chr(draw.randint(first, last)) for _ in range(1500)) for _ in range(4))
+    a, b, other = (fingerprints.signature(t.encode()) for t in (half + old, half + new, apart + new))
+    assert 0.2 < fingerprints.likeness(a, b) < 0.8
+    assert fingerprints.likeness(a, b) > fingerprints.likeness(a, other)
+
+
+def test_phrases_are_made_of_words_and_unspaced_characters():
+    text = "über 서울 시 iPhone手机 ไทย " + "é" * 150
+    assert fingerprints.units(text.encode()) == [
+        u.encode() for u in ["über", "서울", "시", "iPhone", "手", "机", *"ไทย", *"é" * 150]]
+    assert b"".join(fingerprints.units(b"\xe4\xb8 \x80\xff")) == b"\xe4\xb8\x80\xff"
+
+
 def test_edited_texts(spark):
     texts = {1: "abcd", 2: None, 3: "xy", 5: "", 8: "é" * 9, 9: "one two three four five six"}
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, tail string")
