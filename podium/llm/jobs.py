@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import (bpe, fingerprints, language, mixing, quality_classifier, quality_rules, sharding, simhash,
-                        toxicity, url_filter)
+from podium.llm import (bpe, conversation_trie, fingerprints, language, mixing, quality_classifier, quality_rules,
+                        sharding, simhash, token_files, toxicity, url_filter, whitening)
 from podium.llm.common import read_table, remainder, staged, word_count
+from podium.session import shared_dir
 
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]  # in turn over the sources in code point order, null last
 MIX_SHARE, MAX_REPEATS = 1.5, 2.0  # words of the mix against those there are; most a source repeats
@@ -19,6 +20,9 @@ TOXIC_FROM = 0.7
 GOOD_FROM = 0.5
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 VOCABULARY = "byte_bpe_50k.json"
+WORD_VOCABULARY, END_ID = "word_bpe_49k.json", 2
+WHITENED_COMPONENTS, FIXED_SCALE, FIXED_OFFSET = 8, 1024, 100_000
+FORK_EVERY, FORK_TURNS = 100, 6  # conversations that start as the first of each hundred does, with fewer turns than this
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
              ("net/es/", "block"), ("net/fr/", "block")]
 
@@ -124,3 +128,56 @@ def filter_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed: by the longest rule that fits, else by the trees."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     return url_filter.judge_addresses(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector along the directions of most variance, one row per component, with the fit's own checks."""
+    entries = whitening.fixed_point(F.col("embedding"), FIXED_SCALE, FIXED_OFFSET)
+    points = staged(read_table(spark, data_dir, "embeddings").select("vec_id", entries.alias("entries"))
+                    .filter("entries is not null"), "points")
+    model = whitening.learn_whitening(points, "entries", WHITENED_COMPONENTS)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], schema)
+    sums = F.lit(model.sums.tolist()).cast("array<long>")
+    # Null where the exact sum has no room in 64 bits.
+    deviation = F.aggregate(F.zip_with("entries", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.count)), s)),
+                            F.lit(0).cast("long"), lambda total, v: F.try_add(total, F.try_multiply(v, v)))
+    shares = F.lit((model.variances / max(model.total_variance, 1e-300)).tolist()).cast("array<double>")
+    rows = whitening.whiten(points, "entries", model).select(
+        "vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+                       "whitened", shares[F.col("place")].alias("explained"),
+                       F.lit(whitening.identity_error(points, "entries", model)).alias("identity_error"))
+
+
+def store_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as training sequences, and give each one's place and checksum as read back."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY), encoding="utf-8") as file:
+        vocabulary = file.read()
+    folder = shared_dir(spark, "sequences")
+    files = token_files.write_token_files(read_table(spark, data_dir, "documents"), "doc_id", "text", vocabulary, END_ID, folder)
+    return token_files.read_documents(files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def forked_turns(turns: DataFrame) -> DataFrame:
+    """Conversations as forks: each takes over up to five first turns of the first one of its hundred.
+
+    ``turns`` comes from ``turn_keys``.  A fork keeps its own turns after as many as it takes over.
+    """
+    taken = F.crc32(F.col("conv_id").cast("string").cast("binary")) % FORK_TURNS
+    ids = turns.select("conv_id").distinct()
+    opening = turns.filter(F.col("place") < FORK_TURNS).withColumnRenamed("conv_id", "opened")
+    opened = (ids.withColumn("opened", F.col("conv_id") - F.col("conv_id") % FORK_EVERY).join(opening, "opened")
+              .filter(F.col("place") <= taken).select("conv_id", "place", "turn_key", "chars"))
+    own = turns.filter(F.col("place") > taken).withColumn("place", F.col("place") + FORK_TURNS)
+    return opened.unionByName(own).unionByName(ids, allowMissingColumns=True)
+
+
+def share_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every opening that forked conversations share, how many do, and what reading it once saves."""
+    turns = staged(conversation_trie.turn_keys(read_table(spark, data_dir, "conversations")), "turns")
+    paths = staged(conversation_trie.conversation_paths(forked_turns(turns)), "paths")
+    nodes = conversation_trie.prefix_nodes(paths).withColumnRenamed("saved_chars", "saved_tokens")
+    return (nodes.join(conversation_trie.ended_conversations(paths), "key", "left").drop("key")
+            .withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256))))
