@@ -156,7 +156,8 @@ def store_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY), encoding="utf-8") as file:
         vocabulary = file.read()
     folder = shared_dir(spark, "sequences")
-    files = token_files.write_token_files(read_table(spark, data_dir, "documents"), "doc_id", "text", vocabulary, END_ID, folder)
+    files = token_files.write_token_files(read_table(spark, data_dir, "documents"), "doc_id", "text", vocabulary, END_ID, folder,
+                                          by_word=True)
     return token_files.read_documents(files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -19,7 +19,9 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +32,8 @@ from pyspark.sql import functions as F
 
 from podium.llm.common import staged
 
-# Sequences in one record batch, and most characters that are encoded at once.
-BATCH_SEQUENCES, BATCH_CHARACTERS = 256, 500_000
+# Sequences in one record batch, most characters encoded at once, and most words whose ids a worker remembers.
+BATCH_SEQUENCES, BATCH_CHARACTERS, REMEMBERED_WORDS = 256, 1_000_000, 600_000
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -76,6 +78,47 @@ class SequenceWriter:
         self._file.close()
 
 
+class Coder:
+    """Encodes texts with one tokenizer file (its JSON text).
+
+    With ``by_word``, for tokenizers that drop white space and so never join
+    what it separates, each word is encoded once and then remembered.
+    """
+
+    def __init__(self, vocabulary: str, by_word: bool):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._kind, self._by_word = id_type(vocabulary).to_pandas_dtype(), by_word
+        self._code = np.dtype(self._kind).char
+        self._known: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        for coded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield array(self._code, coded.ids).tobytes()
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        if not self._by_word:
+            yield from (np.frombuffer(ids, self._kind) for ids in self._encode(texts))
+            return
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.clear()
+        new = list(set().union(*split).difference(self._known))
+        self._known.update(zip(new, self._encode(new), strict=True))
+        for words in split:
+            yield np.frombuffer(b"".join(map(self._known.__getitem__, words)), self._kind)
+
+
+@lru_cache(maxsize=1)
+def _coder(vocabulary: str, by_word: bool) -> Coder:
+    """One coder for all tasks of a worker."""
+    return Coder(vocabulary, by_word)
+
+
 def id_type(vocabulary: str) -> pa.DataType:
     """The smallest unsigned type that holds every id of a vocabulary file (its JSON text)."""
     spec = json.loads(vocabulary)
@@ -97,10 +140,11 @@ def _groups(texts: list[str]) -> Iterator[list[str]]:
 
 
 def write_token_files(docs: DataFrame, doc_id: str, text: str, vocabulary: str, end_id: int, folder: str,
-                      length: int = 2048) -> DataFrame:
+                      length: int = 2048, by_word: bool = False) -> DataFrame:
     """Encode all documents and write them below ``folder``, in ascending order of ``doc_id`` (null first).
 
     ``vocabulary`` is the JSON text of a tokenizer file; ``end_id`` follows each document.
+    Set ``by_word`` for a tokenizer that drops white space: it is then much faster.
     A null text is empty; bytes that are not UTF-8 become replacement characters.
     Rows with the same id are all written, in the order of their texts' hashes.
     Returns the list of files: ``part, name, n_documents, n_tokens, start``, where
@@ -110,15 +154,10 @@ def write_token_files(docs: DataFrame, doc_id: str, text: str, vocabulary: str,
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        from tokenizers import Tokenizer
-
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        coder, end = _coder(shared.value, by_word), np.array([end_id], kind.to_pandas_dtype())
         part = TaskContext.get().partitionId()
         name = f"tokens-{part:06d}-{uuid.uuid4().hex[:12]}"
         files, path = open_folder(folder)
@@ -133,9 +172,10 @@ def write_token_files(docs: DataFrame, doc_id: str, text: str, vocabulary: str,
                 starts, sizes = [], []
                 texts = [(t or b"").decode("utf-8", "replace") for t in first.column(1).to_pylist()]
                 for run in _groups(texts):
-                    for coded in tokenizer.encode_batch_fast(run, add_special_tokens=False):
+                    for ids in coder.encode(run):
                         starts.append(out.n_tokens)
-                        out.add(np.array([*coded.ids, end_id], dtype=kind.to_pandas_dtype()))
+                        out.add(ids)
+                        out.add(end)
                         sizes.append(out.n_tokens - starts[-1])
                 index.write_batch(pa.RecordBatch.from_arrays(
                     [first.column(0), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64())], schema=index_schema))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -44,6 +45,17 @@ def test_round_trip(spark, vocabulary, tmp_path):
     assert sum(int(np.sum([m.as_py() for m in token_files.open_sequences(folder, n)["mask"]])) for n in names) == start
 
 
+@pytest.mark.parametrize("by_word", [True, False])
+def test_ids_equal_the_tokenizers(vocabulary, by_word):
+    dice = random.Random(5)
+    # Made-up text over letters that case, white space, marks and special tokens make awkward.
+    letters = [*"aAzİßΣσς09'’ \n\t\x1c\x85\u2028\u3000\u0301é漢#_", "'s", " \u0301", "<|endoftext|>", " the ", "\x00", "🙂"]
+    texts = ["", " ", *["".join(dice.choices(letters, k=dice.randrange(40))) for _ in range(3000)]]
+    whole = Tokenizer.from_str(vocabulary)
+    got = [ids.tolist() for ids in token_files.Coder(vocabulary, by_word).encode(texts)]
+    assert got == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_reading_copies_nothing(spark, vocabulary, tmp_path):
     docs = spark.range(50).select("id", F.lit("some words of a text").alias("text"))
     files = token_files.write_token_files(docs, "id", "text", vocabulary, 2, str(tmp_path), length=16)
