@@ -44,7 +44,7 @@ BEFORE_LOG = -(2 ** 63)
 _WRITE_ARGS = {
     "password": "password", "secret": "secret", "newlogin": "newlogin", "newpassword": "newpassword",
     "eventname": "eventname", "talk": "talk", "title": "title", "speakerlogin": "speakerlogin",
-    "login2": "login2", "event": "event",
+    "login2": "login2", "event": "event", "all_grades": "all",
 }
 
 

@@ -17,7 +17,7 @@ def _auth(users, login, password, role):
     return u["role"] in ("usr", "org") if role is None else u["role"] == role
 
 
-def _answer(c, a, login, start, end, limit_n, ts, talks, regs, att, friends):
+def _answer(c, a, login, start, end, limit_n, ts, talks, regs, att, friends, grades, users):
     """Rows a report request gets from the current state, as dicts in answer order."""
     acc = {k: t for k, t in talks.items() if t["status"] == "accepted"}
 
@@ -57,6 +57,50 @@ def _answer(c, a, login, start, end, limit_n, ts, talks, regs, att, friends):
                       key=lambda t: (t["start_ts"], t["talk_id"]))
         return [{"talk": t["talk_id"], "speakerlogin": t["speaker"], "start_timestamp": t["start_ts"],
                  "title": t["title"], "room": t["room"]} for t in cut(rows)]
+
+    def shown(t, *extra):
+        names = {"talk": "talk_id", "speakerlogin": "speaker", "start_timestamp": "start_ts", "title": "title", "room": "room"}
+        return {k: t[names[k]] for k in ("talk", "start_timestamp", "title", *extra)}
+
+    def best(metric, rows):
+        return sorted((k for k in rows if metric.get(k) is not None), key=lambda k: (-metric[k], k))
+
+    attendees = {}
+    for r in att:
+        if r["user_id"] is not None:
+            attendees.setdefault(r["talk_id"], set()).add(r["user_id"])
+    if c in ("best_talks", "most_popular_talks"):
+        if c == "best_talks":
+            given = {}
+            for g in grades:
+                u = g["user_id"]
+                counts = a["all"] == "1" or (u is not None and (u in attendees.get(g["talk_id"], ())
+                                                                or users.get(u, {}).get("role") == "org"))
+                if g["grade"] is not None and 0 <= g["grade"] <= 10 and counts:
+                    given.setdefault(g["talk_id"], []).append(g["grade"])
+            metric = {k: sum(v) / len(v) for k, v in given.items()}
+        else:
+            metric = {k: len(v) for k, v in attendees.items()}
+        rows = best(metric, [k for k, t in acc.items() if start <= t["start_ts"] <= end])
+        return [shown(acc[k], "room") for k in cut(rows)]
+    if c == "abandoned_talks":
+        registered = {}
+        for r in regs:
+            if r["user_id"] is not None:
+                registered.setdefault(r["event_id"], set()).add(r["user_id"])
+        metric = {k: len(registered.get(t["event_id"], set()) - attendees.get(k, set())) if t["event_id"] is not None else 0
+                  for k, t in acc.items()}
+        return [{**shown(acc[k], "room"), "number": metric[k]} for k in cut(best(metric, acc))]
+    if c == "recently_added_talks":
+        rows = sorted((t for t in talks.values() if t["status"] in ("accepted", "proposed")), key=lambda t: t["talk_id"])
+        rows.sort(key=lambda t: (t["register_ts"], t["created_seq"]), reverse=True)
+        return [shown(t, "speakerlogin", "room") for t in cut(rows)]
+    if c == "rejected_talks":
+        everyones = users[login]["role"] == "org"
+        return [shown(t, "speakerlogin") for t in talks.values()
+                if t["status"] == "rejected" and (everyones or t["speaker"] == login)]
+    if c == "proposals":
+        return [shown(t, "speakerlogin") for t in talks.values() if t["status"] == "proposed"]
     return None
 
 
@@ -108,7 +152,7 @@ def replay(log_rows, prior, secret, answers=None):
         res = ("OK", None)
         if kind == "read":
             if answers is not None:
-                rows = _answer(c, a, login, start, end, limit_n, ts, talks, regs, att, friends)
+                rows = _answer(c, a, login, start, end, limit_n, ts, talks, regs, att, friends, grades, users)
                 if rows is not None:
                     answers[seq] = (c, rows)
         elif c in ("organizer", "user"):
