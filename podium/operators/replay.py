@@ -178,10 +178,9 @@ class Replay:
                 break
         return prior.unionByName(created)
 
-    def replay_users(self) -> DataFrame:
-        created = self.accounts.filter(F.col("since") != BEFORE_LOG).select(
+    def new_users(self) -> DataFrame:
+        return self.accounts.filter(F.col("since") != BEFORE_LOG).select(
             "login", "pssw", "role", F.col("since").alias("created_seq"))
-        return self.prior_users.select("login", "pssw", "role", "created_seq").unionByName(created)
 
     # ------------------------------------------------------------------ events
 
@@ -198,10 +197,9 @@ class Replay:
         created = first.select("event_id", "c.begin_ts", "c.end_ts", F.col("c.seq").alias("since"))
         return self._stage(prior.unionByName(created), "events")
 
-    def replay_events(self) -> DataFrame:
-        created = self.event_table.filter(F.col("since") != BEFORE_LOG).select(
+    def new_events(self) -> DataFrame:
+        return self.event_table.filter(F.col("since") != BEFORE_LOG).select(
             "event_id", "begin_ts", "end_ts", F.col("since").alias("created_seq"))
-        return self.prior_events.select("event_id", "begin_ts", "end_ts", "created_seq").unionByName(created)
 
     def _with_event(self, cmds: DataFrame) -> DataFrame:
         """Add the event named by ``eventname`` if it existed before the command (``known``)."""
@@ -356,9 +354,6 @@ class Replay:
         cols = [F.col("login").alias("user_id"), F.col("talk").alias("talk_id"), "grade", "seq"]
         return ev.select(*cols).unionByName(t.select(*cols))
 
-    def replay_evaluations(self) -> DataFrame:
-        return self.prior_grades.select("user_id", "talk_id", "grade", "seq").unionByName(self.new_grades())
-
     # ------------------------------------------------------------------ friendships
 
     @cached_property
@@ -404,9 +399,6 @@ class Replay:
                   .select(F.col("sender").alias("user1"), F.col("sender").alias("user2"), "created_seq"))
         return two.unionByName(second)
 
-    def replay_friendships(self) -> DataFrame:
-        return self.prior_friendships.select("user1", "user2", "created_seq").unionByName(self.new_friendships)
-
     def replay_pending_requests(self) -> DataFrame:
         pairs = self._pairs
         friends_now = pairs.filter(

@@ -16,7 +16,7 @@ from podium.operators import integrity as ic
 from podium.operators.cleaning import REASON, clean
 from podium.session import shared_dir
 from podium.sources.sinks import write_table
-from podium.sources.tables import Tables, table_path
+from podium.sources.tables import Tables, table_parts, table_path
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def table_scan_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parts = []
     for name, fixed in schemas.STATE_TABLES.items():
-        found = spark.read.parquet(table_path(data_dir, name)).schema
+        found = spark.read.parquet(*table_parts(spark, data_dir, name)).schema
         matches = [(f.name, f.dataType) for f in found.fields] == [(f.name, f.dataType) for f in fixed.fields]
         counted = Tables(spark, data_dir).read(name).agg(F.count(F.lit(1)).alias("rows"))
         parts.append(counted.select(F.lit(name).alias("table_name"), "rows", F.lit(matches).alias("matches")))

@@ -1,7 +1,8 @@
 """Log replay jobs: rebuild the state tables from stored state plus the command log.
 
-``replay_*`` jobs write and return one rebuilt table each.  ``ingest_command_log``
-writes all eight as a new snapshot; ``replay_to_seq`` gives the state a
+``replay_*`` jobs write and return one updated table each.  ``ingest_command_log``
+writes all eight as a new snapshot, in which the tables that only grow take over
+the stored files and add their new rows; ``replay_to_seq`` gives the state a
 command at a given seq saw; ``apply_batch`` merges one log batch into a
 snapshot idempotently (a retried batch finds its snapshot committed and
 changes nothing).
@@ -22,7 +23,7 @@ from podium.operators.outcomes import outcomes
 from podium.operators.replay import Replay
 from podium.session import shared_dir
 from podium.sources.sinks import commit_once, write_table
-from podium.sources.tables import Tables, read_table, table_path
+from podium.sources.tables import Tables, append_rows, read_table, table_path
 
 # The organizer secret of the demo deployment the stored tables come from.
 DEFAULT_SECRET = "orgkey-7Qp2-demo"
@@ -39,6 +40,21 @@ SNAPSHOT_TABLES = {
     "replay_friendships": "user_likes_user",
 }
 
+# Tables that the log only adds rows to, and where a replay has those rows.
+NEW_ROWS = {
+    "conf_users": Replay.new_users,
+    "conf_event": Replay.new_events,
+    "user_evals_talk": Replay.new_grades,
+    "user_registered_for_event": Replay.new_registrations,
+    "user_attends_talk": Replay.new_attendance,
+    "user_likes_user": lambda rp: rp.new_friendships,
+}
+# Tables that the log also changes or removes rows of: these are written whole.
+ALL_ROWS = {
+    "conf_talk": Replay.replay_talks,
+    "user_proposes_friends": Replay.replay_pending_requests,
+}
+
 # The commands that each table depends on, through the entities that they must find.
 _ACCOUNT_COMMANDS = ("organizer", "user")
 _EVENT_COMMANDS = (*_ACCOUNT_COMMANDS, "event")
@@ -73,11 +89,18 @@ def _typed(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def _write_updated(rp: Replay, state_dir: str, table: str, out_dir: str) -> DataFrame:
+    """Write one table as the replay leaves it below ``out_dir``; read it back."""
+    spark = rp.raw_log.sparkSession
+    if table in NEW_ROWS:
+        return append_rows(spark, state_dir, table, _typed(NEW_ROWS[table](rp), table), out_dir)
+    return write_table(_typed(ALL_ROWS[table](rp), table), table_path(out_dir, table))
+
+
 def _replay_table(spark: SparkSession, data_dir: str, name: str, secret: str, out_dir: str | None) -> DataFrame:
-    """Rebuild one table, write it below ``out_dir`` and return it as read back."""
-    table = SNAPSHOT_TABLES[name]
-    rebuilt = getattr(_replay(spark, data_dir, secret, commands=DEPENDS_ON[name]), name)()
-    return write_table(_typed(rebuilt, table), table_path(out_dir or shared_dir(spark, "replayed"), table))
+    """Update one table, write it below ``out_dir`` and return it as read back."""
+    rp = _replay(spark, data_dir, secret, commands=DEPENDS_ON[name])
+    return _write_updated(rp, data_dir, SNAPSHOT_TABLES[name], out_dir or shared_dir(spark, "replayed"))
 
 
 def replay_users(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,
@@ -100,25 +123,25 @@ def replay_talks(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRE
 
 def replay_registrations(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,
                          out_dir: str | None = None) -> DataFrame:
-    """Stored registrations with those of the log appended."""
+    """Stored registrations with those of the log appended; stored files stay as they are."""
     return _replay_table(spark, data_dir, "replay_registrations", secret, out_dir)
 
 
 def replay_attendance(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,
                       out_dir: str | None = None) -> DataFrame:
-    """Stored attendance with that of the log appended."""
+    """Stored attendance with that of the log appended; stored files stay as they are."""
     return _replay_table(spark, data_dir, "replay_attendance", secret, out_dir)
 
 
 def replay_evaluations(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,
                        out_dir: str | None = None) -> DataFrame:
-    """Stored grades with those of the log appended."""
+    """Stored grades with those of the log appended; stored files stay as they are."""
     return _replay_table(spark, data_dir, "replay_evaluations", secret, out_dir)
 
 
 def replay_friendships(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,
                        out_dir: str | None = None) -> DataFrame:
-    """Stored friendships with those completed by the log appended."""
+    """Stored friendships with those completed by the log appended; stored files stay as they are."""
     return _replay_table(spark, data_dir, "replay_friendships", secret, out_dir)
 
 
@@ -138,30 +161,32 @@ def reproposal_accepted_talks(spark: SparkSession, data_dir: str, secret: str =
     return _replay(spark, data_dir, secret, commands=DEPENDS_ON["replay_talks"]).reproposals()
 
 
-def snapshot_frames(rp: Replay) -> dict[str, DataFrame]:
-    """The eight state tables of a replay, under their stored names and schemas."""
-    return {table: _typed(getattr(rp, name)(), table) for name, table in SNAPSHOT_TABLES.items()}
+def row_counts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``table_name, rows`` of the eight state tables in a folder."""
+    counts = [read_table(spark, state_dir, table).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(table).alias("table_name"), "rows") for table in SNAPSHOT_TABLES.values()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
 
 
-def write_snapshot(rp: Replay, out_dir: str) -> DataFrame:
-    """Write the eight state tables below ``out_dir`` and summarize them as read back."""
-    frames = snapshot_frames(rp)
-    for table, df in frames.items():
-        df.write.mode("errorifexists").parquet(os.path.join(out_dir, f"{table}.parquet"))
-    spark = rp.raw_log.sparkSession
-    parts = [read_table(spark, out_dir, table).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(table).alias("table_name"), "rows") for table in frames]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def write_snapshot(rp: Replay, state_dir: str, out_dir: str) -> DataFrame:
+    """Write the eight state tables below ``out_dir`` and summarize them as read back.
+
+    ``rp`` replays over the tables of ``state_dir``, whose files the new
+    snapshot goes on using for tables that only grow.
+    """
+    for table in SNAPSHOT_TABLES.values():
+        _write_updated(rp, state_dir, table, out_dir)
+    return row_counts(rp.raw_log.sparkSession, out_dir)
 
 
 def ingest_command_log(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        secret: str = DEFAULT_SECRET) -> DataFrame:
     """Replay the whole log over the stored tables and write the eight updated tables."""
     out = out_dir or shared_dir(spark, "snapshot")
-    return write_snapshot(_replay(spark, data_dir, secret, commands=WRITE_COMMANDS), out)
+    return write_snapshot(_replay(spark, data_dir, secret, commands=WRITE_COMMANDS), data_dir, out)
 
 
 def _middle_seq(log: DataFrame) -> int:
@@ -177,7 +202,7 @@ def replay_to_seq(spark: SparkSession, data_dir: str, upto_seq: int | None = Non
     if upto_seq is None:
         upto_seq = _middle_seq(log)
     rp = replay_from(spark, data_dir, log, secret, upto_seq, WRITE_COMMANDS)
-    return write_snapshot(rp, out_dir or shared_dir(spark, f"snapshot-at-{upto_seq}"))
+    return write_snapshot(rp, data_dir, out_dir or shared_dir(spark, f"snapshot-at-{upto_seq}"))
 
 
 def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, out_root: str, batch_id: str,
@@ -189,7 +214,8 @@ def apply_batch(spark: SparkSession, state_dir: str, batch: DataFrame, out_root:
     writing anything.
     """
     return commit_once(spark, os.path.join(out_root, f"batch={batch_id}"),
-                       lambda path: write_snapshot(replay_from(spark, state_dir, batch, secret, commands=WRITE_COMMANDS), path))
+                       lambda path: write_snapshot(replay_from(spark, state_dir, batch, secret, commands=WRITE_COMMANDS),
+                                                   state_dir, path))
 
 
 def apply_batch_to_snapshot(spark: SparkSession, data_dir: str, out_root: str | None = None,
@@ -205,12 +231,7 @@ def apply_batch_to_snapshot(spark: SparkSession, data_dir: str, out_root: str |
     first = apply_batch(spark, data_dir, log.filter(F.col("seq") <= cut), root, "1", secret)
     first = apply_batch(spark, data_dir, log.filter(F.col("seq") <= cut), root, "1", secret)
     final = apply_batch(spark, first, log.filter(F.col("seq") > cut), root, "2", secret)
-    parts = [read_table(spark, final, t).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(t).alias("table_name"), "rows") for t in schemas.STATE_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return row_counts(spark, final)
 
 
 def command_outcomes(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET) -> DataFrame:

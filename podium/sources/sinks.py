@@ -42,18 +42,40 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def committed_attempt(spark: SparkSession, root: str) -> str | None:
-    """The committed attempt folder under ``root``, if any."""
-    jpath, fs = _fs(spark, f"{root}/{MARKER}")
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file, or None if there is none."""
+    jpath, fs = _fs(spark, path)
     if not fs.exists(jpath):
         return None
     stream = fs.open(jpath)
     try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
+        return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
+
+
+def write_text_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file unless it exists.
+
+    The file appears whole or not at all: it is written beside its place, then renamed.
+    """
+    jpath, fs = _fs(spark, path)
+    folder, name = path.rsplit("/", 1)
+    draft, _ = _fs(spark, f"{folder}/_{name}-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.exists(jpath):
+        fs.rename(draft, jpath)
+
+
+def committed_attempt(spark: SparkSession, root: str) -> str | None:
+    """The committed attempt folder under ``root``, if any."""
+    name = read_text(spark, f"{root}/{MARKER}")
+    if name is None:
+        return None
     if not name:
         raise RuntimeError(f"empty commit marker {root}/{MARKER}: delete it to write the batch again")
     return f"{root}/{name}"
@@ -70,16 +92,7 @@ def commit_once(spark: SparkSession, root: str, write: Callable[[str], object])
         return done
     name = f"attempt={uuid.uuid4().hex}"
     write(f"{root}/{name}")
-    jpath, fs = _fs(spark, f"{root}/{MARKER}")
-    # The marker appears whole or not at all: it is written beside its place, then renamed.
-    draft, _ = _fs(spark, f"{root}/_{name}")
-    out = fs.create(draft, False)
-    try:
-        out.write(bytearray(name.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.exists(jpath):
-        fs.rename(draft, jpath)
+    write_text_once(spark, f"{root}/{MARKER}", name)
     done = committed_attempt(spark, root)
     if done is None:
         raise RuntimeError(f"could not commit {root}/{name}")

@@ -2,6 +2,10 @@
 
 Every read passes the fixed schema, so Spark neither infers types nor reads
 columns a job does not use (the projection reaches the Parquet scan).
+
+A table that only grows need not be written again to gain rows.  A folder may
+hold the new rows alone, with a list (``NAME.parts``) of all the places that
+make up the table: those it had before, in other folders, then the new one.
 """
 
 from __future__ import annotations
@@ -12,15 +16,35 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from podium import schemas
+from podium.sources.sinks import commit_once, read_text, write_text_once
 
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_parts(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The files or folders that make up stored table ``name``."""
+    listed = read_text(spark, os.path.join(data_dir, f"{name}.parts"))
+    return [table_path(data_dir, name)] if listed is None else listed.split("\n")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load stored table ``name`` from ``data_dir`` under its fixed schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(schemas.TABLES[name]).parquet(*table_parts(spark, data_dir, name))
+
+
+def append_rows(spark: SparkSession, data_dir: str, name: str, new: DataFrame, out_dir: str) -> DataFrame:
+    """Table ``name`` of ``data_dir`` with the rows of ``new`` appended, as a table of ``out_dir``.
+
+    Only the new rows are written; the files of ``data_dir`` stay as they are
+    and must be kept.  Calling this again after a failure, or after success,
+    adds nothing twice.
+    """
+    added = commit_once(spark, os.path.join(out_dir, f"{name}.added"),
+                        lambda path: new.write.mode("errorifexists").parquet(path))
+    write_text_once(spark, os.path.join(out_dir, f"{name}.parts"), "\n".join([*table_parts(spark, data_dir, name), added]))
+    return read_table(spark, out_dir, name)
 
 
 class Tables:

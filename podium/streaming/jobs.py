@@ -16,12 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium import schemas
 from podium.functions.catalog import WRITE_COMMANDS
 from podium.operators import commands as cmd
 from podium.operators.replay import Replay
-from podium.plans.replay import DEPENDS_ON, replay_from, write_snapshot
-from podium.sources.tables import Tables, read_table
+from podium.plans.replay import DEPENDS_ON, replay_from, row_counts, write_snapshot
+from podium.sources.tables import Tables
 from podium.sources.sinks import commit_once, committed_attempt, committed_batches
 from podium.streaming.log_stream import BATCH_COL, landed, read_batches, run_log_stream, write_batch_output
 
@@ -195,17 +194,12 @@ def stream_ingest_commands(spark: SparkSession, source_dir: str, state_dir: str,
         new_min = new.agg(F.min("seq")).first()[0]
         in_order = applied_max is None or new_min is None or new_min > applied_max
         if in_order and prev is not None:
-            rp = replay_from(spark, prev, new, secret)
+            base, rp = prev, replay_from(spark, prev, new, secret)
         else:
-            rp = _replay_so_far(spark, state_dir, work_dir, batch_id, secret, WRITE_COMMANDS)
-        commit_once(spark, os.path.join(snaps, f"{BATCH_COL}={batch_id}"), lambda path: write_snapshot(rp, path))
+            base, rp = state_dir, _replay_so_far(spark, state_dir, work_dir, batch_id, secret, WRITE_COMMANDS)
+        commit_once(spark, os.path.join(snaps, f"{BATCH_COL}={batch_id}"), lambda path: write_snapshot(rp, base, path))
 
     run_log_stream(spark, source_dir, work_dir, derive, files_per_batch)
     done = committed_batches(spark, snaps)
     latest = max(done, key=lambda p: int(p.split(f"{BATCH_COL}=")[1].split("/")[0]))
-    parts = [read_table(spark, latest, name).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(name).alias("table_name"), "rows") for name in schemas.STATE_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return row_counts(spark, latest)

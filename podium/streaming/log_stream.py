@@ -6,8 +6,8 @@ processes each micro-batch in ``foreachBatch``:
 1. *Land*: the batch's rows, one per seq, minus the seqs already landed,
    are written to the landed log under ``batch=<id>``, partitioned by
    ingest date.  Only landed partitions between the batch's
-   first and last date are read (copies of a seq are identical, so they
-   share an ingest date).
+   first and last date are read, and those without a date (copies of a seq
+   are identical, so they share an ingest date or have none).
 2. *Derive*: each job turns the newly landed rows into its own output,
    written under the batch id.
 
@@ -76,9 +76,9 @@ def land(batch: DataFrame, batch_id: int, landed_dir: str) -> DataFrame:
     spark = batch.sparkSession
     rows = batch.dropDuplicates(["seq"]).withColumn(DATE_COL, F.to_date("ingest_ts"))
     first, last = rows.agg(F.min(DATE_COL), F.max(DATE_COL)).first()
-    seen = (landed(spark, landed_dir).filter((F.col(BATCH_COL) < batch_id) & F.col(DATE_COL).between(first, last))
-            .select(DATE_COL, "seq"))
-    rows = rows.join(seen, [DATE_COL, "seq"], "left_anti")
+    near = F.col(DATE_COL).isNull() | F.col(DATE_COL).between(first, last)
+    seen = landed(spark, landed_dir).filter((F.col(BATCH_COL) < batch_id) & near).select("seq")
+    rows = rows.join(seen, "seq", "left_anti")
     commit_once(spark, f"{landed_dir}/{BATCH_COL}={batch_id}",
                 lambda path: rows.write.mode("errorifexists").partitionBy(DATE_COL).parquet(path))
     return (landed(spark, landed_dir).filter(F.col(BATCH_COL) == batch_id)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from podium.plans import replay as RP
-from podium.sources.tables import Tables
+from podium.sources.tables import Tables, read_table, table_parts
 from tests import replay_model
 from tests.conftest import DATA_ROOT
 from tests.oracle import assert_same_rows, norm, rows_of
@@ -63,3 +64,30 @@ def test_status_history_gives_the_status_at_any_seq(spark, case):
                  if p.from_seq <= cut and (p.to_seq is None or cut < p.to_seq)}
         assert found == statuses
     assert all(sum(p.to_seq is None for p in ps) == 1 for ps in periods.values())
+
+
+def test_growing_tables_keep_their_files(spark, tmp_path):
+    d = os.path.join(DATA_ROOT, "sf0.001")
+    out = str(tmp_path / "updated")
+    first = RP.replay_registrations(spark, d, out_dir=out)
+    stored, added = table_parts(spark, out, "user_registered_for_event")
+    assert stored == os.path.join(d, "user_registered_for_event.parquet")
+    new = spark.read.parquet(added).count()
+    assert 0 < new == first.count() - spark.read.parquet(stored).count()
+    again = RP.replay_registrations(spark, d, out_dir=out)  # a retry
+    assert again.count() == first.count() and table_parts(spark, out, "user_registered_for_event") == [stored, added]
+
+
+def test_batches_share_the_stored_files(spark, tmp_path):
+    d = os.path.join(DATA_ROOT, "odd")
+    log = Tables(spark, d).command_log
+    cuts = [None, *[r[0] for r in log.select("seq").distinct().orderBy("seq").collect()][::len(log.columns) * 90][1:3], None]
+    state = d
+    for i, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        batch = log.filter(F.lit(True) if low is None else F.col("seq") > low).filter(F.lit(True) if high is None else F.col("seq") <= high)
+        state = RP.apply_batch(spark, state, batch, str(tmp_path), str(i))
+    assert len(table_parts(spark, state, "user_attends_talk")) == 1 + len(cuts) - 1
+    whole = RP.ingest_command_log(spark, d, str(tmp_path / "whole"))
+    assert whole.count() == 8
+    for table in RP.SNAPSHOT_TABLES.values():
+        assert_same_rows(rows_of(read_table(spark, state, table)), rows_of(read_table(spark, str(tmp_path / "whole"), table)))
