@@ -176,18 +176,21 @@ class Tokenizer:
             self._vocabulary = spark.sparkContext.broadcast(file.read())
 
     def encode(self, text: Column) -> Column:
-        """Token ids (array of int) of whole texts; null counts as empty."""
+        """Token ids (array of int) of whole texts.
+
+        Null counts as empty; bytes that are not UTF-8 become replacement characters.
+        """
         vocabulary = self._vocabulary
 
         @F.arrow_udf("array<int>")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _encoder(vocabulary.value)
             for texts in batches:
-                ids = [codec.encode(t.as_py() or "") for t in texts]
+                ids = [codec.encode((t.as_py() or b"").decode("utf-8", "replace")) for t in texts]
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, "<i4")])))
 
-        return encoded(text)
+        return encoded(text.cast("binary"))
 
     def decode(self, ids: Column) -> Column:
         """The text that token ids stand for, special tokens included; null for null."""

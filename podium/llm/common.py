@@ -63,6 +63,9 @@ def numbered(df: DataFrame, order: list[Column], name: str) -> DataFrame:
 
 
 def sampled_ids(df: DataFrame, doc_id: str, n: int) -> DataFrame:
-    """Up to ``n`` distinct ids (column ``id``), the same ones on every run: those with the smallest hashes."""
-    ids = df.select(F.col(doc_id).alias("id")).filter("id is not null").distinct()
-    return ids.orderBy(uniform("id"), "id").limit(n)
+    """About ``n`` distinct ids (column ``id``), or all if there are fewer; the same ones on every run.
+
+    An id is taken if its hash lies below the share wanted, so no task compares them all.
+    """
+    ids = df.select(F.col(doc_id).alias("id")).filter("id is not null")
+    return ids.filter(uniform("id") < n / max(ids.count(), 1)).distinct()

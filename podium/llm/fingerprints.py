@@ -24,7 +24,12 @@ from xxhash import xxh64_intdigest
 
 HASHES = 128  # hashes kept per text: the estimated overlap has a standard error below 0.045
 DIGITS = 8
-LONG = 200  # bytes; longer runs without white space are no words
+
+# Runs are also cut after a byte of this class that follows another one at a distance of two.  In a run
+# without white space, such as encoded data, that happens every 64 bytes or so, and the cuts depend on the
+# bytes around them alone: an edit elsewhere moves none.  A word that is cut is cut alike everywhere.
+ANCHORS = "".join(f"\\x{b:02x}" for b in range(3, 256, 8) if not chr(b).isspace())
+CUT = re.compile(rf"([{ANCHORS}]\S[{ANCHORS}])(?=\S)".encode())
 
 # A character (UTF-8) of a script written without spaces between words: Thai, Lao, Tibetan,
 # Burmese, Khmer, kana and Chinese characters.
@@ -34,16 +39,14 @@ UNSPACED = (rb"(?:\xE0[\xB8-\xBF][\x80-\xBF]|\xE1(?:[\x80-\x81]|\x82(?=[\x80-\x9
 HAS_UNSPACED = re.compile(UNSPACED)
 MAY_START = re.compile(rb"[\xE0\xE1\xE3-\xE9\xEF\xF0]")  # their first bytes, which are found faster
 PIECES = re.compile(UNSPACED + rb"|(?:(?!" + UNSPACED + rb").)+", re.DOTALL)
-CHARACTERS = re.compile(rb"[^\x80-\xBF][\x80-\xBF]*|[\x80-\xBF]+")
 
 
 def units(text: bytes) -> list[bytes]:
-    """What phrases are made of: words, and single characters of unspaced scripts and of very long runs."""
-    words = text.split()
-    if max(map(len, words), default=0) <= LONG and not (MAY_START.search(text) and HAS_UNSPACED.search(text)):
-        return words
-    pieces = (p for w in words for p in (PIECES.findall(w) if HAS_UNSPACED.search(w) else (w,)))
-    return [u for p in pieces for u in (CHARACTERS.findall(p) if len(p) > LONG else (p,))]
+    """What phrases are made of: words, cut at ``ANCHORS``, and single characters of unspaced scripts."""
+    if not (MAY_START.search(text) and HAS_UNSPACED.search(text)):
+        return CUT.sub(rb"\1 ", text).split()
+    return [u for w in text.split() for p in (PIECES.findall(w) if HAS_UNSPACED.search(w) else (w,))
+            for u in CUT.sub(rb"\1 ", p).split()]
 
 
 def phrase_hashes(text: bytes) -> np.ndarray:

@@ -18,6 +18,7 @@ SHARDS = 40
 SHINGLE_WORDS, MAX_BITS = 3, 2
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.5
+KNOWN_FROM = 0.3  # texts of a learned language score 0.4 and more, other scripts near 0
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY, END_ID = "word_bpe_49k.json", 2
@@ -103,18 +104,18 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").filter("toxic is not null")
     labels = labels.filter(remainder(F.col("doc_id"), 3) != 1)
-    share = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    model = toxicity.learn_toxicity(docs.filter(remainder(F.col("doc_id"), 3) != 1), labels.filter("toxic = 1"),
-                                    min(max(share, 0.001), 0.9))
+    # Half a document of either kind more keeps the share off 0 and 1, however rare a kind is.
+    share = labels.agg((F.count_if(F.col("toxic") == 1) + 0.5) / (F.count("*") + 1)).first()[0]
+    model = toxicity.learn_toxicity(docs.filter(remainder(F.col("doc_id"), 3) != 1), labels.filter("toxic = 1"), share)
     scored = docs.select("doc_id", (remainder(F.col("doc_id"), 3) == 1).alias("held_out"),
                          toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
-def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add a struct ``quality`` of scores, learned from the labels that aren't held out (one in five is)."""
+def with_quality(docs: DataFrame, labels: DataFrame, name: str = "quality") -> DataFrame:
+    """Add a struct ``name`` of scores, learned from the labels that aren't held out (one in five is)."""
     model = quality_classifier.learn_quality(docs, labels.filter(remainder(F.col("doc_id"), 5) != 0))
-    return docs.withColumn("quality", quality_classifier.quality_scores(F.col("text"), F.col("source"), F.col("lang"), model))
+    return docs.withColumn(name, quality_classifier.quality_scores(F.col("text"), F.col("source"), F.col("lang"), model))
 
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:

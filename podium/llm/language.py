@@ -57,7 +57,7 @@ def _profile_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     totals: dict[str, Counter] = defaultdict(Counter)
     for batch in batches:
         for lang, text in zip(*batch.columns, strict=True):
-            grams, counts = gram_counts(text.as_py())
+            grams, counts = gram_counts(text.as_py().decode("utf-8", "replace"))
             totals[lang.as_py()].update(dict(zip(grams.tolist(), counts.tolist(), strict=True)))
     for lang, found in totals.items():
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found.keys(), pa.int64()),
@@ -65,18 +65,21 @@ def _profile_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def learn_profiles(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-                   per_language: int = 1000) -> dict[str, list[int]]:
+                   per_language: int = 1000, least_share: float = 1e-4) -> dict[str, list[int]]:
     """Profiles of every language in ``docs``: its ``TOP`` n-grams, most frequent first.
 
-    At most about ``per_language`` documents of each, chosen by a hash of their
-    id, are read.  Rows without text or language teach nothing.
+    About ``per_language`` documents of each, chosen by a hash of their id, are
+    read.  Rows without text or language teach nothing, nor do labels that fewer
+    than ``least_share`` of the labelled rows have, which are taken for mistakes.
     """
-    known = docs.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    ids = top_k_per_group(known.select(F.col(lang).alias("of"), F.col(doc_id).alias("id")), "of", per_language,
-                          [uniform("id"), F.col("id")])
-    # Bounded by the number of languages times per_language, two short columns each.
-    chosen = known.join(F.broadcast(ids.distinct()), (F.col(doc_id) == F.col("id")) & (F.col(lang) == F.col("of")), "left_semi")
-    counts = chosen.select(lang, text).mapInArrow(_profile_counts, "lang string, gram long, n long")
+    known = docs.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
+        F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).cast("binary").alias("text"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    # At most 1 / least_share rows.
+    common = F.broadcast(sizes.filter(F.col("size") >= least_share * total))
+    chosen = known.join(common, "lang").filter(F.coalesce(uniform("id"), F.lit(0.0)) * F.col("size") < per_language)
+    counts = chosen.select("lang", "text").mapInArrow(_profile_counts, "lang string, gram long, n long")
     ranked = top_k_per_group(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "lang", TOP,
                              [F.desc("n"), F.col("gram")])
     profiles = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "gram"))).alias("top"))
@@ -89,7 +92,7 @@ def identify(text: Column, profiles: dict[str, list[int]]) -> Column:
     The score is 1 for a document whose n-grams stand exactly where the profile
     has them, and 0 if it shares none.  Texts without a letter, and null, give
     ``UNKNOWN`` and 0, and so do all if no profile was learned.  Ties go to the
-    first language in alphabetical order.
+    first language in alphabetical order.  Bytes that are not UTF-8 count as no letters.
     """
     names = sorted(profiles)
     known = np.unique(np.array([g for n in names for g in profiles[n]], dtype=np.uint64))
@@ -97,8 +100,8 @@ def identify(text: Column, profiles: dict[str, list[int]]) -> Column:
     for row, name in zip(ranks, names, strict=True):
         row[np.searchsorted(known, np.array(profiles[name], dtype=np.uint64))] = np.arange(len(profiles[name]))
 
-    def one(value: str | None) -> tuple[str, float]:
-        own = top_grams(value or "")
+    def one(value: bytes | None) -> tuple[str, float]:
+        own = top_grams((value or b"").decode("utf-8", "replace"))
         if not len(own) or not names:
             return UNKNOWN, 0.0
         at = np.minimum(np.searchsorted(known, own), len(known) - 1)
@@ -115,4 +118,4 @@ def identify(text: Column, profiles: dict[str, list[int]]) -> Column:
                 [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 ["lang_pred", "score"])
 
-    return identified(text)
+    return identified(text.cast("binary"))

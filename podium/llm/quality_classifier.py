@@ -156,7 +156,7 @@ def _view_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   source: str = "source", lang: str = "lang", sample: int = 3000) -> QualityModel | None:
-    """Co-train on up to ``sample`` documents each of the good, the bad and the unlabelled ones.
+    """Co-train on about ``sample`` documents each of the good, the bad and the unlabelled ones.
 
     ``labels`` has ``doc_id, quality`` (1 good, 0 bad; null is no label).  Classes
     are drawn apart, so a rare one is learned too.  None if no document is
@@ -167,7 +167,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     sizes = {r["quality"]: r["count"] for r in rated.groupBy("quality").count().collect()}
     if len(sizes) < 2:
         return None
-    # Bounded by three times `sample` ids.
+    # About three times `sample` ids.
     good, bad = (sampled_ids(rated.filter(F.col("quality") == q), "doc_id", sample)
                  .withColumn("quality", F.lit(q).cast("int")) for q in (1, 0))
     others = sampled_ids(docs.join(rated, docs[doc_id] == rated["doc_id"], "left_anti"), doc_id, sample)

@@ -3,8 +3,8 @@
 Texts are measured with Spark expressions.  For each language and source a
 mergeable quantile sketch (KLL) of every share gives its median and a high
 quantile, and a document is dropped when a share lies far above both.  What is
-normal differs between groups, so limits follow them; a group with few
-documents uses the merged sketches of its language.
+normal differs between groups, so limits follow them; the fewer documents a
+group has, the more it leans on the merged sketches of its language.
 """
 
 from __future__ import annotations
@@ -17,13 +17,13 @@ from podium.llm.common import WORD, free_name
 SYMBOLS = r"[#*$%&|<>]"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# Per share: what it divides, how many any document may have before they count, and
-# the excess over the group's limit that always passes, for groups without spread.
-# The free counts are about one repeated passage: in a short text it is a large share.
+# Per share: what it divides, how many are expected by chance, and the excess over the
+# group's limit that always passes, for groups without spread.  Chance counts grow with
+# the square root of the text's size, as one repeated passage is a large share of a short text.
 SHARES = {
     "symbol_share": ("n_symbols", "word_chars", 0, 0.02),
-    "dup_line_share": ("n_dup_lines", "n_lines", 2, 0.05),
-    "repeat_share": ("n_repeat_words", "n_words", 40, 0.05),
+    "dup_line_share": ("n_dup_lines", "n_lines", 0.6, 0.05),
+    "repeat_share": ("n_repeat_words", "n_words", 2, 0.05),
     "word_length": ("word_chars", "n_words", 0, 0.5),
 }
 
@@ -71,18 +71,19 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _share(name: str) -> Column:
-    over, under, free, _ = SHARES[name]
-    return F.try_divide(F.greatest(F.col(over) - free, F.lit(0)), F.col(under))
+    over, under, chance, _ = SHARES[name]
+    return F.try_divide(F.greatest(F.col(over) - chance * F.sqrt(under), F.lit(0.0)), F.col(under))
 
 
 def limits(docs: DataFrame, by: tuple[str, str], high: float = 0.85, spread: float = 6.0,
-           least: int = 200) -> DataFrame:
+           weight: int = 200) -> DataFrame:
     """Upper limits per group of measured documents: the two columns ``by`` and ``SHARES``.
 
     A limit is the ``high`` quantile plus ``spread`` times its distance from the
     median plus the share's own margin.  The quantile leaves room for junk above
-    it, which so can't raise the limit.  Groups with under ``least`` documents
-    take the limits of all groups with the same first column.
+    it, which so can't raise the limit.  Each group's own limit is averaged with
+    that of all groups with the same first column, which counts like ``weight``
+    documents: small groups follow the others, large ones themselves.
     """
     outer, inner = by
     own = docs.groupBy(outer, inner).agg(F.count("*").alias("n"), *[
@@ -90,11 +91,15 @@ def limits(docs: DataFrame, by: tuple[str, str], high: float = 0.85, spread: flo
     merged = own.groupBy(F.col(outer).alias("outer")).agg(*[
         F.kll_merge_agg_double(s).alias(f"{s}_all") for s in SHARES])
 
-    def limit(name: str) -> Column:
-        sketch = F.when(F.col("n") >= least, F.col(name)).otherwise(F.col(f"{name}_all"))
+    def of_sketch(sketch: Column, margin: float) -> Column:
         middle, upper = (F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q)))
                          for q in (0.5, high))
-        return (upper + F.lit(spread) * (upper - middle) + F.lit(SHARES[name][3])).alias(name)
+        return upper + F.lit(spread) * (upper - middle) + F.lit(margin)
+
+    def limit(name: str) -> Column:
+        alone, together = (of_sketch(F.col(c), SHARES[name][3]) for c in (name, f"{name}_all"))
+        own_weight = F.col("n") / (F.col("n") + weight)
+        return F.coalesce(alone * own_weight + together * (1 - own_weight), together).alias(name)
 
     return own.join(merged, F.col(outer).eqNullSafe(F.col("outer"))).select(outer, inner, *map(limit, SHARES))
 

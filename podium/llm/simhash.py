@@ -150,6 +150,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, tex
     row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
     keep = groups.groupBy("component").agg(F.min(row).alias("row")).select("row.doc_id", "row.text_key")
     key = free_name(docs, "row_key")
-    keep = keep.select(F.struct(F.col("doc_id").alias("id"), F.col("text_key").alias("text")).alias(key))
-    own = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
+
+    def row_key(row_id: str, text_hash: Column) -> Column:
+        return F.concat(F.coalesce(F.col(row_id).cast("string"), F.lit("")), F.lit(" "), text_hash.cast("string")).alias(key)
+
+    # One string, so that the join and the removal of repeats share a partitioning: texts are shuffled once.
+    keep, own = keep.select(row_key("doc_id", F.col("text_key"))), row_key(doc_id, F.xxhash64(text))
     return docs.withColumn(key, own).join(keep, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -75,7 +75,7 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def learn_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, doc_id: str = "doc_id", text: str = "text",
                    sample: int = 10_000, vocabulary: int = 4000, least: int = 3) -> ToxicityModel:
-    """Fit a model on up to ``sample`` confirmed and ``sample`` unlabelled documents.
+    """Fit a model on about ``sample`` confirmed and ``sample`` unlabelled documents.
 
     ``confirmed`` has the ids (``doc_id``) of toxic documents; all of ``docs`` may
     serve as unlabelled text.  The features are the up to ``vocabulary`` words,
@@ -83,7 +83,7 @@ def learn_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, doc_id:
     that set them apart best.
     Without confirmed documents every document gets the score 0.
     """
-    # Bounded by twice `sample` ids.
+    # About twice `sample` ids.
     ids = (sampled_ids(confirmed, "doc_id", sample).withColumn("toxic", F.lit(True))
            .unionByName(sampled_ids(docs, doc_id, sample).withColumn("toxic", F.lit(False))))
     rows = (docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"))

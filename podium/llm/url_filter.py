@@ -71,9 +71,17 @@ def judge_addresses(pages: DataFrame, rules: list[tuple[str, str]], url: str = "
 
     The longest fitting rule decides; other pages are blocked if the trees,
     fitted on about ``sample`` addresses that rules decide, find that likelier.
-    Without both verdicts among them every other page is allowed.
+    Without both verdicts among them every other page is allowed.  Columns of
+    ``pages`` with the four names are replaced; all others stay.
     """
-    pages = match_rules(address_parts(pages.drop("host", "path", "rule", "verdict"), url), rules)
+    # The caller's columns travel in one struct, so that none can clash with a feature.
+    kept = [F.col(c) for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    pages = match_rules(address_parts(pages.select(F.struct(*kept).alias("page"), F.col(url).alias("url"))), rules)
+    return _judged(pages, sample, trees, depth, seed).select("page.*", "host", "path", "rule", "verdict")
+
+
+def _judged(pages: DataFrame, sample: int, trees: int, depth: int, seed: int) -> DataFrame:
+    """``judge_addresses`` for a table ``page, url, host, path, rule, rule_verdict``."""
     blocked = (F.col("rule_verdict") == "block").cast("double")
     known = pages.filter("rule_verdict is not null")
     n, n_blocked = known.agg(F.count("*"), F.sum(blocked)).first()
@@ -86,16 +94,15 @@ def judge_addresses(pages: DataFrame, rules: list[tuple[str, str]], url: str = "
         F.log1p(F.count("*").cast("double")).alias("suffix_seen"))
 
     def with_features(df: DataFrame) -> DataFrame:
-        full = lexical_features(df, url).join(endings, "suffix", "left").fillna(
+        full = lexical_features(df).join(endings, "suffix", "left").fillna(
             {"suffix_blocked": share, "suffix_seen": 0.0})
         return VectorAssembler(inputCols=LEXICAL, outputCol="features").transform(full)
 
-    train = with_features(known.filter(uniform(F.lit(seed), F.col(url)) < sample / n)).withColumn("label", blocked)
+    train = with_features(known.filter(uniform(F.lit(seed), F.col("url")) < sample / n)).withColumn("label", blocked)
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed).fit(train.select("features", "label"))
     scored = model.transform(with_features(pages))
-    return _verdict(scored, F.when(F.col("prediction") == 1, "block").otherwise("allow")).drop(
-        "features", "rawPrediction", "probability", "prediction", "suffix", *LEXICAL)
+    return _verdict(scored, F.when(F.col("prediction") == 1, "block").otherwise("allow"))
 
 
 def _verdict(pages: DataFrame, otherwise: Column) -> DataFrame:
-    return pages.withColumn("verdict", F.coalesce("rule_verdict", otherwise)).drop("rule_verdict")
+    return pages.withColumn("verdict", F.coalesce("rule_verdict", otherwise))

@@ -53,6 +53,23 @@ def test_limits_follow_the_group(spark):
     assert quality_rules.within_limits(measured.limit(0)).count() == 0
 
 
+def test_no_jump_between_sizes_of_texts_and_groups(spark):
+    # Made-up measures: a clean group, and texts of 40 to 100 words with 45% of them repeated.
+    clean = [(i, "en", "s", 100, 500, 0, 0, 0, 9) for i in range(400)]
+    short = [(1000 + n, "en", "s", n, 5 * n, 0, 0, int(0.45 * n), 5) for n in range(40, 101)]
+    schema = ["doc_id", "lang", "source", *quality_rules.MEASURES, "n_lines"]
+    out = quality_rules.within_limits(spark.createDataFrame(clean + short, schema)).filter("not within").collect()
+    assert {r.n_words for r in out} == set(range(min(r.n_words for r in out), 101)) and min(r.n_words for r in out) < 50
+    # A group's limits move from those of its language to its own, little by little.
+    found = []
+    for n in (150, 199, 200, 201, 250):
+        rows = clean * 3 + [(5000 + i, "en", "t", 100, 500 + 10 * (i % 9), 0, 0, 0, 9) for i in range(n)]
+        limits = quality_rules.limits(spark.createDataFrame(rows, schema), ("lang", "source"))
+        found.append(limits.filter("source = 't'").first().word_length)
+    steps = [b - a for a, b in zip(found, found[1:], strict=False)]
+    assert all(s >= -0.02 for s in steps) and max(steps[1], steps[2]) < 0.05 < found[-1] - 5.5
+
+
 def test_repetitive_texts_go_and_good_ones_stay(spark, mid_dir, tmp_path):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "lang", "source", "text")
     # Made-up texts: 600 different words in lines of 15, and a footer line after every second or every third one.
@@ -223,10 +240,13 @@ def test_addresses(spark):
         "x.com/en/": ("", "", None), "": ("", "", None), None: ("", "", None), "http:///en/": ("", "/en/", None),
         "ftp://É.COM/\nb": ("É.com", "/\nb", "com/"),
     }
-    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(cases)], "page_id long, url string, suffix string")
+    own = ("suffix", "suffix_blocked", "entropy", "rule_verdict", "page", "features")
+    pages = spark.createDataFrame([(i, u, *own) for i, u in enumerate(cases)],
+                                  ", ".join(["page_id long, url string", *[f"{c} string" for c in own]]))
     rows = url_filter.judge_addresses(pages, RULES).orderBy("page_id").collect()
     assert [(r.host, r.path, r["rule"]) for r in rows] == list(cases.values())
     assert {r.verdict for r in rows} <= {"allow", "block"}
+    assert all(r[c] == c for r in rows for c in own)
     assert all(r.verdict == dict(RULES)[r["rule"]] for r in rows if r["rule"])
     assert url_filter.judge_addresses(pages.limit(0), RULES).count() == 0
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -96,12 +99,21 @@ def test_half_edited_texts_without_spaces(first, last):
 
 
 def test_phrases_are_made_of_words_and_unspaced_characters():
-    text = "über 서울 시 iPhone手机 ไทย " + "é" * 150
-    assert fingerprints.units(text.encode()) == [
-        u.encode() for u in ["über", "서울", "시", "iPhone", "手", "机", *"ไทย", *"é" * 150]]
+    text = "über 서울 시 iPhone手机 ไทย"
+    assert fingerprints.units(text.encode()) == [u.encode() for u in ["über", "서울", "시", "iPhone", "手", "机", *"ไทย"]]
     assert b"".join(fingerprints.units(b"\xe4\xb8 \x80\xff")) == b"\xe4\xb8\x80\xff"
 
 
+def test_runs_of_any_length_are_cut_by_their_content():
+    # Made-up encoded data without white space.
+    data = base64.b64encode(random.Random(1).randbytes(3000))
+    for n in (150, 199, 200, 201, 202, 400):
+        assert abs(len(fingerprints.units(data[:n + 1])) - len(fingerprints.units(data[:n]))) <= 1
+    pieces = fingerprints.units(data)
+    assert b"".join(pieces) == data and 30 < len(pieces) < 120
+    assert len(set(pieces) & set(fingerprints.units(b"edit" + data[700:]))) > 0.6 * len(pieces)
+
+
 def test_edited_texts(spark):
     texts = {1: "abcd", 2: None, 3: "xy", 5: "", 8: "é" * 9, 9: "one two three four five six"}
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, tail string")
@@ -174,3 +186,30 @@ def test_quality_without_labels_keeps_all(spark):
     assert quality_classifier.learn_quality(docs, labels) is None
     scores = quality_classifier.quality_scores(F.col("text"), F.col("source"), F.col("lang"), None)
     assert [r.q.score for r in docs.select(scores.alias("q")).collect()] == [1.0, 1.0]
+
+
+def test_bytes_that_are_no_text(spark):
+    # Made-up damage: a byte that no UTF-8 text has.
+    damaged = spark.range(1).select(F.lit(bytearray(b"the c\xffat")).cast("string").alias("text"))
+    codec = bpe.Tokenizer(spark, VOCABULARY)
+    ids = damaged.select(codec.encode(F.col("text"))).first()[0]
+    assert ids == Library.from_file(VOCABULARY).encode("the c\ufffdat", add_special_tokens=False).ids
+    found = damaged.select(language.identify(F.col("text"), {"en": [ord("t"), ord("h")]}).alias("f")).first().f
+    assert found.lang_pred == "en" and found.score > 0
+
+
+def test_distance_of_every_gram():
+    # The definition, gram by gram, on made-up texts.
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("abcde  -é", k=draw.randrange(1, 400))) for _ in range(40)]
+
+    def ranked(text: str) -> list[str]:
+        plain = re.sub("[^a-zé]+", " ", text)
+        counts = Counter(g for n in (1, 2, 3) for g in (plain[i:i + n] for i in range(len(plain) - n + 1)) if g != " ")
+        return sorted(counts, key=lambda g: (-counts[g], [0] * (3 - len(g)) + [ord(c) if c != " " else 1 for c in g]))[:language.TOP]
+
+    def number(gram: str) -> int:
+        return sum((ord(c) if c != " " else 1) << 21 * i for i, c in enumerate(reversed(gram)))
+
+    for text in texts:
+        assert language.top_grams(text).tolist() == [number(g) for g in ranked(text)]
