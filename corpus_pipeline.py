@@ -16,14 +16,15 @@ from podium.llm.common import free_name, read_table, staged, word_count
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier finds good."""
-    judged = jobs.with_quality(docs, read_table(spark, sf_dir, "labels"))
-    return judged.filter(F.col("quality.score") >= jobs.GOOD_FROM).select(*docs.columns)
+    name = free_name(docs, "quality")
+    judged = jobs.with_quality(docs, read_table(spark, sf_dir, "labels"), name)
+    return judged.filter(F.col(name)["score"] >= jobs.GOOD_FROM).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages learned; the rest, such as texts without a letter, go."""
+    """Documents in one of the languages learned; texts in other scripts or without a letter go."""
     found = language.identify(F.col("text"), jobs.language_profiles(docs, None))
-    return docs.filter(found["lang_pred"] != language.UNKNOWN)
+    return docs.filter((found["lang_pred"] != language.UNKNOWN) & (found["score"] >= jobs.KNOWN_FROM))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
