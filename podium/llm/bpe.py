@@ -26,7 +26,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
           rf"| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Most entries of the tables that remember results; a full one starts anew.
-CACHED_PIECES, CACHED_LENGTH, CACHED_PAIRS = 300_000, 64, 250_000
+CACHED_PIECES, CACHED_LENGTH, CACHED_PAIRS = 200_000, 64, 150_000
 
 
 def byte_letters() -> list[str]:
@@ -186,9 +186,12 @@ class Tokenizer:
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _encoder(vocabulary.value)
             for texts in batches:
-                ids = [codec.encode((t.as_py() or b"").decode("utf-8", "replace")) for t in texts]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, "<i4")])))
+                ids, ends = bytearray(), array("i", [0])  # held once, not per text and joined
+                for t in texts:
+                    ids += codec.encode((t.as_py() or b"").decode("utf-8", "replace")).data
+                    ends.append(len(ids) // 4)
+                values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
         return encoded(text.cast("binary"))
 
