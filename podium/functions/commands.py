@@ -66,7 +66,8 @@ def decode_lines(df: DataFrame, line: str = "line") -> DataFrame:
         distinct, lambda n: F.try_element_at(F.reverse(values), F.array_position(F.reverse(names), n).cast("int"))))
     args = F.when(F.size(distinct) < F.size(names), last).otherwise(F.col("_args"))
     quoted = F.regexp_replace(F.col(line), F.lit(_NEXT_NUMBER), F.lit('$1"$2"'))
-    has_number = F.exists("_kinds", lambda kind: kind != "STRING")
+    # Numbers too large for a double come back as the word Infinity, in quotes.
+    has_number = F.exists("_kinds", lambda kind: kind != "STRING") | F.contains("_body", F.lit('Infinity"'))
     out = (df.withColumn("_parts", wrapped)
            .withColumn("_top", F.when(F.coalesce(sealed, F.lit(False)), F.try_element_at("_parts", F.lit(1))))
            .withColumn("_cmd", F.try_element_at(F.map_keys("_top"), F.lit(1)))

@@ -20,11 +20,16 @@ from podium.functions.catalog import WRITE_COMMANDS
 from podium.operators import commands as cmd
 from podium.operators.replay import Replay
 from podium.plans.replay import DEPENDS_ON, replay_from, row_counts, write_snapshot
+from podium.session import shared_dir
 from podium.sources.tables import Tables
-from podium.sources.sinks import commit_once, committed_attempt, committed_batches
+from podium.sources.sinks import commit_once, committed_attempt, committed_batches, write_table
 from podium.streaming.log_stream import BATCH_COL, landed, read_batches, run_log_stream, write_batch_output
 
 
+# Parts of the streamed status table; a batch writes again only those that it changes.
+STATUS_PARTS = 64
+
+
 def _out(work_dir: str, name: str) -> str:
     return os.path.join(work_dir, name)
 
@@ -128,19 +133,30 @@ def stream_talk_status(spark: SparkSession, source_dir: str, state_dir: str, wor
 
     A command's effect depends on accounts, events and talks created
     earlier in seq order, and a late line can change that history, so each
-    batch re-derives the statuses from the stored tables and the landed log
-    and replaces the status table.
+    batch derives the statuses from the stored tables and the landed log.  The
+    status table is split into ``STATUS_PARTS`` parts by talk, and only parts
+    where a status changed are written again; the latest copy of a part counts.
     """
     root = _out(work_dir, "status")
+    part = F.pmod(F.xxhash64("talk_id"), F.lit(STATUS_PARTS)).cast("int").alias("part")
+
+    def current(before: int | None = None) -> DataFrame:
+        written = read_batches(spark, root, "part int, talk_id string, status string, last_seq bigint")
+        if before is not None:
+            written = written.filter(F.col(BATCH_COL) < before)
+        latest = written.groupBy("part").agg(F.max(BATCH_COL).alias(BATCH_COL))  # one row per part
+        return written.join(latest, ["part", BATCH_COL]).filter("talk_id is not null").select("part", "talk_id", "status", "last_seq")
 
     def derive(new: DataFrame, batch_id: int) -> None:
         so_far = _replay_so_far(spark, state_dir, work_dir, batch_id, secret, DEPENDS_ON["replay_talks"])
-        write_batch_output(so_far.talk_status(), root, batch_id)
+        now = write_table(so_far.talk_status().select(part, "talk_id", "status", "last_seq"), shared_dir(spark, "statuses"))
+        was = current(batch_id)
+        touched = now.exceptAll(was).unionByName(was.exceptAll(now)).select("part").distinct()
+        # A part that lost its last talk is written with an empty row.
+        write_batch_output(touched.join(now, "part", "left").repartition("part"), root, batch_id)
 
     run_log_stream(spark, source_dir, work_dir, derive, files_per_batch)
-    st = read_batches(spark, root, "talk_id string, status string, last_seq bigint")
-    latest = st.agg(F.max(BATCH_COL)).scalar()
-    return st.filter(F.col(BATCH_COL) == latest).drop(BATCH_COL)
+    return current().drop("part")
 
 
 def stream_friendships(spark: SparkSession, source_dir: str, state_dir: str, work_dir: str, secret: str,

@@ -242,3 +242,9 @@ def test_lines_made_to_break_the_decoder(spark):
 
 def test_authorized_is_boolean(spark, small_dir):
     assert dict(P.authorize_commands(spark, small_dir).dtypes)["authorized"] == "boolean"
+
+
+def test_numbers_beyond_a_double_keep_their_spelling(spark):
+    lines = ['{"evaluation": {"login": "a", "rating": 1e999}}', '{"evaluation": {"login": "Infinity", "rating": "-1e999"}}']
+    got = C.decode(spark.createDataFrame(list(enumerate(lines)), "seq long, line string")).orderBy("seq").collect()
+    assert [r.args["rating"] for r in got] == ["1e999", "-1e999"] and got[1].args["login"] == "Infinity"
