@@ -91,3 +91,15 @@ def test_batches_share_the_stored_files(spark, tmp_path):
     assert whole.count() == 8
     for table in RP.SNAPSHOT_TABLES.values():
         assert_same_rows(rows_of(read_table(spark, state, table)), rows_of(read_table(spark, str(tmp_path / "whole"), table)))
+
+
+def test_state_at_a_seq(spark, tmp_path):
+    d = os.path.join(DATA_ROOT, "odd")
+    log = [tuple(r) for r in Tables(spark, d).command_log.collect()]
+    cut = sorted(row[0] for row in log)[len(log) // 2]
+    tables, _ = replay_model.replay([row for row in log if row[0] <= cut], _prior(spark, d), RP.DEFAULT_SECRET)
+    counts = {r.table_name: r["rows"] for r in RP.replay_to_seq(spark, d, cut, str(tmp_path / "then")).collect()}
+    assert counts == {table: len(rows) for table, rows in tables.items()}
+    for table in ("conf_talk", "user_evals_talk", "user_proposes_friends"):
+        want = [tuple(norm(x) for x in r) for r in tables[table]]
+        assert_same_rows(rows_of(read_table(spark, str(tmp_path / "then"), table)), want)
