@@ -206,7 +206,8 @@ def prefix_nodes(paths: DataFrame) -> DataFrame:
     children = edges.groupBy(F.col("above").alias("id")).agg(F.count("*").alias("n_children"))
     points = edges.select("id", F.col("above").alias("up"), F.element_at("chars", -1).alias("chars"), "before")
     root = ends.agg(F.count("*").alias("n")).filter("n > 0").select(
-        F.lit(ROOT).alias("id"), F.lit(None).cast("binary").alias("up"), F.lit(0).cast("long").alias("chars"), F.lit(0).cast("long").alias("before"))
+        F.lit(ROOT).alias("id"), F.lit(None).cast("binary").alias("up"), F.lit(0).cast("long").alias("chars"),
+        F.lit(0).cast("long").alias("before"))
     # Told: characters of all conversations that end here. Held: characters of the edge above, stored once.
     nodes = staged(points.unionByName(root).join(ends, "id", "left").join(children, "id", "left").select(
         "id", "up", F.coalesce("_n", F.lit(0)).alias("n_convs"), "low", F.col("n_children").isNull().cast("long").alias("n_leaves"),
