@@ -33,15 +33,11 @@ def _required_role():
 
 def outcomes(rp: Replay) -> DataFrame:
     d = rp.decoded
-    acc = rp.accounts.select(F.col("login").alias("_al"), F.col("pssw").alias("_ap"),
-                             F.col("role").alias("_ar"), F.col("since").alias("_as"))
+    role = F.col("caller_role")
     d = d.withColumn("_need", _required_role())
-    d = d.join(acc, d["login"] == acc["_al"], "left")
-    role_ok = F.when(F.col("_need") == "either", F.col("_ar").isin("usr", "org")).otherwise(F.col("_ar") == F.col("_need"))
-    cred_ok = F.coalesce((F.col("_ap") == F.col("password")) & role_ok & (F.col("_as") < F.col("seq")), F.lit(False))
-    authorized = (F.when(F.col("command") == "organizer", F.coalesce(F.col("secret") == rp.secret, F.lit(False)))
-                  .when(F.col("_need").isNotNull(), cred_ok).otherwise(F.lit(True)))
-    d = d.withColumn("_auth", authorized).drop("_al", "_ap", "_ar", "_as")
+    fits = F.coalesce((F.col("_need") == "either") & role.isNotNull() | (F.col("_need") == role), F.lit(False))
+    d = d.withColumn("_auth", F.when(F.col("command") == "organizer", F.col("secret_ok"))
+                     .when(F.col("_need").isNotNull(), fits).otherwise(F.lit(True)))
 
     # Entity existence at the line's seq.  Lines are split by command family
     # so each line joins only the entities its command names; the families

@@ -7,9 +7,9 @@ entities they name, plus a comparison of seqs:
 
 - accounts: the first valid claim on each login wins.  An organizer claim
   needs the secret; a user claim needs an organizer account created
-  earlier.  Because a user claim can take a login an organizer later asks
-  for, the organizer set is recomputed until it stops changing; that loop
-  only repeats while some login is claimed by both kinds of command.
+  earlier.  A user claim can take a login before an organizer asks for it,
+  and so undo what that organizer would have claimed.  Only such contests
+  are settled in rounds, each of which reads the contests still open.
 - events: the first valid claim on each name wins.
 - talks: the first command that would create an id is its creator; every
   other command on the id is "new" or "existing" by comparing its seq with
@@ -21,7 +21,8 @@ entities they name, plus a comparison of seqs:
 Stored tables are the state before every log line.  Entity tables are
 small next to the log, and are staged as Parquet in the shared checkpoint folder
 once built, so later joins do not recompute them and a lost executor never
-replays the whole lineage.
+replays the whole lineage.  Callers are checked before their commands are
+staged: staged commands carry the caller's role, never a password or the secret.
 """
 
 from __future__ import annotations
@@ -40,12 +41,12 @@ from podium.session import shared_dir
 # "Existed before every log line": stored rows get the smallest seq.
 BEFORE_LOG = -(2 ** 63)
 
-# Arguments kept as columns of the decoded commands.
-_WRITE_ARGS = {
-    "password": "password", "secret": "secret", "newlogin": "newlogin", "newpassword": "newpassword",
-    "eventname": "eventname", "talk": "talk", "title": "title", "speakerlogin": "speakerlogin",
-    "login2": "login2", "event": "event", "all_grades": "all",
+# Arguments kept as columns of the decoded commands, and those only needed to check and create accounts.
+_ARGS = {
+    "newlogin": "newlogin", "eventname": "eventname", "talk": "talk", "title": "title",
+    "speakerlogin": "speakerlogin", "login2": "login2", "event": "event", "all_grades": "all",
 }
+_CREDENTIALS = {"password": "password", "secret": "secret", "newpassword": "newpassword"}
 
 
 def stage(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -95,88 +96,96 @@ class Replay:
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         return stage(df, self.work_dir, name)
 
+    def _typed(self, log: DataFrame) -> DataFrame:
+        """Every distinct line of ``log`` with command, kind, typed arguments and credentials.
+
+        Redelivered copies are dropped first, on the raw rows.
+        """
+        lines = one_per_seq(log.select("seq", "ingest_ts", "line"))
+        return with_types_all(decode(lines)).withColumns({k: arg(v) for k, v in {**_ARGS, **_CREDENTIALS}.items()})
+
     @cached_property
     def decoded(self) -> DataFrame:
         """Every distinct line with command, kind and typed arguments (malformed kept).
 
-        Redelivered copies are dropped first (on the raw rows), then each
-        line is decoded once, projected to the replay's columns and staged;
-        every later step reads the staged table.
+        ``caller_role`` is the role of the account whose login and password
+        the line gives, if it was created earlier; ``secret_ok`` says whether
+        the line gives the platform's secret.  Each line is decoded once,
+        projected to the replay's columns and staged; every later step reads
+        the staged table.
         """
-        distinct_lines = one_per_seq(self.raw_log.select("seq", "ingest_ts", "line"))
-        t = with_types_all(decode(distinct_lines)).withColumns({k: arg(v) for k, v in _WRITE_ARGS.items()})
-        cols = ["seq", "ingest_ts", "command", "kind", "login", "start_ts", "end_ts", "room", "grade",
-                "limit_n", "bad_argument", "malformed", *_WRITE_ARGS]
+        acc = self.accounts.filter(F.col("role").isin("usr", "org")).select(
+            F.col("login").alias("_al"), F.col("pssw").alias("_ap"), F.col("role").alias("_ar"), F.col("since").alias("_as"))
+        t = self._typed(self.raw_log)
+        t = t.join(acc, t["login"] == acc["_al"], "left").withColumns({
+            "caller_role": F.when((F.col("_ap") == F.col("password")) & (F.col("_as") < F.col("seq")), F.col("_ar")),
+            "secret_ok": F.coalesce(F.col("secret") == self.secret, F.lit(False))})
+        cols = ["seq", "ingest_ts", "command", "kind", "login", "caller_role", "secret_ok", "start_ts", "end_ts",
+                "room", "grade", "limit_n", "bad_argument", "malformed", *_ARGS]
         return self._stage(t.select(*cols), "commands")
 
-    @cached_property
-    def writes(self) -> DataFrame:
-        """Well-formed write commands, one per seq."""
-        return self.decoded.filter(F.col("kind") == "write").drop("malformed", "kind", "limit_n")
-
-    def _cmd(self, name: str) -> DataFrame:
-        return self.writes.filter(F.col("command") == name)
+    def _allowed(self, command: str, role: str) -> DataFrame:
+        """Well-formed write commands of one kind whose caller had ``role``, one per seq."""
+        return self.decoded.filter((F.col("command") == command) & ~F.col("bad_argument")
+                                   & (F.col("caller_role") == role)).drop("malformed", "kind", "limit_n")
 
     # ------------------------------------------------------------------ accounts
 
-    @staticmethod
-    def _with_auth(cmds: DataFrame, accounts: DataFrame, role: str | None) -> DataFrame:
-        """Add ``authorized``: login and password match an account of ``role`` created earlier.
+    @cached_property
+    def _claims(self) -> DataFrame:
+        """Claims on logins not stored: seq, login, pssw, role and the caller (null for organizer claims).
 
-        ``role`` None accepts usr or org.  Accounts hold one row per login.
+        Kept are each login's first organizer claim with the right secret, and
+        the user claims whose caller gives the password of an organizer that
+        is stored or claimed earlier.
         """
-        acc = accounts.select(F.col("login").alias("_al"), F.col("pssw").alias("_ap"),
-                              F.col("role").alias("_ar"), F.col("since").alias("_as"))
-        j = cmds.join(acc, cmds["login"] == acc["_al"], "left")
-        role_ok = F.col("_ar").isin("usr", "org") if role is None else (F.col("_ar") == role)
-        ok = (F.col("_ap") == F.col("password")) & role_ok & (F.col("_as") < F.col("seq"))
-        return j.withColumn("authorized", F.coalesce(ok, F.lit(False))).drop("_al", "_ap", "_ar", "_as")
-
-    @cached_property
-    def _login_claims(self) -> tuple[DataFrame, DataFrame]:
-        """(organizer claims, user claims) on logins not already stored."""
-        taken = self.prior_users.select(F.col("login").alias("newlogin"))
-        orgs = (self._cmd("organizer").filter(~F.col("bad_argument") & (F.col("secret") == self.secret))
-                .select("seq", F.col("newlogin").alias("login"), F.col("newpassword").alias("pssw"),
-                        F.lit("org").alias("role")))
-        users = (self._cmd("user").filter(~F.col("bad_argument"))
-                 .select("seq", "login", "password", "newlogin", "newpassword"))
-        orgs = orgs.join(taken.withColumnRenamed("newlogin", "login"), "login", "left_anti")
-        users = users.join(taken, "newlogin", "left_anti")
-        return orgs, users
-
-    @staticmethod
-    def _first_claims(claims: DataFrame) -> DataFrame:
-        """The lowest-seq claim of every login."""
-        first = claims.groupBy("login").agg(F.min_by(F.struct("seq", "pssw", "role"), "seq").alias("c"))
-        return first.select("login", F.col("c.pssw").alias("pssw"), F.col("c.role").alias("role"),
-                            F.col("c.seq").alias("since"))
+        asked = self._typed(self.raw_log.filter(may_name("organizer", "user"))).filter("not bad_argument")
+        asked = asked.join(self.prior_users.select(F.col("login").alias("newlogin")), "newlogin", "left_anti")
+        claim = F.struct("seq", F.col("newpassword").alias("pssw"))
+        orgs = self._stage(asked.filter((F.col("command") == "organizer") & (F.col("secret") == self.secret))
+                           .groupBy(F.col("newlogin").alias("login")).agg(F.min_by(claim, "seq").alias("c"))
+                           .select("login", "c.*"), "organizer_claims")
+        callers = (self.prior_users.filter("role = 'org'").select("login", "pssw", F.lit(BEFORE_LOG).alias("seq"))
+                   .unionByName(orgs).select(F.col("login").alias("caller"), F.col("pssw").alias("_ap"), F.col("seq").alias("_as")))
+        users = asked.filter(F.col("command") == "user")
+        users = users.join(callers, (users["login"] == callers["caller"]) & (F.col("password") == F.col("_ap"))
+                           & (F.col("_as") < F.col("seq")))
+        return self._stage(
+            users.select("seq", F.col("newlogin").alias("login"), F.col("newpassword").alias("pssw"),
+                         F.lit("usr").alias("role"), "caller")
+            .unionByName(orgs.select("seq", "login", "pssw", F.lit("org").alias("role"), F.lit(None).cast("string").alias("caller"))),
+            "account_claims")
+
+    def _lost_logins(self) -> DataFrame | None:
+        """Logins that a user took before an organizer claimed them, or None if there are none.
+
+        A contest is a user claim on a login that an organizer claims later.  It
+        counts only if its caller did become an organizer, which may depend on
+        another contest, over the caller's own login.  A caller's organizer claim
+        always comes before the claims they make, so contests never depend on each
+        other in a circle, and every round settles those whose callers are certain.
+        """
+        later = self._claims.filter("role = 'org'").select("login", F.col("seq").alias("_org"))
+        contests = self._claims.filter("role = 'usr'").join(later, "login").filter(F.col("seq") < F.col("_org"))
+        contests = self._stage(contests.select("caller", "login").distinct(), "contests")
+        lost = None
+        while not contests.isEmpty():
+            uncertain = contests.select(F.col("login").alias("caller"))
+            taken = self._stage(contests.join(uncertain, "caller", "left_anti").select("login").distinct(), "lost_logins")
+            lost = taken if lost is None else lost.unionByName(taken)
+            contests = self._stage(contests.join(taken, "login", "left_anti")
+                                   .join(taken.select(F.col("login").alias("caller")), "caller", "left_anti"), "contests")
+        return lost
 
     @cached_property
     def accounts(self) -> DataFrame:
         """Every account with ``since``: the seq that created it (stored ones: before the log)."""
-        org_claims, user_cmds = self._login_claims
+        claims, lost = self._claims, self._lost_logins()
+        if lost is not None:
+            claims = claims.join(lost.select(F.col("login").alias("caller")), "caller", "left_anti")
+        first = claims.groupBy("login").agg(F.min_by(F.struct("pssw", "role", F.col("seq").alias("since")), "seq").alias("c"))
         prior = self.prior_users.select("login", "pssw", "role", F.lit(BEFORE_LOG).alias("since"))
-        created = self._first_claims(org_claims)
-        rounds = 0
-        while True:
-            orgs = prior.unionByName(created.filter(F.col("role") == "org"))
-            authed = self._with_auth(user_cmds, orgs, "org").filter("authorized")
-            valid_users = authed.select("seq", F.col("newlogin").alias("login"),
-                                        F.col("newpassword").alias("pssw"), F.lit("usr").alias("role"))
-            rounds += 1
-            created_next = self._stage(self._first_claims(org_claims.unionByName(valid_users)),
-                                       f"created_accounts_{rounds}")
-            # Organizer accounts change only where a user claim came first (or no longer does);
-            # each round settles at least one more level of that dependency chain.
-            before = created.filter(F.col("role") == "org").select("login", "since")
-            after = created_next.filter(F.col("role") == "org").select("login", "since")
-            changed = before.join(after, ["login", "since"], "left_anti").unionByName(
-                after.join(before, ["login", "since"], "left_anti"))
-            created = created_next
-            if changed.isEmpty():
-                break
-        return prior.unionByName(created)
+        return prior.unionByName(self._stage(first.select("login", "c.*"), "created_accounts"))
 
     def new_users(self) -> DataFrame:
         return self.accounts.filter(F.col("since") != BEFORE_LOG).select(
@@ -188,8 +197,7 @@ class Replay:
     def event_table(self) -> DataFrame:
         """Every event with ``since`` (stored ones: before the log)."""
         prior = self.prior_events.select("event_id", "begin_ts", "end_ts", F.lit(BEFORE_LOG).alias("since"))
-        cmds = self._with_auth(self._cmd("event").filter(~F.col("bad_argument")), self.accounts, "org")
-        valid = (cmds.filter("authorized")
+        valid = (self._allowed("event", "org")
                  .select("seq", F.col("eventname").alias("event_id"), F.col("start_ts").alias("begin_ts"),
                          F.col("end_ts")))
         valid = valid.join(prior.select("event_id"), "event_id", "left_anti")
@@ -217,8 +225,7 @@ class Replay:
     @cached_property
     def talk_commands(self) -> DataFrame:
         """Authorized, fully parsed talk commands with event and speaker checks."""
-        cmds = self._with_auth(self._cmd("talk").filter(~F.col("bad_argument")), self.accounts, "org")
-        cmds = self._with_event(cmds.filter("authorized"))
+        cmds = self._with_event(self._allowed("talk", "org"))
         spk = self.accounts.select(F.col("login").alias("_sp"), F.col("since").alias("_ss"))
         cmds = cmds.join(spk, (cmds["speakerlogin"] == spk["_sp"]) & (spk["_ss"] < cmds["seq"]), "left")
         grade_ok = F.coalesce(F.col("grade").between(0, 10), F.lit(False))
@@ -229,13 +236,11 @@ class Replay:
 
     @cached_property
     def proposal_commands(self) -> DataFrame:
-        cmds = self._with_auth(self._cmd("proposal").filter(~F.col("bad_argument")), self.accounts, "usr")
-        return cmds.filter("authorized")
+        return self._allowed("proposal", "usr")
 
     @cached_property
     def reject_commands(self) -> DataFrame:
-        cmds = self._with_auth(self._cmd("reject").filter(~F.col("bad_argument")), self.accounts, "org")
-        return cmds.filter("authorized")
+        return self._allowed("reject", "org")
 
     @cached_property
     def talk_creators(self) -> DataFrame:
@@ -327,8 +332,7 @@ class Replay:
     # ------------------------------------------------------------------ facts
 
     def new_registrations(self) -> DataFrame:
-        cmds = self._with_auth(self._cmd("register_user_for_event").filter(~F.col("bad_argument")),
-                               self.accounts, "usr").filter("authorized")
+        cmds = self._allowed("register_user_for_event", "usr")
         ev = self.event_table.select(F.col("event_id").alias("eventname"), F.col("since").alias("_es"))
         ok = cmds.join(ev, "eventname").filter(F.col("_es") < F.col("seq"))
         return ok.select(F.col("login").alias("user_id"), F.col("eventname").alias("event_id"), "seq")
@@ -337,18 +341,14 @@ class Replay:
         return self.prior_registrations.select("user_id", "event_id", "seq").unionByName(self.new_registrations())
 
     def new_attendance(self) -> DataFrame:
-        cmds = self._with_auth(self._cmd("attendance").filter(~F.col("bad_argument")),
-                               self.accounts, "usr").filter("authorized")
-        ok = self._with_talk(cmds).filter("exists")
+        ok = self._with_talk(self._allowed("attendance", "usr")).filter("exists")
         return ok.select(F.col("login").alias("user_id"), F.col("talk").alias("talk_id"), "seq")
 
     def replay_attendance(self) -> DataFrame:
         return self.prior_attendance.select("user_id", "talk_id", "seq").unionByName(self.new_attendance())
 
     def new_grades(self) -> DataFrame:
-        ev = self._with_auth(self._cmd("evaluation").filter(~F.col("bad_argument")),
-                             self.accounts, "usr").filter("authorized")
-        ev = self._with_talk(ev).filter(F.col("exists") & F.col("grade").between(0, 10))
+        ev = self._with_talk(self._allowed("evaluation", "usr")).filter(F.col("exists") & F.col("grade").between(0, 10))
         t = self._with_talk(self.talk_commands).filter(
             F.col("grade_ok") & (F.col("creator") | (F.col("exists") & ~(F.col("known") & F.col("inside")))))
         cols = [F.col("login").alias("user_id"), F.col("talk").alias("talk_id"), "grade", "seq"]
@@ -359,9 +359,8 @@ class Replay:
     @cached_property
     def valid_requests(self) -> DataFrame:
         """Stored waiting requests plus valid friend requests from the log."""
-        cmds = self._with_auth(self._cmd("friends").filter(~F.col("bad_argument")), self.accounts, "usr")
         rcv = self.accounts.select(F.col("login").alias("login2"), F.col("since").alias("_rs"))
-        ok = cmds.filter("authorized").join(rcv, "login2").filter(F.col("_rs") < F.col("seq"))
+        ok = self._allowed("friends", "usr").join(rcv, "login2").filter(F.col("_rs") < F.col("seq"))
         new = ok.select(F.col("login").alias("sender"), F.col("login2").alias("receiver"), "seq")
         return self._stage(self.prior_requests.select("sender", "receiver", "seq").unionByName(new), "requests")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -103,3 +104,38 @@ def test_state_at_a_seq(spark, tmp_path):
     for table in ("conf_talk", "user_evals_talk", "user_proposes_friends"):
         want = [tuple(norm(x) for x in r) for r in tables[table]]
         assert_same_rows(rows_of(read_table(spark, str(tmp_path / "then"), table)), want)
+
+
+def _line(command, **arguments):
+    return json.dumps({command: arguments})
+
+
+@pytest.fixture(scope="module")
+def contested(spark):
+    """Made-up claims: each organizer takes the next one's login as a user just before it is claimed."""
+    lines = [_line("organizer", secret=RP.DEFAULT_SECRET, newlogin="chain-0", newpassword="pw-0")]
+    for i in range(50):
+        lines += [_line("user", login=f"chain-{i}", password=f"pw-{i}", newlogin=f"chain-{i + 1}", newpassword=f"pw-{i + 1}"),
+                  _line("organizer", secret=RP.DEFAULT_SECRET, newlogin=f"chain-{i + 1}", newpassword=f"pw-{i + 1}")]
+    lines += [_line("user", login="chain-4", password="wrong", newlogin="stray", newpassword="x"),
+              _line("organizer", secret="wrong", newlogin="stray", newpassword="x"),
+              _line("user", login="chain-4", password="pw-4", newlogin="chain-4", newpassword="x")]
+    base = 10 ** 15
+    rows = [(base + i, None, line) for i, line in enumerate(lines)]
+    return rows, spark.createDataFrame(rows, "seq bigint, ingest_ts timestamp_ntz, line string")
+
+
+def test_chain_of_contested_logins(spark, contested):
+    rows, log = contested
+    d = os.path.join(DATA_ROOT, "odd")
+    tables, _ = replay_model.replay(rows, _prior(spark, d), RP.DEFAULT_SECRET)
+    want = {r for r in tables["conf_users"] if (r[0] or "").startswith("chain-")}
+    assert {r[2] for r in want} == {"org", "usr"} and len(want) == 51
+    assert {tuple(r) for r in RP.replay_from(spark, d, log).new_users().collect()} == want
+
+
+def test_staged_commands_hold_no_credentials(spark, contested):
+    _, log = contested
+    staged = RP.replay_from(spark, os.path.join(DATA_ROOT, "odd"), log).decoded
+    text = " ".join(str(r) for r in staged.collect())
+    assert "chain-7" in text and "pw-7" not in text and RP.DEFAULT_SECRET not in text
