@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
@@ -57,7 +58,8 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def write_text_once(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file unless it exists.
 
-    The file appears whole or not at all: it is written beside its place, then renamed.
+    The file appears whole or not at all: it is written beside its place, then
+    renamed in one step that never replaces a file, so of two racing writers the first wins.
     """
     jpath, fs = _fs(spark, path)
     folder, name = path.rsplit("/", 1)
@@ -67,8 +69,14 @@ def write_text_once(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if not fs.exists(jpath):
-        fs.rename(draft, jpath)
+    jvm = spark.sparkContext._jvm
+    keep = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(fs.makeQualified(draft), fs.makeQualified(jpath), keep)
+    except Py4JJavaError:
+        if not fs.exists(jpath):  # not a file that was there first
+            raise
 
 
 def committed_attempt(spark: SparkSession, root: str) -> str | None:

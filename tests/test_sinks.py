@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from podium.sources.sinks import commit_once, committed_attempt
+from podium.sources.sinks import commit_once, committed_attempt, read_text, write_text_once
 
 
 def test_retry_reuses_the_committed_attempt(spark, tmp_path):
@@ -46,3 +48,12 @@ def test_an_empty_marker_is_an_error(spark, tmp_path):
     (root / "_COMMITTED").write_text("")
     with pytest.raises(RuntimeError, match="empty commit marker"):
         committed_attempt(spark, str(root))
+
+
+def test_a_small_file_is_never_replaced(spark, tmp_path):
+    path = str(tmp_path / "marker")
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda i: write_text_once(spark, path, f"writer {i}"), range(8)))
+    kept = read_text(spark, path)
+    write_text_once(spark, path, "late writer")
+    assert kept.startswith("writer ") and read_text(spark, path) == kept
