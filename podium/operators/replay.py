@@ -62,13 +62,44 @@ def stage(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def requests_by_pair(requests: DataFrame, friendships: DataFrame) -> DataFrame:
+    """Per unordered pair (a, b): the first request of each side, their number, and whether they were friends."""
+    req = requests.withColumns({"a": F.least("sender", "receiver"), "b": F.greatest("sender", "receiver")})
+    stats = req.groupBy("a", "b").agg(
+        F.min(F.when(F.col("sender") == F.col("a"), F.col("seq"))).alias("first_ab"),
+        F.min(F.when(F.col("sender") == F.col("b"), F.col("seq"))).alias("first_ba"),
+        F.count(F.lit(1)).alias("n"),
+        F.min("seq").alias("s1"))
+    prior = friendships.select(F.least("user1", "user2").alias("a"), F.greatest("user1", "user2").alias("b")).distinct() \
+        .withColumn("was_friends", F.lit(True))
+    return stats.join(prior, ["a", "b"], "left").withColumn("was_friends", F.coalesce("was_friends", F.lit(False)))
+
+
+def completed_friendships(requests: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Friendships that ``requests`` complete: (user1, user2, created_seq); ``pairs`` is their ``requests_by_pair``."""
+    pairs = pairs.filter(~F.col("was_friends"))
+    two_sided = pairs.filter((F.col("a") != F.col("b")) & F.col("first_ab").isNotNull() & F.col("first_ba").isNotNull())
+    later = F.greatest("first_ab", "first_ba")
+    two = two_sided.select(
+        F.when(F.col("first_ab") > F.col("first_ba"), F.col("a")).otherwise(F.col("b")).alias("user1"),
+        F.when(F.col("first_ab") > F.col("first_ba"), F.col("b")).otherwise(F.col("a")).alias("user2"),
+        later.alias("created_seq"))
+    # A self-friendship dates from the user's second request to themself.
+    self_pairs = pairs.filter((F.col("a") == F.col("b")) & (F.col("n") >= 2)).select(F.col("a").alias("sender"), F.col("s1"))
+    second = (requests.filter(F.col("sender") == F.col("receiver")).join(self_pairs, "sender")
+              .filter(F.col("seq") > F.col("s1")).groupBy("sender").agg(F.min("seq").alias("created_seq"))
+              .select(F.col("sender").alias("user1"), F.col("sender").alias("user2"), "created_seq"))
+    return two.unionByName(second)
+
+
 class Replay:
     """The state after applying ``log`` on top of the stored tables.
 
     ``log`` is the raw command log (seq, ingest_ts, line); ``upto_seq``
     keeps only lines at or before that seq.  ``commands`` names the commands
     that the wanted tables depend on: other lines are left out before they
-    are shuffled or parsed.  Every property is a lazily
+    are shuffled or parsed.  ``created`` gives the accounts that log lines
+    create (as ``new_users`` does), where they are known already.  Every property is a lazily
     built DataFrame; entity tables are staged when first built.
     """
 
@@ -76,7 +107,7 @@ class Replay:
                  grades: DataFrame, registrations: DataFrame, attendance: DataFrame,
                  requests: DataFrame, friendships: DataFrame, secret: str,
                  upto_seq: int | None = None, work_dir: str | None = None,
-                 commands: Sequence[str] | None = None):
+                 commands: Sequence[str] | None = None, created: DataFrame | None = None):
         self.work_dir = work_dir or shared_dir(log.sparkSession, "replay")
         self.raw_log = log if upto_seq is None else log.filter(F.col("seq") <= upto_seq)
         if commands is not None:
@@ -90,6 +121,7 @@ class Replay:
         self.prior_requests = requests
         self.prior_friendships = friendships
         self.secret = secret
+        self.created = created
 
     # ------------------------------------------------------------------ commands
 
@@ -180,11 +212,13 @@ class Replay:
     @cached_property
     def accounts(self) -> DataFrame:
         """Every account with ``since``: the seq that created it (stored ones: before the log)."""
+        prior = self.prior_users.select("login", "pssw", "role", F.lit(BEFORE_LOG).alias("since"))
+        if self.created is not None:
+            return prior.unionByName(self.created.select("login", "pssw", "role", F.col("created_seq").alias("since")))
         claims, lost = self._claims, self._lost_logins()
         if lost is not None:
             claims = claims.join(lost.select(F.col("login").alias("caller")), "caller", "left_anti")
         first = claims.groupBy("login").agg(F.min_by(F.struct("pssw", "role", F.col("seq").alias("since")), "seq").alias("c"))
-        prior = self.prior_users.select("login", "pssw", "role", F.lit(BEFORE_LOG).alias("since"))
         return prior.unionByName(self._stage(first.select("login", "c.*"), "created_accounts"))
 
     def new_users(self) -> DataFrame:
@@ -356,47 +390,25 @@ class Replay:
 
     # ------------------------------------------------------------------ friendships
 
+    def new_requests(self) -> DataFrame:
+        """Valid friend requests from the log: (sender, receiver, seq)."""
+        rcv = self.accounts.select(F.col("login").alias("login2"), F.col("since").alias("_rs"))
+        ok = self._allowed("friends", "usr").join(rcv, "login2").filter(F.col("_rs") < F.col("seq"))
+        return ok.select(F.col("login").alias("sender"), F.col("login2").alias("receiver"), "seq")
+
     @cached_property
     def valid_requests(self) -> DataFrame:
         """Stored waiting requests plus valid friend requests from the log."""
-        rcv = self.accounts.select(F.col("login").alias("login2"), F.col("since").alias("_rs"))
-        ok = self._allowed("friends", "usr").join(rcv, "login2").filter(F.col("_rs") < F.col("seq"))
-        new = ok.select(F.col("login").alias("sender"), F.col("login2").alias("receiver"), "seq")
-        return self._stage(self.prior_requests.select("sender", "receiver", "seq").unionByName(new), "requests")
+        return self._stage(self.prior_requests.select("sender", "receiver", "seq").unionByName(self.new_requests()), "requests")
 
     @cached_property
     def _pairs(self) -> DataFrame:
-        """Per unordered pair: stored friendship flag and the handshake, if any."""
-        req = self.valid_requests.withColumns({"a": F.least("sender", "receiver"), "b": F.greatest("sender", "receiver")})
-        stats = req.groupBy("a", "b").agg(
-            F.min(F.when(F.col("sender") == F.col("a"), F.col("seq"))).alias("first_ab"),
-            F.min(F.when(F.col("sender") == F.col("b"), F.col("seq"))).alias("first_ba"),
-            F.count(F.lit(1)).alias("n"),
-            F.min("seq").alias("s1"))
-        prior = self.prior_friendships.select(F.least("user1", "user2").alias("a"),
-                                              F.greatest("user1", "user2").alias("b")).distinct() \
-            .withColumn("was_friends", F.lit(True))
-        return stats.join(prior, ["a", "b"], "left").withColumn(
-            "was_friends", F.coalesce("was_friends", F.lit(False)))
+        return requests_by_pair(self.valid_requests, self.prior_friendships)
 
     @cached_property
     def new_friendships(self) -> DataFrame:
         """Friendships completed by the log: (user1, user2, created_seq)."""
-        req = self.valid_requests
-        pairs = self._pairs.filter(~F.col("was_friends"))
-        two_sided = pairs.filter((F.col("a") != F.col("b")) & F.col("first_ab").isNotNull() & F.col("first_ba").isNotNull())
-        later = F.greatest("first_ab", "first_ba")
-        two = two_sided.select(
-            F.when(F.col("first_ab") > F.col("first_ba"), F.col("a")).otherwise(F.col("b")).alias("user1"),
-            F.when(F.col("first_ab") > F.col("first_ba"), F.col("b")).otherwise(F.col("a")).alias("user2"),
-            later.alias("created_seq"))
-        # A self-friendship dates from the user's second request to themself.
-        self_pairs = pairs.filter((F.col("a") == F.col("b")) & (F.col("n") >= 2)).select(
-            F.col("a").alias("sender"), F.col("s1"))
-        second = (req.filter(F.col("sender") == F.col("receiver")).join(self_pairs, "sender")
-                  .filter(F.col("seq") > F.col("s1")).groupBy("sender").agg(F.min("seq").alias("created_seq"))
-                  .select(F.col("sender").alias("user1"), F.col("sender").alias("user2"), "created_seq"))
-        return two.unionByName(second)
+        return completed_friendships(self.valid_requests, self._pairs)
 
     def replay_pending_requests(self) -> DataFrame:
         pairs = self._pairs

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.catalog import WRITE_COMMANDS
 from podium.operators import commands as cmd
-from podium.operators.replay import Replay
+from podium.operators.replay import Replay, completed_friendships, requests_by_pair
 from podium.plans.replay import DEPENDS_ON, replay_from, row_counts, write_snapshot
 from podium.session import shared_dir
 from podium.sources.tables import Tables
@@ -163,29 +163,65 @@ def stream_friendships(spark: SparkSession, source_dir: str, state_dir: str, wor
                        files_per_batch: int | None = 1) -> DataFrame:
     """Friendships completed by the log, each emitted in the batch where its handshake completes.
 
-    The emitted pairs are the stream's state, kept without expiry.  A late
-    line can move a handshake, or undo it by changing who held a login; the
-    batch then emits the pair again, with nulls if it is undone.  The latest
-    emission of a pair counts.
+    The stream's state, kept without expiry, is the accounts created and the
+    valid friend requests so far.  A batch checks its own lines and looks again
+    only at the pairs they name, also where a request comes late: a handshake
+    depends on the first request of each side, in whatever order they arrive.
+    Only a late claim on an account can change which earlier requests were valid; such a
+    batch builds the state anew from the landed log.  If a late line moves or undoes a
+    handshake, the pair is emitted again, with nulls if undone.  The latest emission of a pair counts.
     """
-    root = _out(work_dir, "friendships")
-    schema = "a string, b string, user1 string, user2 string, created_seq bigint"
+    t = Tables(spark, state_dir)
+    root, accounts_root, requests_root, progress_root = (
+        _out(work_dir, name) for name in ("friendships", "accounts", "requests", "progress"))
     friendship = F.struct("user1", "user2", "created_seq")
+    pair = {"a": F.least("sender", "receiver"), "b": F.greatest("sender", "receiver")}
 
     def current(before: int | None = None) -> DataFrame:
-        emitted = read_batches(spark, root, schema)
+        emitted = read_batches(spark, root, "a string, b string, user1 string, user2 string, created_seq bigint")
         if before is not None:
             emitted = emitted.filter(F.col(BATCH_COL) < before)
         return emitted.groupBy("a", "b").agg(F.max_by(friendship, BATCH_COL).alias("was"))
 
+    def accounts(first: int, last: int) -> DataFrame:
+        return read_batches(spark, accounts_root, "login string, pssw string, role string, created_seq bigint").filter(
+            F.col(BATCH_COL).between(first, last)).drop(BATCH_COL)
+
+    def replay(lines: DataFrame, users: DataFrame, created: DataFrame | None = None) -> Replay:
+        return Replay(lines, users, t.events, t.talks_raw, t.grades, t.registrations, t.attendance, t.requests,
+                      t.friendships, secret, commands=DEPENDS_ON["replay_friendships"], created=created)
+
     def derive(new: DataFrame, batch_id: int) -> None:
-        made = _replay_so_far(spark, state_dir, work_dir, batch_id, secret, DEPENDS_ON["replay_friendships"]).new_friendships
-        made = made.select(F.least("user1", "user2").alias("a"), F.greatest("user1", "user2").alias("b"),
-                           friendship.alias("now"))
-        changed = made.join(current(batch_id), ["a", "b"], "full").filter(
+        # One row per batch: its last seq, and whether it built the state anew.
+        progress = read_batches(spark, progress_root, "last_seq bigint, anew boolean").filter(F.col(BATCH_COL) < batch_id)
+        applied, start = progress.agg(F.max("last_seq"), F.max(F.when(F.col("anew"), F.col(BATCH_COL)))).first()
+        first_claim = new.filter(cmd.may_name("organizer", "user")).agg(F.min("seq")).first()[0]
+        anew = start is None or (None not in (first_claim, applied) and first_claim < applied)
+        if anew:
+            start = batch_id
+            lines = landed(spark, _out(work_dir, "landed")).filter(F.col(BATCH_COL) <= batch_id)
+            made = replay(lines, t.users).new_users()
+        else:
+            lines = new
+            known = t.users.unionByName(accounts(start, batch_id - 1))
+            made = replay(new.filter(cmd.may_name("organizer", "user")), known).new_users()
+        write_batch_output(made, accounts_root, batch_id)
+        write_batch_output(replay(lines, t.users, accounts(start, batch_id)).new_requests(), requests_root, batch_id)
+
+        logged = read_batches(spark, requests_root, "sender string, receiver string, seq bigint").filter(
+            F.col(BATCH_COL).between(start, batch_id))
+        requests = logged.drop(BATCH_COL).unionByName(t.requests.select("sender", "receiver", "seq")).withColumns(pair)
+        before = current(batch_id)
+        if not anew:
+            named = logged.filter(F.col(BATCH_COL) == batch_id).select(*(c.alias(n) for n, c in pair.items())).distinct()
+            requests, before = requests.join(named, ["a", "b"], "left_semi"), before.join(named, ["a", "b"], "left_semi")
+        now = completed_friendships(requests.drop("a", "b"), requests_by_pair(requests, t.friendships)).select(
+            F.least("user1", "user2").alias("a"), F.greatest("user1", "user2").alias("b"), friendship.alias("now"))
+        changed = now.join(before, ["a", "b"], "full").filter(
             ~F.col("now.created_seq").eqNullSafe(F.col("was.created_seq"))
             | ~F.col("now.user1").eqNullSafe(F.col("was.user1")))
         write_batch_output(changed.select("a", "b", "now.user1", "now.user2", "now.created_seq"), root, batch_id)
+        write_batch_output(new.agg(F.max("seq").alias("last_seq"), F.lit(anew).alias("anew")), progress_root, batch_id)
 
     run_log_stream(spark, source_dir, work_dir, derive, files_per_batch)
     return current().select("was.*").filter(F.col("created_seq").isNotNull())
