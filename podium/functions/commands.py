@@ -30,6 +30,10 @@ STRICT_JSON = {
 # repeats keep no way back, so very long names cannot exhaust the stack.
 _STRING = r'"(?:[^"\\]|\\.)*+"'
 _COMMAND_START = r'^[ \t\r\n]*+\{[ \t\r\n]*+' + _STRING + r'[ \t\r\n]*+:[ \t\r\n]*+\{'
+# A whole line with one command whose arguments are all strings, without escapes or control characters.
+_PLAIN_STRING = r'"[^"\\\x00-\x1F]*+"'
+_PLAIN_ARG = _PLAIN_STRING + ' ?: ?' + _PLAIN_STRING
+_PLAIN_LINE = r'^\{' + _PLAIN_STRING + r' ?: ?\{' + _PLAIN_ARG + '(?:, ?' + _PLAIN_ARG + r')*+\}\}\z'
 # The next number outside a string, with everything before it.
 _NEXT_NUMBER = r'\G((?:[^"0-9-]++|' + _STRING + r')*+)(-?[0-9][0-9.eE+-]*+)'
 
@@ -37,7 +41,8 @@ _NEXT_NUMBER = r'\G((?:[^"0-9-]++|' + _STRING + r')*+)(-?[0-9][0-9.eE+-]*+)'
 def decode_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``command``, ``args`` and ``malformed`` decoded from column ``line``.
 
-    The line is parsed as the first element of an array whose second element
+    Nearly all lines have string arguments without escapes only.  Such a
+    line is told by its shape and parsed once.  Any other line is parsed as the first element of an array whose second element
     names a hash of the line.  Both must come back, so a line that holds
     anything beside one object, or closes the array itself, is caught.  The
     first member's value is then read twice: as variants, which tell whether
@@ -53,8 +58,10 @@ def decode_lines(df: DataFrame, line: str = "line") -> DataFrame:
     below it with copies of the parses.
     """
     seal = F.hex(F.xxhash64(line))
-    wrapped = F.from_json(F.concat(F.lit("["), F.col(line), F.lit(',{"'), seal, F.lit('":""}]')),
-                          "array<map<string,string>>", STRICT_JSON)
+    wrapped = F.when(F.col("_plain").isNull(), F.from_json(
+        F.concat(F.lit("["), F.col(line), F.lit(',{"'), seal, F.lit('":""}]')), "array<map<string,string>>", STRICT_JSON))
+    plain_line = F.when(F.regexp_like(F.col(line), F.lit(_PLAIN_LINE)),
+                        F.from_json(F.col(line), "map<string,map<string,string>>", STRICT_JSON))
     sealed = (F.size("_parts") == 2) & F.map_contains_key(F.try_element_at("_parts", F.lit(2)), seal)
 
     def plain(kind: Column) -> Column:
@@ -68,19 +75,21 @@ def decode_lines(df: DataFrame, line: str = "line") -> DataFrame:
     quoted = F.regexp_replace(F.col(line), F.lit(_NEXT_NUMBER), F.lit('$1"$2"'))
     # Numbers too large for a double come back as the word Infinity, in quotes.
     has_number = F.exists("_kinds", lambda kind: kind != "STRING") | F.contains("_body", F.lit('Infinity"'))
-    out = (df.withColumn("_parts", wrapped)
+    out = (df.withColumn("_plain", plain_line)
+           .withColumn("_parts", wrapped)
            .withColumn("_top", F.when(F.coalesce(sealed, F.lit(False)), F.try_element_at("_parts", F.lit(1))))
            .withColumn("_cmd", F.try_element_at(F.map_keys("_top"), F.lit(1)))
            .withColumn("_body", F.try_element_at(F.map_values("_top"), F.lit(1)))
            .withColumn("_kinds", F.transform(F.map_values(F.from_json("_body", "map<string,variant>", STRICT_JSON)),
                                              F.schema_of_variant))
-           .withColumn("_ok", F.coalesce(F.regexp_like(F.col(line), F.lit(_COMMAND_START))
-                                         & F.forall("_kinds", plain), F.lit(False)))
+           .withColumn("_ok", F.coalesce(F.forall("_kinds", plain) & F.regexp_like(F.col(line), F.lit(_COMMAND_START)),
+                                         F.lit(False)))
            .withColumn("_exact", F.when(F.col("_ok") & has_number, F.from_json(quoted, "map<string,string>", STRICT_JSON)))
            .withColumn("_text", F.coalesce(F.try_element_at(F.map_values("_exact"), F.lit(1)), "_body"))
-           .withColumn("_args", F.when(F.col("_ok"), F.from_json("_text", "map<string,string>", STRICT_JSON))))
-    decoded = F.struct(F.when(F.col("_ok"), F.col("_cmd")).alias("command"), args.alias("args"),
-                       (~F.col("_ok")).alias("malformed"))
+           .withColumn("_args", F.coalesce(F.try_element_at(F.map_values("_plain"), F.lit(1)),
+                                           F.when(F.col("_ok"), F.from_json("_text", "map<string,string>", STRICT_JSON)))))
+    command = F.coalesce(F.try_element_at(F.map_keys("_plain"), F.lit(1)), F.when(F.col("_ok"), F.col("_cmd")))
+    decoded = F.struct(command.alias("command"), args.alias("args"), (F.col("_plain").isNull() & ~F.col("_ok")).alias("malformed"))
     return out.select(*df.columns, F.inline(F.array(decoded)))
 
 
@@ -103,7 +112,7 @@ def parse_int(c: Column) -> Column:
     return F.when(F.regexp_like(c, F.lit(r"^ *[+-]?[0-9]+ *$")), F.trim(c).try_cast("int"))
 
 
-_TS_PATTERN = r"^([0-9]{4})([-/])([0-9]{2})\2([0-9]{2})[ T]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
+_TS_PATTERN = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?$"
 
 
 def parse_ts(c: Column) -> Column:
@@ -112,12 +121,8 @@ def parse_ts(c: Column) -> Column:
     Accepted: ``yyyy-MM-dd HH:mm:ss``, the same with ``T`` between date and
     time, without ``:ss``, or with ``/`` as the date separator.
     """
-    def g(i: int) -> Column:
-        return F.regexp_extract(c, _TS_PATTERN, i)
-
-    seconds = F.when(g(8) == "", F.lit("00")).otherwise(g(8))
-    canonical = F.concat(g(1), F.lit("-"), g(3), F.lit("-"), g(4), F.lit(" "), g(5), F.lit(":"), g(6),
-                         F.lit(":"), seconds)
+    canonical = F.concat(F.translate(F.substring(c, 1, 10), "/", "-"), F.lit(" "), F.substring(c, 12, 5),
+                         F.when(F.length(c) == 16, F.lit(":00")).otherwise(F.substring(c, 17, 3)))
     return F.when(F.regexp_like(c, F.lit(_TS_PATTERN)), canonical.try_cast("timestamp_ntz"))
 
 

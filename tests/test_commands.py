@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from podium.functions.commands import decode_lines
+from podium.functions.commands import _PLAIN_LINE, decode_lines
 from podium.operators import commands as C
 from podium.plans import commands as P
 from tests import log_model
@@ -82,6 +82,17 @@ def test_decode_odd_lines(spark, odd_log):
     assert_same_rows(got, _expected_decode(odd_log.collect()))
 
 
+def test_plain_lines_are_told_by_their_shape(spark):
+    # Made-up lines.
+    plain = ['{"attendance": {"login": "ann", "password": "p", "talk": "t1"}}', '{"day_plan":{"timestamp":""}}']
+    other = [x + y for x in plain for y in ("\n", " ", "}", ', {"x": {}}')] + [
+        '{"a": {"b": "\\\\"}}', '{"a": {"b": "\t"}}', '{"a": {"b": 1}}', '{"a": {"b": "1",}}', '{"a": {}}', '{"a": {"b": "1"}, "c": {"d": "1"}}']
+    lines = spark.createDataFrame([(x,) for x in plain + other], "line string")
+    got = {r.line: r.plain for r in lines.selectExpr("line", f"regexp_like(line, r'{_PLAIN_LINE}') AS plain").collect()}
+    assert got == {**dict.fromkeys(plain, True), **dict.fromkeys(other, False)}
+    assert all(log_model.decode(x)[2] is False for x in plain)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_decode_matches_model(spark, scale):
     log = _log(spark, scale)
