@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.commands import arg
 from podium.operators.commands import decode, may_name, one_per_seq, with_types_all
-from podium.session import shared_dir
+from podium.session import compiled_in_parts, shared_dir
 
 # "Existed before every log line": stored rows get the smallest seq.
 BEFORE_LOG = -(2 ** 63)
@@ -58,7 +58,8 @@ def stage(df: DataFrame, folder: str, name: str) -> DataFrame:
     broadcast to the large command side without a hint.
     """
     path = f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
+    with compiled_in_parts(df.sparkSession):
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

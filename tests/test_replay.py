@@ -8,7 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from podium.operators.replay import stage
 from podium.plans import replay as RP
+from podium.session import shared_dir
 from podium.sources.tables import Tables, read_table, table_parts
 from tests import replay_model
 from tests.conftest import DATA_ROOT
@@ -139,3 +141,19 @@ def test_staged_commands_hold_no_credentials(spark, contested):
     staged = RP.replay_from(spark, os.path.join(DATA_ROOT, "odd"), log).decoded
     text = " ".join(str(r) for r in staged.collect())
     assert "chain-7" in text and "pw-7" not in text and RP.DEFAULT_SECRET not in text
+
+
+def test_wide_tables_are_staged_in_small_methods(spark):
+    name, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(name)
+
+    class Watched:
+        sparkSession = spark
+
+        @property
+        def write(self):
+            seen.append(spark.conf.get(name))
+            return spark.range(3).write
+
+    assert stage(Watched(), shared_dir(spark, "staged"), "numbers").count() == 3
+    assert seen == ["8000"] and spark.conf.get(name) == before
