@@ -28,15 +28,14 @@ def one_per_seq(df: DataFrame) -> DataFrame:
 def may_name(*commands: str):
     """Cheap exact prefilter: can this raw line decode to one of ``commands``?
 
-    A line's command is its first key; unless the key is written with
-    ``\\u`` escapes, the name appears literally in the line.  Lines failing
-    this test are skipped before any JSON parsing.
+    A line's command is its first key, and its value is an object; unless the
+    key is written with ``\\u`` escapes, both show literally in the line.  The
+    brace tells a command from an argument of the same name (``talk``).  Lines
+    failing this test are skipped before any JSON parsing.
     """
     line = F.col("line")
-    found = line.contains("\\u")
-    for command in commands:
-        found = found | line.contains(f'"{command}"')
-    return found
+    named = rf'"(?:{"|".join(commands)})"[ \t\r\n]*+:[ \t\r\n]*+\{{'
+    return line.contains("\\u") | F.regexp_like(line, F.lit(named))
 
 
 def decode(log: DataFrame) -> DataFrame:

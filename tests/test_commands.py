@@ -82,6 +82,14 @@ def test_decode_odd_lines(spark, odd_log):
     assert_same_rows(got, _expected_decode(odd_log.collect()))
 
 
+def test_lines_that_only_have_an_argument_of_that_name_are_skipped(spark):
+    # Made-up lines.
+    kept = ['{"talk": {"login": "o"}}', ' {"talk"\t:\n{"login": "o"}}', '{"\\u0074alk": {"login": "o"}}', '{"reject": {"talk": "t1"}}']
+    other = ['{"attendance": {"login": "ann", "password": "p", "talk": "t1"}}', '{"talks": {"login": "o"}}']
+    lines = spark.createDataFrame([(x,) for x in kept + other], "line string")
+    assert {r.line for r in lines.filter(C.may_name("talk", "reject")).collect()} == set(kept)
+
+
 def test_plain_lines_are_told_by_their_shape(spark):
     # Made-up lines.
     plain = ['{"attendance": {"login": "ann", "password": "p", "talk": "t1"}}', '{"day_plan":{"timestamp":""}}']
