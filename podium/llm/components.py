@@ -5,6 +5,7 @@ larger neighbour of a node to the node's smallest neighbour, the second links
 the node and its smaller neighbours to it; in the end each node hangs on the
 smallest of its component.  A node's neighbours are only ever reduced to their
 minimum and joined, never gathered, so a node may have any number of them.
+Joins are merge joins, so no round gathers a table in the driver to broadcast it.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from podium.llm.common import staged
 def _link_larger(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    return both.filter("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
 
 
 def _link_smaller(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("a").agg(F.min("b").alias("low"))
-    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a > b")
+    moved = edges.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a > b")
     return moved.unionByName(least.select("a", F.col("low").alias("b"))).distinct()
 
 

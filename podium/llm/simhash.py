@@ -10,6 +10,9 @@ fingerprint are dropped.  In the rest the exact check follows: a fingerprint
 names the values of that cell at most one bit from it, and fingerprints that
 name the same value are at most two bits apart.  At most 65 can name one value,
 so large groups of copies never turn into all of their pairs.
+
+Joins are merge joins: broadcasting a side would gather it in the driver, once
+for every join and every round of linking.
 """
 
 from __future__ import annotations
@@ -109,7 +112,7 @@ def near_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     cells = _cells(fingerprints)
     crowded = (cells.groupBy("cell").agg(F.min("fp").alias("low"), F.max("fp").alias("high"))
                .filter("low < high").select("cell"))
-    values = cells.join(crowded, "cell").select("fp", F.explode(_shared_values()).alias("value"))
+    values = cells.join(crowded.hint("merge"), "cell").select("fp", F.explode(_shared_values()).alias("value"))
     groups = values.groupBy("value").agg(F.sort_array(F.collect_set("fp")).alias("near")).filter(F.size("near") > 1)
     if max_bits == 2:
         centre = F.col("near")[0]
@@ -132,11 +135,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int, te
                                 fingerprint(F.col(text), shingle_words).alias("fp")), "fingerprints")
     distinct = staged(marked.groupBy("fp").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
     parts = connected_components(near_links(distinct.select("fp"), max_bits))
-    rooted = distinct.join(parts.withColumnRenamed("node", "fp"), "fp", "left").select(
+    rooted = distinct.join(parts.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").select(
         "fp", "least_id", F.coalesce("component", "fp").alias("component"))
     ids = rooted.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = rooted.join(ids, "component").select("fp", "component", "component_id")
-    return marked.join(named, "fp").select(
+    named = rooted.join(ids.hint("merge"), "component").select("fp", "component", "component_id")
+    return marked.join(named.hint("merge"), "fp").select(
         "doc_id", "text_key", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "component")
 
 
@@ -156,4 +159,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int, tex
 
     # One string, so that the join and the removal of repeats share a partitioning: texts are shuffled once.
     keep, own = keep.select(row_key("doc_id", F.col("text_key"))), row_key(doc_id, F.xxhash64(text))
-    return docs.withColumn(key, own).join(keep, key, "left_semi").dropDuplicates([key]).drop(key)
+    return docs.withColumn(key, own).join(keep.hint("merge"), key, "left_semi").dropDuplicates([key]).drop(key)

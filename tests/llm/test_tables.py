@@ -140,6 +140,14 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert {r.node: r.component for r in found} == {**dict.fromkeys(range(301), 0), **dict.fromkeys(range(1000, 1200), 1000)}
 
 
+def test_groups_are_not_gathered_in_the_driver(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "x y z")], "doc_id long, text string")
+    for found in (simhash.near_duplicate_groups(docs, 3, 2), simhash.drop_near_duplicates(docs, 3, 2)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(500))
     rows = [(4, text, 1), (2, text, 2), (2, text, 2), (9, "another text altogether", 3), (None, "third text of these", 4),
