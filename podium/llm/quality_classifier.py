@@ -154,6 +154,15 @@ def _view_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(quality, pa.int32())], ["content", "metadata", "quality"])
 
 
+def _matrix(rows: pa.ChunkedArray) -> np.ndarray:
+    """Rows of equally many floats, from their bytes."""
+    first = np.frombuffer(rows[0].as_buffer(), np.float32)
+    out = np.empty((len(rows), len(first)), np.float32)
+    for i, row in enumerate(rows):
+        out[i] = np.frombuffer(row.as_buffer(), np.float32)
+    return out
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   source: str = "source", lang: str = "lang", sample: int = 3000) -> QualityModel | None:
     """Co-train on about ``sample`` documents each of the good, the bad and the unlabelled ones.
@@ -176,9 +185,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
                          F.col(source).alias("source"), F.col(lang).alias("lang"))
              .join(F.broadcast(ids), "id").select("id", "text", "source", "lang", "quality")
              .repartition("id").sortWithinPartitions("id", "text").drop("id")
-             .mapInArrow(_view_bytes, "content binary, metadata binary, quality int").collect())
-    quality = np.array([-1 if r.quality is None else r.quality for r in found], np.int32)
-    views = tuple(np.stack([np.frombuffer(r[k], np.float32) for r in found]) for k in range(2))
+             .mapInArrow(_view_bytes, "content binary, metadata binary, quality int").toArrow())
+    quality = found["quality"].fill_null(-1).to_numpy()
+    views = tuple(_matrix(found[k]) for k in ("content", "metadata"))
+    del found  # the views hold copies
     return co_train(views, quality == 1, quality >= 0, sizes[1] / (sizes[0] + sizes[1]))
 
 

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
@@ -166,6 +167,12 @@ def test_quality_of_held_out_documents(spark, mid_dir):
     assert sum(r.kept == bool(r.quality) for r in rows) >= 0.9 * len(rows) > 0
 
 
+def test_views_are_read_from_arrow_columns():
+    views = np.arange(12, dtype=np.float32).reshape(4, 3)
+    rows = pa.chunked_array([[v.tobytes() for v in views[:1]], [v.tobytes() for v in views[1:]]])
+    assert (quality_classifier._matrix(rows) == views).all()
+
+
 def test_quality_learns_a_rare_class(spark):
     # Made-up texts: one in 500 is junk.
     draw = random.Random(5)
