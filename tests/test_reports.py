@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from collections import Counter, defaultdict
 
@@ -93,3 +94,11 @@ def test_json_answers_hold_the_reports(spark, mid_dir, tmp_path):
                              for d in a["data"])
     rejected = {r.talk for r in R.rejected_talks(spark, mid_dir).collect()}
     assert rejected == {d["talk"] for d in answers["rejected_talks", None, None, None]["data"]}
+
+
+def test_json_answers_are_stored_packed(spark, small_dir, tmp_path):
+    out = tmp_path / "answers"
+    n = R.export_report_answers(spark, small_dir, str(out)).count()
+    files = list(out.glob("part-*"))
+    assert files and all(f.name.endswith(".gz") for f in files)
+    assert sum(len(gzip.decompress(f.read_bytes()).splitlines()) for f in files) == n
