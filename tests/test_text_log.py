@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
+from podium.sources import text_log
+from podium.sources.sinks import write_table
 from podium.sources.text_log import import_text_log
 
 # Made-up lines: empty, repeated, padded, broken and non-Latin ones.
@@ -24,3 +27,18 @@ def test_positions_follow_the_text(spark, tmp_path, files, block):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(tuple(r) for r in got) == list(enumerate(LINES, 1))
+
+
+def test_lines_are_stored_packed_and_not_shuffled(spark, tmp_path, monkeypatch):
+    (tmp_path / "text").mkdir()
+    (tmp_path / "text" / "part-0.txt").write_text("\n".join(LINES), "utf-8")
+    plans = []
+    monkeypatch.setattr(text_log, "write_table", lambda df, *a, **k: plans.append(df) or write_table(df, *a, **k))
+    import_text_log(spark, str(tmp_path / "text"), str(tmp_path / "out"))
+    joined = plans[-1]._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in joined
+    for copy in ("read", "numbered"):
+        for file in (tmp_path / "out" / copy).glob("*.parquet"):
+            groups = pq.ParquetFile(file).metadata
+            assert {groups.row_group(i).column(0).compression for i in range(groups.num_row_groups)} <= {"ZSTD"}
+        assert list((tmp_path / "out" / copy).glob("*.zstd.parquet"))
