@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -32,8 +33,10 @@ from pyspark.sql import functions as F
 
 from podium.llm.common import staged
 
-# Sequences in one record batch, most characters encoded at once, and most words whose ids a worker remembers.
+# Sequences in one record batch, most characters encoded at once, and most words (and parts of words) whose ids a worker remembers.
 BATCH_SEQUENCES, BATCH_CHARACTERS, REMEMBERED_WORDS = 256, 1_000_000, 600_000
+# Latin letters, then marks other than the apostrophe, which may belong to a short form such as 's.
+LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -81,8 +84,9 @@ class SequenceWriter:
 class Coder:
     """Encodes texts with one tokenizer file (its JSON text).
 
-    With ``by_word``, for tokenizers that drop white space and so never join
-    what it separates, each word is encoded once and then remembered.
+    With ``by_word``, for tokenizers that drop white space and case and never
+    join letters with marks, each word is encoded once and then remembered.
+    Words that differ only in capitals or in the marks after them share that work.
     """
 
     def __init__(self, vocabulary: str, by_word: bool):
@@ -95,6 +99,7 @@ class Coder:
         self._kind, self._by_word = id_type(vocabulary).to_pandas_dtype(), by_word
         self._code = np.dtype(self._kind).char
         self._known: dict[str, bytes] = {}
+        self._known_parts: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         for coded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
@@ -105,12 +110,20 @@ class Coder:
             yield from (np.frombuffer(ids, self._kind) for ids in self._encode(texts))
             return
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = list(set().union(*split).difference(self._known))
-        self._known.update(zip(new, self._encode(new), strict=True))
+        known, known_parts = self._known, self._known_parts
+        for table in (known, known_parts):
+            if len(table) > REMEMBERED_WORDS:
+                table.clear()
+        parts = {}
+        for word in set().union(*split).difference(known):
+            plain = LETTERS_AND_MARKS.fullmatch(word)
+            parts[word] = (plain[1].lower(), plain[2]) if plain else (word, "")
+        new = list(set().union(*parts.values()).difference(known_parts))
+        known_parts.update(zip(new, self._encode(new), strict=True))
+        for word, (start, marks) in parts.items():
+            known[word] = known_parts[start] + known_parts[marks] if marks else known_parts[start]
         for words in split:
-            yield np.frombuffer(b"".join(map(self._known.__getitem__, words)), self._kind)
+            yield np.frombuffer(b"".join(map(known.__getitem__, words)), self._kind)
 
 
 @lru_cache(maxsize=1)
@@ -144,7 +157,7 @@ def write_token_files(docs: DataFrame, doc_id: str, text: str, vocabulary: str,
     """Encode all documents and write them below ``folder``, in ascending order of ``doc_id`` (null first).
 
     ``vocabulary`` is the JSON text of a tokenizer file; ``end_id`` follows each document.
-    Set ``by_word`` for a tokenizer that drops white space: it is then much faster.
+    Set ``by_word`` for a tokenizer that drops white space and case and parts letters from marks: it is then much faster.
     A null text is empty; bytes that are not UTF-8 become replacement characters.
     Rows with the same id are all written, in the order of their texts' hashes.
     Returns the list of files: ``part, name, n_documents, n_tokens, start``, where

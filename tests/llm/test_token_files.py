@@ -56,6 +56,16 @@ def test_ids_equal_the_tokenizers(vocabulary, by_word):
     assert got == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_spellings_of_a_word_are_encoded_once(vocabulary):
+    coder, encoded = token_files.Coder(vocabulary, True), []
+    encode = coder._encode
+    coder._encode = lambda texts: encoded.extend(texts) or encode(texts)
+    text = "École école, ÉCOLE&&& école. Straße STRAßE! it's It's"
+    ids = next(iter(coder.encode([text]))).tolist()
+    assert ids == Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
+    assert sorted(encoded) == sorted(["école", "straße", "", ",", "&&&", ".", "!", "it's", "It's"])
+
+
 def test_reading_copies_nothing(spark, vocabulary, tmp_path):
     docs = spark.range(50).select("id", F.lit("some words of a text").alias("text"))
     files = token_files.write_token_files(docs, "id", "text", vocabulary, 2, str(tmp_path), length=16)
