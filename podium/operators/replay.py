@@ -31,6 +31,7 @@ import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,15 +101,17 @@ class Replay:
     keeps only lines at or before that seq.  ``commands`` names the commands
     that the wanted tables depend on: other lines are left out before they
     are shuffled or parsed.  ``created`` gives the accounts that log lines
-    create (as ``new_users`` does), where they are known already.  Every property is a lazily
-    built DataFrame; entity tables are staged when first built.
+    create (as ``new_users`` does), where they are known already.  ``deduplicated``
+    says that the log has every seq once, which saves shuffling its lines.  Every
+    property is a lazily built DataFrame; entity tables are staged when first built.
     """
 
     def __init__(self, log: DataFrame, users: DataFrame, events: DataFrame, talks: DataFrame,
                  grades: DataFrame, registrations: DataFrame, attendance: DataFrame,
                  requests: DataFrame, friendships: DataFrame, secret: str,
                  upto_seq: int | None = None, work_dir: str | None = None,
-                 commands: Sequence[str] | None = None, created: DataFrame | None = None):
+                 commands: Sequence[str] | None = None, created: DataFrame | None = None,
+                 deduplicated: bool = False):
         self.work_dir = work_dir or shared_dir(log.sparkSession, "replay")
         self.raw_log = log if upto_seq is None else log.filter(F.col("seq") <= upto_seq)
         if commands is not None:
@@ -123,6 +126,7 @@ class Replay:
         self.prior_friendships = friendships
         self.secret = secret
         self.created = created
+        self.deduplicated = deduplicated
 
     # ------------------------------------------------------------------ commands
 
@@ -134,7 +138,9 @@ class Replay:
 
         Redelivered copies are dropped first, on the raw rows.
         """
-        lines = one_per_seq(log.select("seq", "ingest_ts", "line"))
+        lines = log.select("seq", "ingest_ts", "line")
+        if not self.deduplicated:
+            lines = one_per_seq(lines)
         return with_types_all(decode(lines)).withColumns({k: arg(v) for k, v in {**_ARGS, **_CREDENTIALS}.items()})
 
     @cached_property
@@ -170,10 +176,12 @@ class Replay:
 
         Kept are each login's first organizer claim with the right secret, and
         the user claims whose caller gives the password of an organizer that
-        is stored or claimed earlier.
+        is stored or claimed earlier.  The few lines that ask for accounts are
+        found in one pass over the log and kept in memory until both are staged.
         """
         asked = self._typed(self.raw_log.filter(may_name("organizer", "user"))).filter("not bad_argument")
-        asked = asked.join(self.prior_users.select(F.col("login").alias("newlogin")), "newlogin", "left_anti")
+        asked = asked.join(self.prior_users.select(F.col("login").alias("newlogin")), "newlogin", "left_anti").select(
+            "seq", "command", "login", "password", "secret", "newlogin", "newpassword").persist(StorageLevel.MEMORY_ONLY)
         claim = F.struct("seq", F.col("newpassword").alias("pssw"))
         orgs = self._stage(asked.filter((F.col("command") == "organizer") & (F.col("secret") == self.secret))
                            .groupBy(F.col("newlogin").alias("login")).agg(F.min_by(claim, "seq").alias("c"))
@@ -183,11 +191,13 @@ class Replay:
         users = asked.filter(F.col("command") == "user")
         users = users.join(callers, (users["login"] == callers["caller"]) & (F.col("password") == F.col("_ap"))
                            & (F.col("_as") < F.col("seq")))
-        return self._stage(
+        claims = self._stage(
             users.select("seq", F.col("newlogin").alias("login"), F.col("newpassword").alias("pssw"),
                          F.lit("usr").alias("role"), "caller")
             .unionByName(orgs.select("seq", "login", "pssw", F.lit("org").alias("role"), F.lit(None).cast("string").alias("caller"))),
             "account_claims")
+        asked.unpersist()
+        return claims
 
     def _lost_logins(self) -> DataFrame | None:
         """Logins that a user took before an organizer claimed them, or None if there are none.

@@ -72,11 +72,12 @@ DEPENDS_ON = {
 
 
 def replay_from(spark: SparkSession, state_dir: str, log: DataFrame, secret: str = DEFAULT_SECRET,
-                upto_seq: int | None = None, commands: Sequence[str] | None = None) -> Replay:
+                upto_seq: int | None = None, commands: Sequence[str] | None = None,
+                deduplicated: bool = False) -> Replay:
     """A replay of ``log`` over the stored tables of ``state_dir``."""
     t = Tables(spark, state_dir)
     return Replay(log, t.users, t.events, t.talks_raw, t.grades, t.registrations, t.attendance,
-                  t.requests, t.friendships, secret, upto_seq, commands=commands)
+                  t.requests, t.friendships, secret, upto_seq, commands=commands, deduplicated=deduplicated)
 
 
 def _replay(spark: SparkSession, data_dir: str, secret: str = DEFAULT_SECRET,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from podium.functions.catalog import WRITE_COMMANDS
 from podium.operators import commands as cmd
 from podium.operators.replay import Replay, completed_friendships, requests_by_pair
+from podium.plans.history import take_back, write_history
 from podium.plans.replay import DEPENDS_ON, replay_from, row_counts, write_snapshot
 from podium.session import shared_dir
 from podium.sources.tables import Tables
@@ -124,7 +125,7 @@ def _replay_so_far(spark: SparkSession, state_dir: str, work_dir: str, batch_id:
         "seq", "ingest_ts", "line")
     return Replay(log, t.users, t.events, t.talks_raw, t.grades, t.registrations, t.attendance,
                   t.requests, t.friendships, secret, work_dir=_out(work_dir, f"replay/batch={batch_id}"),
-                  commands=commands)
+                  commands=commands, deduplicated=True)
 
 
 def stream_talk_status(spark: SparkSession, source_dir: str, state_dir: str, work_dir: str, secret: str,
@@ -189,7 +190,8 @@ def stream_friendships(spark: SparkSession, source_dir: str, state_dir: str, wor
 
     def replay(lines: DataFrame, users: DataFrame, created: DataFrame | None = None) -> Replay:
         return Replay(lines, users, t.events, t.talks_raw, t.grades, t.registrations, t.attendance, t.requests,
-                      t.friendships, secret, commands=DEPENDS_ON["replay_friendships"], created=created)
+                      t.friendships, secret, commands=DEPENDS_ON["replay_friendships"], created=created,
+                      deduplicated=True)
 
     def derive(new: DataFrame, batch_id: int) -> None:
         # One row per batch: its last seq, and whether it built the state anew.
@@ -232,24 +234,31 @@ def stream_ingest_commands(spark: SparkSession, source_dir: str, state_dir: str,
     """Apply arriving log lines to the stored tables, one snapshot per batch.
 
     A batch whose lines all follow everything applied so far is replayed
-    over the previous snapshot alone.  A batch carrying a line older than
-    that (a late line) is replayed from the stored tables over the whole
-    landed log, which gives the batch result regardless of arrival order.
+    over the previous snapshot alone.  If a batch carries a line older than
+    that (a late line), the previous snapshot is first taken back to where it
+    stood before that line, and the landed log is replayed from there, which
+    gives the batch result regardless of arrival order.
     Returns the row counts of the latest snapshot's tables.
     """
     snaps = _out(work_dir, "snapshots")
 
     def derive(new: DataFrame, batch_id: int) -> None:
         prev = committed_attempt(spark, os.path.join(snaps, f"{BATCH_COL}={batch_id - 1}")) if batch_id > 0 else None
-        earlier = landed(spark, _out(work_dir, "landed")).filter(F.col(BATCH_COL) < batch_id)
-        applied_max = earlier.agg(F.max("seq")).first()[0] if batch_id > 0 else None
+        so_far = landed(spark, _out(work_dir, "landed")).filter(F.col(BATCH_COL) <= batch_id)
+        applied_max = so_far.filter(F.col(BATCH_COL) < batch_id).agg(F.max("seq")).first()[0]
         new_min = new.agg(F.min("seq")).first()[0]
-        in_order = applied_max is None or new_min is None or new_min > applied_max
-        if in_order and prev is not None:
-            base, rp = prev, replay_from(spark, prev, new, secret)
-        else:
-            base, rp = state_dir, _replay_so_far(spark, state_dir, work_dir, batch_id, secret, WRITE_COMMANDS)
-        commit_once(spark, os.path.join(snaps, f"{BATCH_COL}={batch_id}"), lambda path: write_snapshot(rp, base, path))
+        late = prev is not None and None not in (applied_max, new_min) and new_min < applied_max
+
+        def write(path: str) -> None:
+            base, log = prev or state_dir, new
+            if late:
+                base = take_back(spark, state_dir, prev, new_min, os.path.join(path, "before"))
+                log = so_far.filter(F.col("seq") >= new_min)
+            rp = replay_from(spark, base, log, secret, commands=WRITE_COMMANDS, deduplicated=True)
+            write_snapshot(rp, base, path)
+            write_history(rp, None if prev is None else base, path)
+
+        commit_once(spark, os.path.join(snaps, f"{BATCH_COL}={batch_id}"), write)
 
     run_log_stream(spark, source_dir, work_dir, derive, files_per_batch)
     done = committed_batches(spark, snaps)

@@ -4,10 +4,11 @@ Every stream job reads new Parquet files of log rows as they arrive and
 processes each micro-batch in ``foreachBatch``:
 
 1. *Land*: the batch's rows, one per seq, minus the seqs already landed,
-   are written to the landed log under ``batch=<id>``, partitioned by
-   ingest date.  Only landed partitions between the batch's
-   first and last date are read, and those without a date (copies of a seq
-   are identical, so they share an ingest date or have none).
+   are written to the landed log under ``batch=<id>``, one file per task.
+   A redelivered seq is looked for only among landed rows between the batch's
+   first and last ingest date, and those without a date (copies of a seq
+   are identical, so they share an ingest date or have none); files that
+   hold no such date are skipped by their statistics.
 2. *Derive*: each job turns the newly landed rows into its own output,
    written under the batch id.
 
@@ -74,13 +75,15 @@ def landed(spark: SparkSession, landed_dir: str) -> DataFrame:
 def land(batch: DataFrame, batch_id: int, landed_dir: str) -> DataFrame:
     """Land the batch's seqs not landed by earlier batches; return exactly those rows."""
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(["seq"]).withColumn(DATE_COL, F.to_date("ingest_ts"))
-    first, last = rows.agg(F.min(DATE_COL), F.max(DATE_COL)).first()
+    batch = batch.withColumn(DATE_COL, F.to_date("ingest_ts"))
+    first, last = batch.agg(F.min(DATE_COL), F.max(DATE_COL)).first()
+    # Shuffled first, the lines are sorted once instead of both before and after the shuffle.
+    rows = batch.repartition("seq").dropDuplicates(["seq"])
     near = F.col(DATE_COL).isNull() | F.col(DATE_COL).between(first, last)
     seen = landed(spark, landed_dir).filter((F.col(BATCH_COL) < batch_id) & near).select("seq")
     rows = rows.join(seen, "seq", "left_anti")
     commit_once(spark, f"{landed_dir}/{BATCH_COL}={batch_id}",
-                lambda path: rows.write.mode("errorifexists").partitionBy(DATE_COL).parquet(path))
+                lambda path: rows.write.mode("errorifexists").parquet(path))
     return (landed(spark, landed_dir).filter(F.col(BATCH_COL) == batch_id)
             .select("seq", "ingest_ts", "line"))
 
